@@ -140,3 +140,28 @@ def trade_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         *[F.col("_q")[i].cast(TRADE_AMOUNT).alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
     )
 
+
+
+def trade_summary_resumed(spark: SparkSession, data_dir: str, slide: str | None = None) -> DataFrame:
+    """The tumbling trade summary run in two increments - the first half of the inserts, then,
+    resuming from the checkpointed watermark and open windows, the rest. Equals the summary of
+    one uninterrupted run; no window is written twice."""
+    from ledgerline.operators.windows import IncrementalWindowReplay
+    from ledgerline.sources.tables import TableSpace
+
+    space = TableSpace.fresh(spark, "trade_resume")
+    t = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
+    cut = t.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5, 10_000)).first()[0]
+    job = IncrementalWindowReplay(
+        space.path("tumbling"),
+        "created_time",
+        "ingested_at",
+        {"total_buy": "buy_amount", "total_sell": "sell_amount"},
+        DELAY,
+        WINDOW,
+        slide,
+    )
+    first = F.unix_micros("ingested_at") <= F.lit(cut)
+    job.run(t.where(first), 0)
+    job.run(t.where(~first), 1)
+    return job.output(spark).select("start", "end", "total_buy", "total_sell")
