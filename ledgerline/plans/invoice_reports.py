@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.codec import binary_to_string, json_doc, json_kind, json_string_field, with_json_kinds
+from ledgerline.functions.codec import binary_to_string, json_doc, json_kind, json_string_field
 from ledgerline.functions.money import cents, money, sum_cents
 from ledgerline.functions.text import norm_key
 from ledgerline.functions.timefmt import epoch_ms_to_date, epoch_ms_to_month, epoch_ms_to_timestamp
 from ledgerline.operators.invoices import header_columns
+from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import customer_totals
 from ledgerline.operators.windows import late_aware_window_totals, prior_max, window_totals
 from ledgerline.plans import inputs
@@ -299,47 +300,9 @@ def message_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-INTEGER_FIELDS = ["CreatedTime", "NumberOfItems"]
-DOUBLE_FIELDS = ["TotalAmount", "TaxableAmount", "CGST", "SGST", "CESS"]
-
-
-def parse_problems(messages_df: DataFrame) -> DataFrame:
-    """Add ``reasons``: why a payload cannot be read as a complete invoice (empty if none)."""
-    fields = [*INTEGER_FIELDS, *DOUBLE_FIELDS, "DeliveryAddress", "InvoiceLineItems", "InvoiceNumber"]
-    df = with_json_kinds(messages_df, binary_to_string("value"), fields, prefix="_k_")
-
-    def wrong(f: str, ok: list[str]) -> Column:
-        k = F.col(f"_k_{f}")
-        return k.isNotNull() & (k != "NULL") & ~k.isin(*ok)
-
-    bad_type = F.lit(False)
-    for f in INTEGER_FIELDS:
-        bad_type = bad_type | wrong(f, ["INTEGER"])
-    for f in DOUBLE_FIELDS:
-        bad_type = bad_type | wrong(f, ["INTEGER", "NUMBER"])
-    bad_type = bad_type | wrong("DeliveryAddress", ["OBJECT"]) | wrong("InvoiceLineItems", ["ARRAY"])
-    null_value = F.col("value").isNull()
-    empty_value = F.length("value") == 0
-    bad_json = F.coalesce(F.col("_k_"), F.lit("")) != "OBJECT"
-    unreadable = null_value | empty_value | bad_json
-    no_number = F.coalesce(F.col("_k_InvoiceNumber"), F.lit("")) != "STRING"
-    reasons = F.array_compact(
-        F.array(
-            F.when(~unreadable & bad_type, F.lit("bad_field_type")),
-            F.when(~null_value & ~empty_value & bad_json, F.lit("bad_json")),
-            F.when(empty_value, F.lit("empty_value")),
-            F.when(~unreadable & no_number, F.lit("no_invoice_number")),
-            F.when(null_value, F.lit("null_value")),
-        )
-    )
-    out = df.withColumn("reasons", F.array_sort(reasons))
-    return out.drop(*[c for c in out.columns if c.startswith("_k_")])
-
-
 def invoice_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose payload cannot be read as a complete invoice, with sorted reasons."""
-    m = parse_problems(inputs.messages(spark, data_dir))
-    return m.where(F.size("reasons") > 0).select("partition", "offset", "timestamp", "reasons")
+    return quarantined(inputs.messages(spark, data_dir))
 
 
 def topic_partition_report(spark: SparkSession, data_dir: str, offsets_per_bucket: int = 1_000_000) -> DataFrame:

@@ -49,6 +49,17 @@ def bronze_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(space.table(P.BRONZE_TABLE))
 
 
+def invoice_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into bronze and, beside it, the unreadable messages into their own
+    quarantine table with the reasons; return the quarantine table."""
+    space = TableSpace.fresh(spark, "quarantine")
+    topic = message_topic(data_dir)
+    queries = [P.ingest_bronze(spark, topic, space), P.ingest_quarantine(spark, topic, space)]
+    for q in queries:
+        drain(q)
+    return spark.table(space.table(P.QUARANTINE_TABLE))
+
+
 def bronze_from_timestamp(spark: SparkSession, data_dir: str, start_ms: int = DEFAULT_START_MS) -> DataFrame:
     """Bronze ingestion that starts each partition at its first message at or after
     ``start_ms``. The seek is computed once, when the query is new, and kept beside its

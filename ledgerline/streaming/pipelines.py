@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.money import sum_cents
 from ledgerline.functions.timefmt import epoch_ms_to_timestamp
 from ledgerline.operators.invoices import decode_envelope, explode_line_items
+from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
 from ledgerline.operators.trades import normalize_trades
 from ledgerline.operators.upsert import upsert_additive, upsert_replace
@@ -26,6 +27,7 @@ from ledgerline.streaming.control import append_to_table, for_each_batch
 BRONZE_TABLE = "invoices_bz_layer"
 SILVER_TABLE = "invoices_slvr_layer_transformed"
 REWARDS_TABLE = "invoices_slvr_layer_aggregated"
+QUARANTINE_TABLE = "invoices_bz_quarantine"
 TUMBLING_TABLE = "trades_tumbling_slvr_table"
 SLIDING_TABLE = "trades_sliding_slvr_table"
 
@@ -65,6 +67,29 @@ def ingest_bronze(
     )
 
 
+def ingest_quarantine(
+    spark: SparkSession,
+    topic: Topic,
+    space: TableSpace,
+    *,
+    table: str = QUARANTINE_TABLE,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Topic to the quarantine table: partition, offset, time and reasons of every message
+    that is not a complete invoice. Runs beside ``ingest_bronze`` on the same topic with its
+    own checkpoint, so bronze still receives every message. No shuffle."""
+    msgs = stream_messages(spark, topic, max_files_per_trigger=max_files_per_trigger)
+    return append_to_table(
+        quarantined(msgs),
+        space.table(table),
+        checkpoint or space.checkpoint(table),
+        name=f"quarantine:{space.database}.{table}",
+        trigger=trigger,
+    )
+
+
 def read_bronze_stream(spark: SparkSession, space: TableSpace, max_files_per_trigger: int | None = None) -> DataFrame:
     """The bronze table's existing rows, then its appends, as a stream."""
     reader = spark.readStream
