@@ -45,6 +45,17 @@ def for_each_batch(
     return _writer(df, checkpoint, name, mode, trigger).foreachBatch(fn).start()
 
 
+def batch_sql(batch: DataFrame, query: str, view: str = "incoming_data") -> DataFrame:
+    """Run SQL over one micro-batch inside a ``foreachBatch`` function.
+
+    The batch is registered as the temporary view ``view`` in the batch's own session
+    (``batch.sparkSession``), which is where the query must run: the session that started the
+    stream does not see that view.
+    """
+    batch.createOrReplaceTempView(view)
+    return batch.sparkSession.sql(query)
+
+
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query to finish (an ``availableNow`` trigger ends by itself) or, for a
     continuous trigger, until everything available is processed. Raises the query's error."""
