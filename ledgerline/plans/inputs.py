@@ -12,9 +12,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    Parquet splits follow row groups, so a small table written as one row group is read by one
+    task and its JSON is parsed serially. When a scan has fewer partitions than the cluster has
+    cores, its rows are dealt round-robin into that many partitions (a shuffle of the scanned,
+    already pruned columns). A large table already has more splits than cores and is left as it
+    is, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_session_defaults(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

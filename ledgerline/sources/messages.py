@@ -136,13 +136,18 @@ def offset_predicate(starting_offsets: DataFrame) -> Column:
     return cond | ~F.col("partition").isin(known)
 
 
-def messages_from_lines(lines: DataFrame, topic_name: str = TOPIC) -> DataFrame:
+def messages_from_lines(lines: DataFrame, topic_name: str = TOPIC, strict: bool = False) -> DataFrame:
     """Export lines as messages: key is the StoreID read from the line, value the line's bytes.
 
     A line that is not a JSON object, or whose StoreID is not a string or number, is still sent,
-    with a NULL key. Nothing is trimmed or re-encoded.
+    with a NULL key; with ``strict`` such a line fails the job instead. Nothing is trimmed or
+    re-encoded.
     """
     store = json_string_field(F.col("line"), "StoreID", allow_numbers=True)
+    if strict:
+        store = F.when(store.isNotNull(), store).otherwise(
+            F.raise_error(F.concat(F.lit("no StoreID in export line "), F.col("line_no").cast("string")))
+        )
     return lines.select(
         "file_name",
         "line_no",

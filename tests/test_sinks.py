@@ -45,3 +45,20 @@ def test_create_insert_drop_round_trip(spark):
     assert sorted(spark.table(name).collect(), key=str) == sorted(spark.createDataFrame(rows, schema).collect(), key=str)
     drop_table(spark, name)
     assert not spark.catalog.tableExists(name.replace("`", ""))
+
+
+def test_strict_publish_rejects_lines_without_store(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from ledgerline.sources.messages import messages_from_lines
+
+    # Made-up export lines for the test: one good, one without a StoreID, one not JSON.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"StoreID": "S1"}\n'), ("f", 2, '{"PosID": "P1"}\n'), ("f", 3, "junk\n")],
+        "file_name string, line_no int, line string",
+    )
+    keys = sorted((r.line_no, r.key) for r in messages_from_lines(lines).collect())
+    assert keys == [(1, bytearray(b"S1")), (2, None), (3, None)]
+    with pytest.raises(PySparkException):
+        messages_from_lines(lines, strict=True).collect()
