@@ -42,6 +42,17 @@ def _bronze(spark: SparkSession, data_dir: str, space: TableSpace, **kw) -> None
     drain(P.ingest_bronze(spark, message_topic(data_dir), space, **kw))
 
 
+def _stage(spark: SparkSession, data_dir: str, space: TableSpace, segments: int) -> tuple[Topic, int]:
+    """Copy the topic export into ``segments`` micro-batches' worth of files, ``width`` files
+    per batch, where ``width`` is the cluster's parallelism. A stream admitting ``width`` files
+    per trigger then runs ``segments`` batches, each parsed by ``width`` tasks, and the bronze
+    table it writes holds about ``width`` files per batch for the streams that read it."""
+    width = spark.sparkContext.defaultParallelism
+    staged = Topic(path=space.path("topic"))
+    stage_segments(read_messages(spark, message_topic(data_dir)), staged.path, files=segments * width)
+    return staged, width
+
+
 def bronze_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the bronze table and return the table."""
     space = TableSpace.fresh(spark, "bronze")
@@ -93,11 +104,10 @@ def bronze_rate_limited(spark: SparkSession, data_dir: str, max_offsets: int = 1
 def bronze_restart(spark: SparkSession, data_dir: str, segments: int = 8, stop_after: int = 2) -> DataFrame:
     """Stop bronze ingestion after some micro-batches, then restart it from its checkpoint."""
     space = TableSpace.fresh(spark, "bronze_restart")
-    staged = Topic(path=space.path("topic"))
-    stage_segments(read_messages(spark, message_topic(data_dir)), staged.path, files=segments)
-    first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"})
+    staged, width = _stage(spark, data_dir, space, segments)
+    first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=width, trigger={"processingTime": "0 seconds"})
     stop_after_batches(first, stop_after)
-    drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=1))
+    drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     return spark.table(space.table(P.BRONZE_TABLE)).select(
         "topic", "timestamp", "InvoiceNumber", "CreatedTime", "StoreID", "TotalAmount"
     )
@@ -115,25 +125,24 @@ def _with_rewards(spark: SparkSession, data_dir: str, job: str, segments: int =
     """A fresh space whose bronze table was filled in ``segments`` micro-batches (so streams
     reading it see several batches), and the rewards target created from reward_balances."""
     space = TableSpace.fresh(spark, job)
-    staged = Topic(path=space.path("topic"))
-    stage_segments(read_messages(spark, message_topic(data_dir)), staged.path, files=segments)
-    drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=1))
+    staged, width = _stage(spark, data_dir, space, segments)
+    drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     target = P.rewards_target(space, inputs.reward_balances(spark, data_dir))
-    return space, target
+    return space, target, width
 
 
 def rewards_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running card totals in stream state, replacing matched rows of the rewards table."""
-    space, target = _with_rewards(spark, data_dir, "rewards_state")
-    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=1)
+    space, target, width = _with_rewards(spark, data_dir, "rewards_state")
+    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     drain(P.rewards_stateful(stream, target, space.checkpoint(P.REWARDS_TABLE)))
     return P.read_rewards(spark, target)
 
 
 def rewards_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch card totals without stream state, added into the rewards table."""
-    space, target = _with_rewards(spark, data_dir, "rewards_add")
-    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=1)
+    space, target, width = _with_rewards(spark, data_dir, "rewards_add")
+    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     drain(P.rewards_incremental(stream, target, space.checkpoint(P.REWARDS_TABLE)))
     return P.read_rewards(spark, target)
 
@@ -145,7 +154,7 @@ class InjectedFailure(RuntimeError):
 def rewards_replay_after_failure(spark: SparkSession, data_dir: str, fail_batch: int = 1) -> DataFrame:
     """Crash the additive rewards stream after batch ``fail_batch`` wrote the table but before
     the batch was committed, restart from the checkpoint, and return the final table."""
-    space, target = _with_rewards(spark, data_dir, "rewards_replay")
+    space, target, width = _with_rewards(spark, data_dir, "rewards_replay")
     ckpt = space.checkpoint(P.REWARDS_TABLE)
 
     def crash(batch_id: int) -> None:
@@ -153,23 +162,23 @@ def rewards_replay_after_failure(spark: SparkSession, data_dir: str, fail_batch:
             raise InjectedFailure(f"stopped after writing batch {batch_id}")
 
     try:
-        drain(P.rewards_incremental(P.read_bronze_stream(spark, space, 1), target, ckpt, after_write=crash))
+        drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, ckpt, after_write=crash))
     except Exception as err:  # the query wraps the injected error in its own exception type
         if "stopped after writing batch" not in str(err):
             raise
-    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, 1), target, ckpt))
+    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, ckpt))
     return P.read_rewards(spark, target)
 
 
 def customer_totals_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card totals of each micro-batch (the deltas the additive stream merges), by batch id."""
-    space, target = _with_rewards(spark, data_dir, "rewards_deltas")
+    space, target, width = _with_rewards(spark, data_dir, "rewards_deltas")
     out = space.path("batch_deltas")
 
     def keep(deltas: DataFrame, batch_id: int) -> None:
         deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, 1), target, space.checkpoint("deltas"), on_batch=keep))
+    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, space.checkpoint("deltas"), on_batch=keep))
     d = spark.read.parquet(out)
     return d.select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
@@ -182,13 +191,13 @@ def customer_totals_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_mode_changed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running card totals as an update-mode aggregate emits them: per batch, only the cards
     that changed in it."""
-    space, target = _with_rewards(spark, data_dir, "rewards_updates")
+    space, target, width = _with_rewards(spark, data_dir, "rewards_updates")
     out = space.path("emitted")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    drain(P.rewards_stateful(P.read_bronze_stream(spark, space, 1), target, space.checkpoint("updates"), on_batch=keep))
+    drain(P.rewards_stateful(P.read_bronze_stream(spark, space, width), target, space.checkpoint("updates"), on_batch=keep))
     d = spark.read.parquet(out)
     return d.select(
         F.col("batch_id").cast("bigint").alias("batch_id"),
@@ -200,8 +209,8 @@ def update_mode_changed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bronze stream feeding the line-item table and the stateful rewards table."""
-    space, target = _with_rewards(spark, data_dir, "fan_out")
-    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=1)
+    space, target, width = _with_rewards(spark, data_dir, "fan_out")
+    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     items = P.write_line_items(stream, space)
     rewards = P.rewards_stateful(stream, target, space.checkpoint(P.REWARDS_TABLE))
     drain(items)
@@ -213,9 +222,8 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stale silver table from part of bronze, then drop that table and its
     checkpoint (this job's own) and rebuild silver from the whole bronze table."""
     space = TableSpace.fresh(spark, "silver_rebuild")
-    staged = Topic(path=space.path("topic"))
-    stage_segments(read_messages(spark, message_topic(data_dir)), staged.path, files=4)
-    first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=1, trigger={"processingTime": "0 seconds"})
+    staged, width = _stage(spark, data_dir, space, 4)
+    first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=width, trigger={"processingTime": "0 seconds"})
     stop_after_batches(first, 1)
     drain(P.write_line_items(P.read_bronze_stream(spark, space), space))
     drain(P.ingest_bronze(spark, staged, space))
@@ -269,7 +277,7 @@ def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             fresh = merge_latest(target.read(s, base), fresh)
         target.write(fresh, batch_id)
 
-    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=1)
+    stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     drain(for_each_batch(stream, upsert, space.checkpoint("invoices_latest"), mode="append"))
     return target.read(spark).select(
         "InvoiceNumber", "timestamp", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount", "PaymentMethod",
@@ -312,9 +320,8 @@ def broker_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_metrics(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Per micro-batch progress of the bronze stream and the tumbling trade stream."""
     space = TableSpace.fresh(spark, "progress")
-    staged = Topic(path=space.path("topic"))
-    stage_segments(read_messages(spark, message_topic(data_dir)), staged.path, files=segments)
-    bronze_q = drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=1))
+    staged, width = _stage(spark, data_dir, space, segments)
+    bronze_q = drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     trades_path = space.path("trades")
     inputs.trades(spark, data_dir).repartitionByRange(segments, "ingested_at").write.parquet(trades_path)
     t_stream = spark.readStream.schema(TRADE).option("maxFilesPerTrigger", "1").parquet(trades_path)
