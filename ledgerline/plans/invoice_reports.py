@@ -223,11 +223,12 @@ def frequent_item_codes(spark: SparkSession, data_dir: str, support: float = ITE
     """Item codes whose line count exceeds ``support`` of all line items, with their counts.
 
     A partial aggregate counts codes map-side, so the shuffle carries one row per code and map
-    task; the total is a scalar subquery over the same scan.
+    task. The total is a scalar subquery over those per-code counts, so it reuses their shuffle
+    instead of scanning and parsing the topic a second time.
     """
     items = inputs.line_items(spark, data_dir).where(F.col("ItemCode").isNotNull())
-    n = items.agg(F.count(F.lit(1))).scalar()
     counts = items.groupBy("ItemCode").agg(F.count(F.lit(1)).alias("est_lines"))
+    n = counts.agg(F.sum("est_lines")).scalar()
     return counts.where(F.col("est_lines") > n * F.lit(support))
 
 
@@ -245,11 +246,16 @@ def customer_card_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice numbers sent more than once, and whether the copies differ."""
+    """Invoice numbers sent more than once, and whether the copies differ.
+
+    Distinct payloads are counted by their SHA-256 digests, so the distinct-count shuffle carries
+    32 bytes per message instead of the whole payload.
+    """
     b = inputs.bronze(spark, data_dir, keep=("timestamp", "value")).where(F.col("InvoiceNumber").isNotNull())
+    b = b.withColumn("_digest", F.unhex(F.sha2("value", 256))).drop("value")
     g = b.groupBy("InvoiceNumber").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_distinct("value").alias("n_distinct_values"),
+        F.count_distinct("_digest").alias("n_distinct_values"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
         (F.min("TotalAmount") != F.max("TotalAmount")).alias("amounts_differ"),
