@@ -4,11 +4,16 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from compare import assert_same
 from ledgerline.operators.totals import customer_totals, customer_totals_exact
 from ledgerline.operators.upsert import upsert_additive, upsert_replace
 from ledgerline.operators.invoices import decode_envelope
+from ledgerline.plans.reference_sql import reference_sql
+from ledgerline.plans.reward_reports import reward_overflow_check
 from ledgerline.schemas import ENVELOPE, REWARDS
 from ledgerline.sources.messages import Topic
 from ledgerline.sources.tables import TableSpace
@@ -135,3 +140,28 @@ def test_totals_do_not_depend_on_partitioning(spark):
     assert a == b
     exact = customer_totals_exact(bronze).collect()
     assert all(r.total_rewards.as_tuple().exponent == -4 for r in exact)
+
+
+def test_overflow_check_flags_totals_past_the_old_columns(spark, tmp_path):
+    """Made-up tables: one card crosses 100,000,000.00 after the upsert, one new card is born past
+    it, one stays below, and a NULL card's existing total is exactly at the limit."""
+    def invoice(card, amount):
+        return json.dumps(dict(INVOICE, CustomerCardNo=card, TotalAmount=amount))
+
+    payloads = [invoice("BIG", 99_999_999.5), invoice("BIG", 0.5), invoice("NEW", 150_000_000.0), invoice("SMALL", 10.0)]
+    data_dir = str(tmp_path)
+    _messages(spark, payloads).write.parquet(f"{data_dir}/invoice_messages.parquet")
+    money10 = pa.decimal128(10, 2)
+    pq.write_table(
+        pa.table(
+            {
+                "CustomerCardNo": pa.array(["BIG", "SMALL", None], pa.string()),
+                "total_amount": pa.array([Decimal("1.00"), Decimal("5.00"), Decimal("99999999.99")], money10),
+                "total_rewards": pa.array([Decimal("0.02"), Decimal("0.10"), Decimal("2000000.00")], money10),
+            }
+        ),
+        f"{data_dir}/reward_balances.parquet",
+    )
+    got = sorted((r.CustomerCardNo, r.total_amount) for r in reward_overflow_check(spark, data_dir).collect())
+    assert got == [("BIG", Decimal("100000001.00")), ("NEW", Decimal("150000000.00"))]
+    assert_same(reward_overflow_check(spark, data_dir), reference_sql("reward_overflow_check"), data_dir)
