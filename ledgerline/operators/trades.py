@@ -27,3 +27,26 @@ def normalize_trades(trades: DataFrame, keep: tuple[str, ...] = (), strict_time:
         side_amount(t, a, "Sell", TRADE_AMOUNT).alias("sell_amount"),
         *keep,
     )
+
+
+def trade_problems(trades: DataFrame) -> DataFrame:
+    """Add ``reasons``: why the window summaries skip a trade or count it as zero."""
+    t = parse_trade_time("created_time")
+    reasons = F.array_compact(
+        F.array(
+            F.when(t.isNull(), F.lit("bad_time")),
+            F.when(~F.coalesce(F.col("trade_type").isin("Buy", "Sell"), F.lit(False)), F.lit("bad_type")),
+            F.when(
+                t.isNotNull()
+                & (F.col("trade_date").isNull() | (F.col("trade_date") != F.date_format(t, "yyyy-MM-dd"))),
+                F.lit("date_mismatch"),
+            ),
+            F.when(F.col("trade_amount").isNull(), F.lit("no_amount")),
+        )
+    )
+    return trades.withColumn("reasons", F.array_sort(reasons))
+
+
+def flagged_trades(trades: DataFrame) -> DataFrame:
+    """Only the trades with at least one reason, every input column kept (batch or streaming)."""
+    return trade_problems(trades).where(F.size("reasons") > 0)

@@ -317,6 +317,19 @@ def broker_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the trades into the tumbling window summary and, beside it, the rows that the
+    summaries skip or count as zero into their own quarantine table; return that table."""
+    space = TableSpace.fresh(spark, "trade_quarantine")
+    queries = [
+        P.trade_window_stream(trades_stream(spark, data_dir), space),
+        P.quarantine_trades(trades_stream(spark, data_dir), space),
+    ]
+    for q in queries:
+        drain(q)
+    return spark.table(space.table(P.TRADE_QUARANTINE_TABLE))
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Per micro-batch progress of the bronze stream and the tumbling trade stream."""
     space = TableSpace.fresh(spark, "progress")

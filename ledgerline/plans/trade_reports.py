@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.timefmt import parse_trade_time
 from ledgerline.operators.totals import buy_sell_sums
-from ledgerline.operators.trades import TRADE_AMOUNT, normalize_trades
+from ledgerline.operators.trades import TRADE_AMOUNT, flagged_trades, normalize_trades
 from ledgerline.operators.windows import arrival_watermark, late_aware_window_totals, window_ends, window_totals
 from ledgerline.plans import inputs
 
@@ -69,27 +69,9 @@ def trade_late_rows(spark: SparkSession, data_dir: str, delay: str = DELAY) -> D
     )
 
 
-def trade_problems(trades: DataFrame) -> DataFrame:
-    """Add ``reasons``: why the window summaries skip a trade or count it as zero."""
-    t = parse_trade_time("created_time")
-    reasons = F.array_compact(
-        F.array(
-            F.when(t.isNull(), F.lit("bad_time")),
-            F.when(~F.coalesce(F.col("trade_type").isin("Buy", "Sell"), F.lit(False)), F.lit("bad_type")),
-            F.when(
-                t.isNotNull()
-                & (F.col("trade_date").isNull() | (F.col("trade_date") != F.date_format(t, "yyyy-MM-dd"))),
-                F.lit("date_mismatch"),
-            ),
-            F.when(F.col("trade_amount").isNull(), F.lit("no_amount")),
-        )
-    )
-    return trades.withColumn("reasons", F.array_sort(reasons))
-
-
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade rows the window summaries skip or count as zero, with sorted reasons."""
-    return trade_problems(inputs.trades(spark, data_dir)).where(F.size("reasons") > 0)
+    """Trade rows the window summaries skip or count as zero, with sorted reasons (batch)."""
+    return flagged_trades(inputs.trades(spark, data_dir))
 
 
 def trade_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerline.functions.timefmt import epoch_ms_to_timestamp
 from ledgerline.operators.invoices import decode_envelope, explode_line_items
 from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
-from ledgerline.operators.trades import normalize_trades
+from ledgerline.operators.trades import flagged_trades, normalize_trades
 from ledgerline.operators.upsert import upsert_additive, upsert_replace
 from ledgerline.operators.windows import window_totals
 from ledgerline.sources.messages import Topic, stream_messages
@@ -30,6 +30,7 @@ REWARDS_TABLE = "invoices_slvr_layer_aggregated"
 QUARANTINE_TABLE = "invoices_bz_quarantine"
 TUMBLING_TABLE = "trades_tumbling_slvr_table"
 SLIDING_TABLE = "trades_sliding_slvr_table"
+TRADE_QUARANTINE_TABLE = "trades_bz_quarantine"
 
 REWARD_MEASURES = ["total_amount", "total_rewards"]
 
@@ -235,6 +236,23 @@ def trade_window_stream(
     return w.trigger(**(trigger or {"availableNow": True})).toTable(space.table(table))
 
 
+def quarantine_trades(
+    trades_stream: DataFrame,
+    space: TableSpace,
+    *,
+    table: str = TRADE_QUARANTINE_TABLE,
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Trades to the quarantine table: every row the window summaries skip or count as zero,
+    copied unchanged with its reasons. Runs beside ``trade_window_stream`` on the same source
+    with its own checkpoint, so the summaries still read every row. Stateless, no shuffle."""
+    return append_to_table(
+        flagged_trades(trades_stream), space.table(table), checkpoint or space.checkpoint(table),
+        name=f"trades:{table}", trigger=trigger,
+    )
+
+
 def store_sales_stream(
     bronze_stream: DataFrame,
     space: TableSpace,

@@ -75,3 +75,38 @@ def test_restart_keeps_state_and_writes_windows_once(spark, space):
         _insert(spark, path, b)
         out = _run(spark, space, path, None, "resume")
     assert out == [("10:00", "10:15", 800.0, 0.0)]
+
+
+def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, space, tmp_path):
+    """Made-up inserts with a bad time, an unknown side, a missing amount and a wrong date:
+    the quarantine stream takes exactly those rows, and the summary stream still reads all."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerline.streaming.control import progress_rows
+    from ledgerline.streaming.pipelines import TRADE_QUARANTINE_TABLE, quarantine_trades
+
+    at = dt.datetime(2019, 2, 5, 12, 0)
+    rows = [
+        ("2019-02-05", "ABX", "2019-02-05 10:05:00", "Buy", Decimal("500.00"), at),
+        ("2019-02-05", "ABX", "2019-02-05 10:05", "Buy", Decimal("1.00"), at),
+        ("2019-02-05", "ACX", "2019-02-05 10:06:00", "buy", Decimal("2.00"), at),
+        ("2019-02-05", None, "2019-02-05 10:07:00", "Sell", None, at),
+        ("2019-02-06", "ACX", "2019-02-05 10:08:00", "Sell", Decimal("3.00"), at),
+        (None, "ACX", None, None, None, at),
+    ]
+    path = str(tmp_path / "trades")
+    spark.createDataFrame(rows, TRADE).coalesce(1).write.parquet(path)
+    summary = drain(trade_window_stream(spark.readStream.schema(TRADE).parquet(path), space))
+    drain(quarantine_trades(spark.readStream.schema(TRADE).parquet(path), space))
+    assert sum(p["input_rows"] for p in progress_rows(summary)) == len(rows)
+    got = sorted(
+        (r.created_time or "", r.reasons) for r in spark.table(space.table(TRADE_QUARANTINE_TABLE)).collect()
+    )
+    assert got == [
+        ("", ["bad_time", "bad_type", "no_amount"]),
+        ("2019-02-05 10:05", ["bad_time"]),
+        ("2019-02-05 10:06:00", ["bad_type"]),
+        ("2019-02-05 10:07:00", ["no_amount"]),
+        ("2019-02-05 10:08:00", ["date_mismatch"]),
+    ]
