@@ -263,10 +263,13 @@ def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_rewards(spark, target)
 
 
-def invoice_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one row per invoice number, the latest version, upserted batch by batch."""
+def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+    """Keep one row per invoice number, the latest version, upserted batch by batch. Bronze is
+    filled in ``segments`` micro-batches, so versions of one invoice meet across batches."""
     space = TableSpace.fresh(spark, "latest")
-    _bronze(spark, data_dir, space, keep=("partition", "offset", "topic", "timestamp"))
+    staged, width = _stage(spark, data_dir, space, segments)
+    keep = ("partition", "offset", "topic", "timestamp")
+    drain(P.ingest_bronze(spark, staged, space, keep=keep, max_files_per_trigger=width))
     target = SnapshotTable(space.path("invoices_latest"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
