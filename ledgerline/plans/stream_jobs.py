@@ -42,7 +42,7 @@ def _bronze(spark: SparkSession, data_dir: str, space: TableSpace, **kw) -> None
     drain(P.ingest_bronze(spark, message_topic(data_dir), space, **kw))
 
 
-def _stage(spark: SparkSession, data_dir: str, space: TableSpace, segments: int) -> tuple[Topic, int]:
+def stage_topic(spark: SparkSession, data_dir: str, space: TableSpace, segments: int) -> tuple[Topic, int]:
     """Copy the topic export into ``segments`` micro-batches' worth of files, ``width`` files
     per batch, where ``width`` is the cluster's parallelism. A stream admitting ``width`` files
     per trigger then runs ``segments`` batches, each parsed by ``width`` tasks, and the bronze
@@ -104,7 +104,7 @@ def bronze_rate_limited(spark: SparkSession, data_dir: str, max_offsets: int = 1
 def bronze_restart(spark: SparkSession, data_dir: str, segments: int = 8, stop_after: int = 2) -> DataFrame:
     """Stop bronze ingestion after some micro-batches, then restart it from its checkpoint."""
     space = TableSpace.fresh(spark, "bronze_restart")
-    staged, width = _stage(spark, data_dir, space, segments)
+    staged, width = stage_topic(spark, data_dir, space, segments)
     first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=width, trigger={"processingTime": "0 seconds"})
     stop_after_batches(first, stop_after)
     drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
@@ -125,7 +125,7 @@ def _with_rewards(spark: SparkSession, data_dir: str, job: str, segments: int =
     """A fresh space whose bronze table was filled in ``segments`` micro-batches (so streams
     reading it see several batches), and the rewards target created from reward_balances."""
     space = TableSpace.fresh(spark, job)
-    staged, width = _stage(spark, data_dir, space, segments)
+    staged, width = stage_topic(spark, data_dir, space, segments)
     drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     target = P.rewards_target(space, inputs.reward_balances(spark, data_dir))
     return space, target, width
@@ -222,7 +222,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stale silver table from part of bronze, then drop that table and its
     checkpoint (this job's own) and rebuild silver from the whole bronze table."""
     space = TableSpace.fresh(spark, "silver_rebuild")
-    staged, width = _stage(spark, data_dir, space, 4)
+    staged, width = stage_topic(spark, data_dir, space, 4)
     first = P.ingest_bronze(spark, staged, space, max_files_per_trigger=width, trigger={"processingTime": "0 seconds"})
     stop_after_batches(first, 1)
     drain(P.write_line_items(P.read_bronze_stream(spark, space), space))
@@ -267,7 +267,7 @@ def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int = 4)
     """Keep one row per invoice number, the latest version, upserted batch by batch. Bronze is
     filled in ``segments`` micro-batches, so versions of one invoice meet across batches."""
     space = TableSpace.fresh(spark, "latest")
-    staged, width = _stage(spark, data_dir, space, segments)
+    staged, width = stage_topic(spark, data_dir, space, segments)
     keep = ("partition", "offset", "topic", "timestamp")
     drain(P.ingest_bronze(spark, staged, space, keep=keep, max_files_per_trigger=width))
     target = SnapshotTable(space.path("invoices_latest"))
@@ -336,7 +336,7 @@ def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_metrics(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Per micro-batch progress of the bronze stream and the tumbling trade stream."""
     space = TableSpace.fresh(spark, "progress")
-    staged, width = _stage(spark, data_dir, space, segments)
+    staged, width = stage_topic(spark, data_dir, space, segments)
     bronze_q = drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     trades_path = space.path("trades")
     inputs.trades(spark, data_dir).repartitionByRange(segments, "ingested_at").write.parquet(trades_path)
