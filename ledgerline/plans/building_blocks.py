@@ -27,18 +27,13 @@ from ledgerline.operators.windows import arrival_watermark, window_ends
 from ledgerline.plans import inputs
 from ledgerline.plans.reward_reports import OVERFLOW
 from ledgerline.plans.stream_jobs import message_topic, stage_topic, trades_stream
+from ledgerline.plans.trade_reports import DELAY, SLIDE, WINDOW
 from ledgerline.schemas import REWARDS, TRADE
 from ledgerline.sources.messages import stream_messages
 from ledgerline.sources.tables import TableSpace, create_table, insert_rows
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.control import append_to_table, batch_sql, drain, for_each_batch
 
-# The trade window summaries: 15-minute windows, sliding every 5 minutes, 30 minutes of delay.
-WINDOW = "15 minutes"
-SLIDE = "5 minutes"
-DELAY = "30 minutes"
-
-
 # Sources and sinks
 
 
