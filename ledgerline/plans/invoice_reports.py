@@ -326,7 +326,7 @@ def topic_partition_report(spark: SparkSession, data_dir: str, offsets_per_bucke
         "timestamp",
         "_before",
         group_cols=["topic", "partition"],
-        bucket=F.floor(F.col("offset") / F.lit(offsets_per_bucket)),
+        width=offsets_per_bucket,
     )
     g = flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_messages"),

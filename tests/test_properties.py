@@ -60,3 +60,34 @@ def test_sliding_windows_count_every_timed_row_three_times(spark, data_root):
     sliding = trade_reports.trade_summary_sliding_complete(spark, data_dir).agg(*sums).first()
     assert sliding.b == 3 * tumbling.b and sliding.s == 3 * tumbling.s
     assert tumbling.b > Decimal(0)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", None]),
+            st.one_of(st.none(), st.integers(min_value=-40, max_value=60)),
+            st.one_of(st.none(), st.integers(min_value=0, max_value=1000)),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_prior_max_matches_brute_force_at_every_level(spark, rows):
+    """Tiny bucket widths force all three levels to carry maxima across buckets; NULL groups
+    form their own group and a NULL order value gets NULL without feeding any other row."""
+    from ledgerline.operators.windows import prior_max
+
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = prior_max(df, "o", "v", "p", group_cols=["g"], width=3, fan_out=2, levels=3)
+    assert got.count() == len(rows)
+
+    def expect(g, o):
+        if o is None:
+            return None
+        vals = [v for (g2, o2, v) in rows if g2 == g and o2 is not None and o2 < o and v is not None]
+        return max(vals) if vals else None
+
+    want = sorted(((g, o, v, expect(g, o)) for g, o, v in rows), key=repr)
+    assert sorted(((r.g, r.o, r.v, r.p) for r in got.collect()), key=repr) == want
