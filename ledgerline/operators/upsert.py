@@ -4,25 +4,50 @@
 at most once (it is an aggregate). Keys match null-safely by default, so a NULL key updates the
 NULL-key rows instead of inserting another one each batch.
 
-Plan: one full outer equi-join. Both sides are shuffled on the key; the source is small (one
-row per key changed in a batch) and, when its size is known to be small, Spark broadcasts it
-instead of shuffling the target.
+Plan: two joins, not one full outer join. A full outer join can be neither broadcast nor split
+when a key is skewed, and a target key may hold a third of the table.
+
+* Every target row: a left outer join with the source, which takes the source's values on a
+  match. Adaptive execution broadcasts the source once its measured size is under the
+  broadcast threshold (one row per key changed in a batch), and otherwise splits a skewed
+  target partition across tasks.
+* New keys: the source anti-joined with the target's distinct keys. The distinct is a partial
+  aggregate, so a hot target key collapses to one row per map task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _prepare(target: DataFrame, source: DataFrame, key: str, measures: Sequence[str]):
-    t = target.select(F.col(key), *[F.col(m).alias(f"_t_{m}") for m in measures]).alias("t")
+def _upsert(
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    measures: Sequence[str],
+    null_safe: bool,
+    on_match: Callable[[Column, Column], Column],
+) -> DataFrame:
+    t = target.select(F.col(key), *[F.col(m).alias(f"_t_{m}") for m in measures])
     s = source.select(
         F.col(key).alias("_s_key"), F.lit(True).alias("_s_hit"), *[F.col(m).alias(f"_s_{m}") for m in measures]
-    ).alias("s")
-    return t, s
+    )
+
+    def match(left: Column, right: Column) -> Column:
+        return left.eqNullSafe(right) if null_safe else left == right
+
+    hit = F.coalesce(F.col("_s_hit"), F.lit(False))
+    kept = t.join(s, match(t[key], s["_s_key"]), "left").select(
+        F.col(key), *[F.when(hit, on_match(F.col(f"_t_{m}"), F.col(f"_s_{m}"))).otherwise(F.col(f"_t_{m}")).alias(m) for m in measures]
+    )
+    keys = target.select(F.col(key).alias("_k")).distinct()
+    new = s.join(keys, match(s["_s_key"], keys["_k"]), "left_anti").select(
+        F.col("_s_key").alias(key), *[F.col(f"_s_{m}").alias(m) for m in measures]
+    )
+    return kept.unionByName(new)
 
 
 def upsert_replace(
@@ -34,16 +59,7 @@ def upsert_replace(
 ) -> DataFrame:
     """Matched target rows take the source's values (even NULLs); new keys are inserted once;
     other target rows are unchanged."""
-    t, s = _prepare(target, source, key, measures)
-    t = t.withColumn("_t_row", F.lit(True))
-    cond = t[key].eqNullSafe(s["_s_key"]) if null_safe else t[key] == s["_s_key"]
-    j = t.join(s, cond, "full_outer")
-    hit = F.coalesce(F.col("_s_hit"), F.lit(False))
-    in_target = F.coalesce(F.col("_t_row"), F.lit(False))
-    return j.select(
-        F.when(in_target, F.col(key)).otherwise(F.col("_s_key")).alias(key),
-        *[F.when(hit, F.col(f"_s_{m}")).otherwise(F.col(f"_t_{m}")).alias(m) for m in measures],
-    )
+    return _upsert(target, source, key, measures, null_safe, lambda old, new: new)
 
 
 def upsert_additive(
@@ -55,14 +71,4 @@ def upsert_additive(
 ) -> DataFrame:
     """Matched target rows become target + source, column by column, with NULL meaning absent
     (NULL only when both sides are NULL); new keys are inserted once; other rows unchanged."""
-    t, s = _prepare(target, source, key, measures)
-    t = t.withColumn("_t_row", F.lit(True))
-    cond = t[key].eqNullSafe(s["_s_key"]) if null_safe else t[key] == s["_s_key"]
-    j = t.join(s, cond, "full_outer")
-    in_target = F.coalesce(F.col("_t_row"), F.lit(False))
-
-    def add(m: str) -> Column:
-        a, b = F.col(f"_t_{m}"), F.col(f"_s_{m}")
-        return F.coalesce(a + b, a, b).alias(m)
-
-    return j.select(F.when(in_target, F.col(key)).otherwise(F.col("_s_key")).alias(key), *[add(m) for m in measures])
+    return _upsert(target, source, key, measures, null_safe, lambda old, new: F.coalesce(old + new, old, new))
