@@ -11,8 +11,11 @@ when a key is skewed, and a target key may hold a third of the table.
   match. Adaptive execution broadcasts the source once its measured size is under the
   broadcast threshold (one row per key changed in a batch), and otherwise splits a skewed
   target partition across tasks.
-* New keys: the source anti-joined with the target's distinct keys. The distinct is a partial
-  aggregate, so a hot target key collapses to one row per map task before the shuffle.
+* New keys: the source rows that find none of the target's distinct keys. The distinct is a
+  partial aggregate, so a hot target key collapses to one row per map task before the shuffle.
+
+The source feeds both joins. Batch callers get one shuffle of it, reused by both; callers inside
+``foreachBatch`` persist it for the batch, as Spark recommends for a batch used twice.
 """
 
 from __future__ import annotations
@@ -43,8 +46,11 @@ def _upsert(
     kept = t.join(s, match(t[key], s["_s_key"]), "left").select(
         F.col(key), *[F.when(hit, on_match(F.col(f"_t_{m}"), F.col(f"_s_{m}"))).otherwise(F.col(f"_t_{m}")).alias(m) for m in measures]
     )
-    keys = target.select(F.col(key).alias("_k")).distinct()
-    new = s.join(keys, match(s["_s_key"], keys["_k"]), "left_anti").select(
+    # A left join and a marker rather than an anti join: Spark pushes an anti join below the
+    # source's aggregate, which would give the two branches different plans and aggregate the
+    # source twice; this way both branches read one shuffle of it.
+    keys = target.select(F.col(key).alias("_k")).distinct().withColumn("_k_hit", F.lit(True))
+    new = s.join(keys, match(s["_s_key"], keys["_k"]), "left").where(F.col("_k_hit").isNull()).select(
         F.col("_s_key").alias(key), *[F.col(f"_s_{m}").alias(m) for m in measures]
     )
     return kept.unionByName(new)

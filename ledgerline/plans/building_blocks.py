@@ -30,7 +30,7 @@ from ledgerline.plans.stream_jobs import message_topic, stage_topic, trades_stre
 from ledgerline.plans.trade_reports import DELAY, SLIDE, WINDOW
 from ledgerline.schemas import REWARDS, TRADE
 from ledgerline.sources.messages import stream_messages
-from ledgerline.sources.tables import TableSpace, create_table, insert_rows
+from ledgerline.sources.tables import TableSpace, create_table, insert_rows, written
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.control import append_to_table, batch_sql, drain, for_each_batch
 
@@ -250,7 +250,7 @@ def rewards_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """reward_balances with each card's totals over all of bronze written over its row
     (even where the target held more); new cards inserted; other rows unchanged."""
     target = inputs.reward_balances(spark, data_dir)
-    totals = customer_totals_exact(inputs.bronze(spark, data_dir))
+    totals = written(customer_totals_exact(inputs.bronze(spark, data_dir)), "card_totals")
     merged = upsert_replace(target, totals, "CustomerCardNo", P.REWARD_MEASURES)
     return merged.select("CustomerCardNo", *[money(F.col(m)).alias(m) for m in P.REWARD_MEASURES])
 

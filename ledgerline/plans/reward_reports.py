@@ -11,6 +11,7 @@ from ledgerline.functions.timefmt import epoch_ms_to_date
 from ledgerline.operators.totals import customer_totals_exact
 from ledgerline.operators.upsert import upsert_additive
 from ledgerline.plans import inputs
+from ledgerline.sources.tables import written
 
 OVERFLOW = 100_000_000
 REWARD_MEASURES = ["total_amount", "total_rewards"]
@@ -20,7 +21,7 @@ def rewards_after_additive_upsert(spark: SparkSession, data_dir: str) -> DataFra
     """The rewards table after adding every bronze invoice's card totals to reward_balances -
     what the additive rewards stream leaves once drained, computed as one batch join."""
     target = inputs.reward_balances(spark, data_dir)
-    deltas = customer_totals_exact(inputs.bronze(spark, data_dir))
+    deltas = written(customer_totals_exact(inputs.bronze(spark, data_dir)), "card_totals")
     merged = upsert_additive(target, deltas, "CustomerCardNo", REWARD_MEASURES)
     return merged.select("CustomerCardNo", *[money(F.col(m)).alias(m) for m in REWARD_MEASURES])
 

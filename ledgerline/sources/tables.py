@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import shared_dir
+from ledgerline.session import run_dir, shared_dir
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,18 @@ class TableSpace:
         return f"{self.root}/{name}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used where one result feeds several branches of a plan: the branches read the written
+    copy instead of each recomputing it, and the lineage is cut, so a lost executor re-reads
+    the copy rather than re-running the work before it."""
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create an empty Parquet table if it does not exist."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

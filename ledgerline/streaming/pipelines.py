@@ -172,8 +172,12 @@ def rewards_stateful(
             on_batch(batch, batch_id)
         spark = batch.sparkSession
         base = target.read(spark, target.latest_version(spark, below=batch_id))
-        merged = upsert_replace(base, batch, "CustomerCardNo", REWARD_MEASURES)
-        target.write(_exact_measures(merged), batch_id)
+        batch = batch.persist()
+        try:
+            merged = upsert_replace(base, batch, "CustomerCardNo", REWARD_MEASURES)
+            target.write(_exact_measures(merged), batch_id)
+        finally:
+            batch.unpersist()
 
     return for_each_batch(totals, upsert, checkpoint, name=name, mode="update", trigger=trigger)
 
@@ -196,13 +200,16 @@ def rewards_incremental(
     rows = bronze_stream.select("CustomerCardNo", "TotalAmount")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        deltas = customer_totals_exact(batch)
-        if on_batch:
-            on_batch(deltas, batch_id)
-        spark = batch.sparkSession
-        base = target.read(spark, target.latest_version(spark, below=batch_id))
-        merged = upsert_additive(base, deltas, "CustomerCardNo", REWARD_MEASURES)
-        target.write(_exact_measures(merged), batch_id)
+        deltas = customer_totals_exact(batch).persist()
+        try:
+            if on_batch:
+                on_batch(deltas, batch_id)
+            spark = batch.sparkSession
+            base = target.read(spark, target.latest_version(spark, below=batch_id))
+            merged = upsert_additive(base, deltas, "CustomerCardNo", REWARD_MEASURES)
+            target.write(_exact_measures(merged), batch_id)
+        finally:
+            deltas.unpersist()
         if after_write:
             after_write(batch_id)
 
@@ -291,9 +298,13 @@ def keyed_running_totals(
         spark = batch.sparkSession
         base_version = target.latest_version(spark, below=batch_id)
         if base_version is None:
-            merged = batch
-        else:
+            target.write(batch.select(key, *measures), batch_id)
+            return
+        batch = batch.persist()
+        try:
             merged = upsert_replace(target.read(spark, base_version), batch, key, measures)
-        target.write(merged.select(key, *measures), batch_id)
+            target.write(merged.select(key, *measures), batch_id)
+        finally:
+            batch.unpersist()
 
     return for_each_batch(totals_stream, upsert, checkpoint, name=name, mode="update", trigger=trigger)
