@@ -2,9 +2,9 @@
 
 Each job creates a fresh table space under the shared folder (``spark.checkpoint.dir``), runs
 real Structured Streaming queries with ``availableNow`` triggers (process what is there, then
-stop), and returns the resulting table. Results that the contracts define independently of
-batch boundaries (bronze, silver, rewards, latest versions, running totals) are produced by the
-streams themselves.
+stop), and returns the resulting table. Results that do not depend on where batches are cut
+(bronze, silver, rewards, latest versions, running totals) are produced by the streams
+themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import inputs
+from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans.invoice_reports import latest_invoices
+from ledgerline.plans.reward_reports import rewards_after_additive_upsert
 from ledgerline.plans.trade_reports import broker_totals
 from ledgerline.schemas import TRADE
 from ledgerline.sources.messages import (
@@ -188,6 +190,16 @@ def customer_totals_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rewards_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the additive rewards stream: per card, the rewards table the stream leaves
+    against the same table computed in one batch from all of bronze. Lists the cards whose
+    row counts or totals differ; an empty result means the upserts lost and repeated nothing,
+    replays included."""
+    streamed = rewards_incremental(spark, data_dir)
+    batch = rewards_after_additive_upsert(spark, data_dir)
+    return reconcile(streamed, batch, "CustomerCardNo", P.REWARD_MEASURES)
+
+
 def update_mode_changed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running card totals as an update-mode aggregate emits them: per batch, only the cards
     that changed in it."""
