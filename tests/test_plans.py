@@ -2,6 +2,7 @@
 rewards stream, pruned scans, and no Python in any job."""
 
 import datetime as dt
+import re
 
 from ledgerline.operators.invoices import decode_envelope, explode_line_items
 from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
@@ -63,6 +64,21 @@ def test_window_totals_aggregate_partially_before_the_shuffle(spark, data_root,
     assert "Expand" in plan and "partial_sum" in plan
 
 
+def _node_ids(plan: str, name: str, containing: str = "") -> list[int]:
+    """Ids of the plan's ``name`` nodes whose details mention ``containing``; ids count up from
+    the scans, so a node's input has a smaller id than the node."""
+    blocks = [b for b in plan.split("\n\n") if re.match(r"\(\d+\) ", b)]
+    return [int(re.match(r"\((\d+)\)", b).group(1)) for b in blocks if b.split()[1] == name and containing in b]
+
+
+def test_sliding_store_windows_expand_before_the_partial_aggregate(spark, data_root, capsys):
+    from ledgerline.plans import invoice_reports
+
+    plan = _plan(invoice_reports.store_sales_sliding(spark, f"{data_root}/sf0.001"), capsys)
+    (expand,) = _node_ids(plan, "Expand")
+    assert any(p > expand for p in _node_ids(plan, "HashAggregate", "partial_sum"))
+
+
 def test_no_job_runs_python(spark, data_root, capsys):
     from ledgerline.plans import invoice_reports, reward_reports, trade_reports
 
@@ -71,6 +87,7 @@ def test_no_job_runs_python(spark, data_root, capsys):
         invoice_reports.store_daily_sales, invoice_reports.item_sales, invoice_reports.top_items_by_store,
         invoice_reports.invoice_parse_quarantine, invoice_reports.topic_partition_report,
         invoice_reports.frequent_item_codes, invoice_reports.distinct_cards_per_store_day,
+        invoice_reports.store_sales_sliding,
         reward_reports.daily_rewards_ledger, trade_reports.trade_summary_append, trade_reports.trade_late_rows,
         trade_reports.trade_amount_quantiles,
     ]
