@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import curriculum, fm_index, packing, repetition, simhash
+from ledgerline.llm.storage import dropping_shuffles
 from ledgerline.llm.text import WORD, word_count
 from ledgerline.session import run_dir
 
@@ -60,6 +61,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     folder = run_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
+        with dropping_shuffles(spark):
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import checkpointed
+
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node among them and itself.
@@ -32,11 +34,11 @@ def connected(edges: DataFrame) -> DataFrame:
     number grows with the logarithm of the nodes. Each round's edges are checkpointed, so that a
     lost executor costs one round at most.
     """
-    edges = edges.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = checkpointed(edges.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(20,0)"))).first()
         if state == seen:
             return edges.toDF("node", "root")
         seen = state
-        edges = _to_smallest(_to_smallest(edges, True), False).checkpoint()
+        edges = checkpointed(_to_smallest(_to_smallest(edges, True), False))

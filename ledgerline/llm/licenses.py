@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import checkpointed
 from ledgerline.llm.text import slices
 
 #: Wordings by which files state their licence.
@@ -129,7 +130,7 @@ def scan(files: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, lea
     schema = rows.select("path", "row", F.lit("").cast("string").alias("found"), F.lit(0.0).alias("similarity")).schema
     for x in schema:
         x.nullable = True
-    own = rows.mapInArrow(run, schema).checkpoint()
+    own = checkpointed(rows.mapInArrow(run, schema))
 
     best = F.max(F.struct("similarity", "found"))
     covers = own.where(F.col("path").rlike(LICENSE_FILE) & F.col("found").isNotNull()).groupBy(_folder(F.col("path")).alias("above")).agg(best.alias("cover"))

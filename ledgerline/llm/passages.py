@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.rolling import Prefixes, mix, sliding_min
+from ledgerline.llm.storage import checkpointed
 from ledgerline.llm.text import slices, split_words, word_ids
 
 LAST = 2**63 - 1
@@ -218,7 +219,7 @@ def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int,
     """
     doc, tag, t = _identified(docs, key, text)
     texts = docs.select(doc, tag, t)
-    shared = _recurring(_window_runs(texts, unit, window, gram)).checkpoint()
+    shared = checkpointed(_recurring(_window_runs(texts, unit, window, gram)))
     firsts = _first_documents(_segments(texts, shared, unit, window), search, window, shard)
     spans = _covered_spans(shared, firsts, window)
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import curriculum, fm_index, hashed_suffixes, packing, repetition, simhash, site_trees, vantage
+from ledgerline.llm.storage import checkpointed
 from ledgerline.llm.text import word_count
 
 
@@ -15,7 +16,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training batches. One token is one word here."""
-    sized = _table(spark, data_dir, "documents").select("doc_id", word_count(F.col("text")).alias("n")).checkpoint()
+    sized = checkpointed(_table(spark, data_dir, "documents").select("doc_id", word_count(F.col("text")).alias("n")))
     packed = packing.pack(sized, F.col("n"), *packing.shuffled("doc_id"))
     return packed.select("row.doc_id", "piece", "start", "length", "bucket", "batch", "slot")
 
@@ -46,7 +47,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and when it uses them."""
-    sized = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n")).checkpoint()
+    sized = checkpointed(_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("n")))
     mix = curriculum.assign(sized, F.col("n"))
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", "positions")
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected
+from ledgerline.llm.storage import checkpointed
 from ledgerline.llm.text import slices
 
 EVEN = np.uint64(0x5555555555555555)
@@ -128,7 +129,7 @@ def linked_fingerprints(fps: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, fp, component): each row's fingerprint and the smallest id it is linked to, directly or through others."""
-    prints = fingerprints(docs, shingle, key, text).checkpoint()
+    prints = checkpointed(fingerprints(docs, shingle, key, text))
     roots = connected(linked_fingerprints(prints, distance))
     least = prints.groupBy("fp").agg(F.min("id").alias("first"))
     rooted = least.join(roots, least.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
