@@ -221,7 +221,7 @@ def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int,
     texts = docs.select(doc, tag, t)
     shared = checkpointed(_recurring(_window_runs(texts, unit, window, gram)))
     firsts = _first_documents(_segments(texts, shared, unit, window), search, window, shard)
-    spans = _covered_spans(shared, firsts, window)
+    spans = checkpointed(_covered_spans(shared, firsts, window))
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")
     rows = docs.select(doc, tag, F.col(f"`{text}`").cast("binary").alias("t"), others)
     return rows.join(spans, ["doc", "tag"], "left").select("t", "spans", "row")
