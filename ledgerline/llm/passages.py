@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.rolling import Prefixes, mix, sliding_min
-from ledgerline.llm.storage import checkpointed
+from ledgerline.llm.storage import stored
 from ledgerline.llm.text import slices, split_words, word_ids
 
 LAST = 2**63 - 1
@@ -101,7 +101,11 @@ def _window_runs(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFr
 
 
 def _recurring(found: DataFrame) -> DataFrame:
-    """Runs whose anchor occurs again; ``lead`` marks the earliest run of each content."""
+    """Runs whose anchor occurs again.
+
+    ``lead`` marks the earliest run of each content. ``alone`` says that all runs of the anchor have one
+    content, so that their windows occur in nothing else. It may be false where that is so.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows come sorted. Each needs only its neighbours, so no group is ever held.
@@ -121,11 +125,15 @@ def _recurring(found: DataFrame) -> DataFrame:
         anchor, content = batch["anchor"].to_numpy(), batch["content"].to_numpy()
         same = np.concatenate([[anchor[0] == before[0]], anchor[1:] == anchor[:-1], [anchor[-1] == after]])
         lead = np.concatenate([[(anchor[0], content[0]) != before], (content[1:] != content[:-1]) | ~same[1:-1]])
-        full = batch.append_column("lead", pa.array(lead))
+        groups = np.flatnonzero(~same[:-1] | (np.arange(len(anchor)) == 0))
+        alone = np.add.reduceat((content != np.roll(content, 1)) & same[:-1], groups) == 0
+        alone[0] &= ~same[0]  # what goes on in another batch is not seen here
+        alone[-1] &= ~same[-1]
+        full = batch.append_column("lead", pa.array(lead)).append_column("alone", pa.array(np.repeat(alone, np.diff(np.append(groups, len(anchor))))))
         yield full.filter(pa.array(same[:-1] | same[1:]))
 
     ordered = found.repartition("anchor").sortWithinPartitions("anchor", "content", "doc")
-    return ordered.mapInArrow(run, "anchor long, content long, doc long, place long, lead boolean")
+    return ordered.mapInArrow(run, "anchor long, content long, doc long, place long, lead boolean, alone boolean")
 
 
 def _tag() -> Column:
@@ -137,7 +145,7 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> DataFrame:
-    """The leading runs with their texts, read from their documents."""
+    """The leading runs that are not alone, with their texts, read from their documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t", 4 << 20):
@@ -151,7 +159,7 @@ def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> D
             doc = pa.array(np.repeat(batch["doc"].to_numpy(), sizes))
             yield pa.RecordBatch.from_arrays([flat[0], flat[1], doc, pa.array(_unpack(flat[2].to_numpy())[1]), pa.array(pieces, pa.binary())], ["anchor", "content", "doc", "count", "piece"])
 
-    leads = shared.where("lead").groupBy("doc", _tag()).agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place")))
+    leads = shared.where("lead AND NOT alone").groupBy("doc", _tag()).agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place")))
     return texts.join(leads, ["doc", "tag"]).select("t", "doc", "anchors", "contents", "places").mapInArrow(run, "anchor long, content long, doc long, count long, piece binary")
 
 
@@ -195,10 +203,12 @@ def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start, count = _unpack(batch["place"].to_numpy())
+            firsts = np.repeat(batch["owner"].fill_null(0).to_numpy(), count)
+            firsts[np.repeat(batch["firsts"].is_valid().to_numpy(zero_copy_only=False), count)] = batch["firsts"].flatten().to_numpy()
             ends = np.cumsum(count)
             row = np.repeat(np.arange(len(count)), count)
             at = np.arange(len(row)) - (ends - count)[row]
-            early = np.concatenate([[False], batch["firsts"].flatten().to_numpy() < batch["doc"].to_numpy()[row], [False]])
+            early = np.concatenate([[False], firsts < batch["doc"].to_numpy()[row], [False]])
             # Spans begin and end where `early` changes, and at the ends of rows.
             fresh = np.concatenate([at == 0, [True]])
             first = np.flatnonzero(early[1:-1] & (~early[:-2] | fresh[:-1]))
@@ -207,7 +217,9 @@ def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFra
             span = [start[r] + at[first], start[r] + at[last] + window]
             yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(r)), batch["tag"].take(pa.array(r)), *map(pa.array, span)], ["doc", "tag", "start", "end"])
 
-    joined = shared.join(firsts, ["anchor", "content"]).select("doc", _tag(), "place", "firsts")
+    alone = shared.where("lead AND alone").select("anchor", "content", F.col("doc").alias("owner"), F.lit(None).cast("array<long>").alias("firsts"))
+    known = firsts.select("anchor", "content", F.lit(None).cast("long").alias("owner"), "firsts").union(alone)
+    joined = shared.join(known, ["anchor", "content"]).select("doc", _tag(), "place", "owner", "firsts")
     spans = joined.mapInArrow(run, "doc long, tag long, start long, end long")
     return spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -219,9 +231,9 @@ def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int,
     """
     doc, tag, t = _identified(docs, key, text)
     texts = docs.select(doc, tag, t)
-    shared = checkpointed(_recurring(_window_runs(texts, unit, window, gram)))
-    firsts = _first_documents(_segments(texts, shared, unit, window), search, window, shard)
-    spans = checkpointed(_covered_spans(shared, firsts, window))
+    shared = stored(_recurring(_window_runs(texts, unit, window, gram)), "runs")
+    firsts = stored(_first_documents(_segments(texts, shared, unit, window), search, window, shard), "firsts")
+    spans = stored(_covered_spans(shared, firsts, window), "spans")
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")
     rows = docs.select(doc, tag, F.col(f"`{text}`").cast("binary").alias("t"), others)
     return rows.join(spans, ["doc", "tag"], "left").select("t", "spans", "row")

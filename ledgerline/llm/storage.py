@@ -1,4 +1,4 @@
-"""Checkpoints that leave no shuffle files behind."""
+"""Intermediate results in shared storage, without the shuffle files that led to them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.session import run_dir
+
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,3 +30,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     with dropping_shuffles(df.sparkSession):
         return df.select("*").checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a compressed table in the session's shared checkpoint folder; for large intermediate results.
+
+    The table stays there until that folder is cleaned.
+    """
+    path = run_dir(df.sparkSession, name)
+    with dropping_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
