@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from ledgerline.schemas import INVOICE
 
+#: Texts that only lenient parsers take for JSON give NULLs.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def binary_to_string(col: Column | str) -> Column:
     """UTF-8 bytes to text. Invalid byte sequences become U+FFFD; NULL stays NULL."""
@@ -31,7 +34,7 @@ def parse_invoice(text: Column) -> Column:
     empty or NULL text gives NULL in every field. Names match case-sensitively and unknown
     fields are ignored.
     """
-    return F.from_json(text, INVOICE)
+    return F.from_json(text, INVOICE, STRICT)
 
 
 def json_doc(text: Column) -> Column:

@@ -19,9 +19,9 @@ REWARD_RATE = Decimal("0.02")
 
 
 def cents(col: Column | str) -> Column:
-    """Round a double amount half up to cents as an exact decimal; NULL stays NULL."""
+    """Round a double amount half up to cents as an exact decimal; NULL if there is none or it is too large."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(WIDE_CENTS)
+    return c.try_cast(WIDE_CENTS)
 
 
 def money(col: Column) -> Column:

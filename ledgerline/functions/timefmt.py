@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # The only accepted trade time text: 'yyyy-MM-dd HH:mm:ss', nothing before or after.
 TRADE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -25,16 +26,19 @@ def parse_trade_time(col: Column | str, strict: bool = False) -> Column:
     return F.when(c.rlike(TRADE_TIME_PATTERN), F.try_to_timestamp(c, F.lit(TRADE_TIME_FORMAT)))
 
 
+def _in_range(ms: Column) -> Column:
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def epoch_ms_to_timestamp(col: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_millis(c)
+    """Epoch milliseconds to a timestamp; NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_range(F.col(col) if isinstance(col, str) else col))
 
 
 def epoch_ms_to_date(col: Column | str) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_range(c) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def epoch_ms_to_month(col: Column | str) -> Column:

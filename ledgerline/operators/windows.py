@@ -1,13 +1,4 @@
-"""Event-time windows, watermarks and their exact replay over history.
-
-Two ways to get window totals:
-
-* ``window_totals`` on a streaming DataFrame with a watermark is the live pipeline: Spark keeps
-  per-window partial sums in state, drops rows behind the watermark of the previous micro-batch
-  and, in append mode, writes a window once its end passes the watermark.
-* ``late_aware_window_totals`` recomputes, as one batch job, exactly what such a stream writes
-  when every distinct arrival time is its own micro-batch. It is used to backfill or audit a
-  summary over a whole history, where running thousands of tiny micro-batches would be slow.
+"""Event-time windows, and the watermark that each row arrives under.
 
 Lateness is judged per (row, window): a row counts in a window when the window ends after the
 watermark the row arrived under.
@@ -42,7 +33,7 @@ def window_totals(
     no window. With ``watermark`` the input gets ``withWatermark`` (used by streams)."""
     if watermark:
         df = df.withWatermark(time_col, watermark)
-    w = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
+    w = F.window(time_col, duration, slide)
     g = df.groupBy(w.alias("window"), *keys).agg(*aggs)
     return g.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), *[
         c for c in g.columns if c not in ("window", *keys)
@@ -119,33 +110,6 @@ def arrival_watermark(df: DataFrame, time_col: str, order_col: str, delay: str,
     return out.withColumn(out_col, F.col("_prior") - F.expr(f"INTERVAL {_seconds(delay)} SECONDS")).drop("_prior")
 
 
-def late_aware_window_totals(
-    df: DataFrame,
-    time_col: str,
-    order_col: str,
-    delay: str,
-    duration: str,
-    aggs: Sequence[Column],
-    slide: str | None = None,
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """The closed windows an append-mode stream writes, replayed exactly over a whole table.
-
-    A row counts in one of its windows when that window ends after the row's arrival
-    watermark. A window is written once its end is at or before the final watermark (largest
-    event time minus ``delay``) and it holds at least one counted row.
-    """
-    rows = arrival_watermark(df, time_col, order_col, delay, "_wm")
-    w = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
-    rows = rows.where(F.col(time_col).isNotNull()).withColumn("window", w)
-    counted = rows.where(F.col("_wm").isNull() | (F.col("window.end") > F.col("_wm")))
-    final_wm = df.agg(F.max(time_col) - F.expr(f"INTERVAL {_seconds(delay)} SECONDS")).scalar()
-    g = counted.groupBy("window", *keys).agg(*aggs).where(F.col("window.end") <= final_wm)
-    return g.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), *[
-        c for c in g.columns if c not in ("window", *keys)
-    ])
-
-
 def window_ends(time_col: Column, duration: str, slide: str | None = None) -> list[Column]:
     """End times of every epoch-aligned window holding ``time_col``, earliest first."""
     step = _seconds(slide or duration)
@@ -153,77 +117,3 @@ def window_ends(time_col: Column, duration: str, slide: str | None = None) -> li
     secs = F.unix_seconds(time_col)
     first_end = (F.floor(secs / F.lit(step)) + F.lit(1)) * F.lit(step)
     return [F.timestamp_seconds(first_end + F.lit(k * step)) for k in range(n)]
-
-
-class IncrementalWindowReplay:
-    """The append-mode window summary, run over successive slices of arrivals, resuming from
-    a checkpoint folder between runs.
-
-    The checkpoint holds what a stream keeps in state: the event-time high-water mark and the
-    partial sums of windows not yet closed. Each increment
-
-    1. computes every new row's arrival watermark (earlier arrivals in this slice, and the
-       high-water mark from the checkpoint),
-    2. adds the counted rows to the open windows,
-    3. writes the windows whose end is at or before the new final watermark, once, to
-       ``<root>/output/increment=<n>``, and
-    4. commits the remaining open windows and the new high-water mark as increment ``n``.
-
-    Re-running an increment after a failure starts from the same committed state and
-    overwrites its own output, so it is applied once. The measures must be sums.
-    """
-
-    def __init__(
-        self,
-        root: str,
-        time_col: str,
-        order_col: str,
-        measures: dict[str, str],
-        delay: str,
-        duration: str,
-        slide: str | None = None,
-        result_type: str = "decimal(22,2)",
-    ):
-        from ledgerline.sources.tables import SnapshotTable
-
-        self.root = root.rstrip("/")
-        self.time_col, self.order_col = time_col, order_col
-        self.measures = measures
-        self.delay_s = _seconds(delay)
-        self.duration, self.slide = duration, slide
-        self.result_type = result_type
-        self.open = SnapshotTable(f"{self.root}/state/open")
-        self.mark = SnapshotTable(f"{self.root}/state/mark")
-
-    def run(self, rows: DataFrame, increment: int) -> None:
-        spark = rows.sparkSession
-        base = self.mark.latest_version(spark, below=increment)
-        hwm = self.mark.read(spark, base).first()["hwm"] if base is not None else None
-        delay = F.expr(f"INTERVAL {self.delay_s} SECONDS")
-        r = prior_max(rows, self.order_col, self.time_col, "_prior")
-        prev = F.lit(hwm).cast("timestamp") if hwm is not None else F.lit(None).cast("timestamp")
-        r = r.withColumn("_wm", F.greatest(F.col("_prior"), prev) - delay)
-        w = F.window(self.time_col, self.duration, self.slide) if self.slide else F.window(self.time_col, self.duration)
-        r = r.where(F.col(self.time_col).isNotNull()).withColumn("window", w)
-        counted = r.where(F.col("_wm").isNull() | (F.col("window.end") > F.col("_wm")))
-        partial = counted.groupBy(F.col("window.start").alias("start"), F.col("window.end").alias("end")).agg(
-            *[F.sum(src).cast(self.result_type).alias(out) for out, src in self.measures.items()]
-        )
-        if base is not None:
-            partial = partial.unionByName(self.open.read(spark, self.open.latest_version(spark, below=increment)))
-        merged = partial.groupBy("start", "end").agg(
-            *[F.sum(out).cast(self.result_type).alias(out) for out in self.measures]
-        )
-        new_max = rows.agg(F.max(self.time_col)).first()[0]
-        hwm_new = max([v for v in (hwm, new_max) if v is not None], default=None)
-        if hwm_new is None:
-            closed, still_open = merged.limit(0), merged
-        else:
-            final_wm = F.lit(hwm_new).cast("timestamp") - delay
-            closed, still_open = merged.where(F.col("end") <= final_wm), merged.where(F.col("end") > final_wm)
-        closed.write.mode("overwrite").parquet(f"{self.root}/output/increment={increment}")
-        self.open.write(still_open, increment)
-        self.mark.write(spark.createDataFrame([(hwm_new,)], "hwm timestamp"), increment)
-
-    def output(self, spark) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/output").drop("increment")

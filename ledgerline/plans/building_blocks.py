@@ -196,7 +196,7 @@ def derived_invoice_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             "created_at": epoch_ms_to_timestamp("CreatedTime"),
             "sale_date": epoch_ms_to_date("CreatedTime"),
             "amount": money(cents("TotalAmount")),
-            "n_items": F.size("InvoiceLineItems"),
+            "n_items": F.array_size("InvoiceLineItems"),
         }
     ).drop("InvoiceLineItems")
 

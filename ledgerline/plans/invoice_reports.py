@@ -19,7 +19,7 @@ from ledgerline.functions.timefmt import epoch_ms_to_date, epoch_ms_to_month, ep
 from ledgerline.operators.invoices import header_columns
 from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import customer_totals
-from ledgerline.operators.windows import late_aware_window_totals, prior_max, window_totals
+from ledgerline.operators.windows import prior_max, window_totals
 from ledgerline.plans import inputs
 
 ITEM_CODE_SUPPORT = 0.001
@@ -59,41 +59,6 @@ def store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_sales_late_aware(spark: SparkSession, data_dir: str, delay: str = "30 minutes") -> DataFrame:
-    """Closed 15-minute sales windows per store as an append-mode stream with a 30-minute
-    watermark writes them, messages arriving in message-time order."""
-    b = inputs.bronze(spark, data_dir).withColumn("event_time", epoch_ms_to_timestamp("CreatedTime"))
-    return late_aware_window_totals(
-        b,
-        "event_time",
-        "timestamp",
-        delay,
-        "15 minutes",
-        [F.count(F.lit(1)).alias("n_invoices"), sum_cents("TotalAmount").alias("total_amount")],
-        keys=["StoreID"],
-    )
-
-
-def store_sales_sliding(spark: SparkSession, data_dir: str, delay: str = "30 minutes") -> DataFrame:
-    """Closed one-hour sales windows per store, starting every 15 minutes, as an append-mode
-    stream with a 30-minute watermark writes them, messages arriving in message-time order.
-
-    Each invoice falls in four windows; the window expansion is a projection before the
-    partial aggregate, so the shuffle carries one row per (store, window) per map task.
-    """
-    b = inputs.bronze(spark, data_dir).withColumn("event_time", epoch_ms_to_timestamp("CreatedTime"))
-    return late_aware_window_totals(
-        b,
-        "event_time",
-        "timestamp",
-        delay,
-        "1 hour",
-        [F.count(F.lit(1)).alias("n_invoices"), sum_cents("TotalAmount").alias("total_amount")],
-        slide="15 minutes",
-        keys=["StoreID"],
-    )
-
-
 def return_invoices_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of return invoices (negative total) per store and sale day."""
     b = inputs.bronze(spark, data_dir).where((F.col("TotalAmount") < 0) & F.col("CreatedTime").isNotNull())

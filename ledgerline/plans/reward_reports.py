@@ -66,7 +66,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = inputs.bronze(spark, data_dir)
     per_message = b.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.size("InvoiceLineItems")), F.lit(0)).alias("line_items"),
+        F.coalesce(F.sum(F.array_size("InvoiceLineItems")), F.lit(0)).alias("line_items"),
     )
     flows = per_message.select(
         F.explode(

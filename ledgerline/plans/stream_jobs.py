@@ -9,15 +9,23 @@ themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.functions.money import sum_cents
+from ledgerline.functions.timefmt import epoch_ms_to_timestamp
+from ledgerline.operators.totals import buy_sell_sums
+from ledgerline.operators.trades import normalize_trades
+from ledgerline.operators.windows import arrival_watermark
 from ledgerline.plans import inputs
 from ledgerline.operators.reconcile import reconcile
 from ledgerline.plans.invoice_reports import latest_invoices
 from ledgerline.plans.reward_reports import rewards_after_additive_upsert
-from ledgerline.plans.trade_reports import broker_totals
+from ledgerline.plans.trade_reports import DELAY, SLIDE, WINDOW, broker_totals
 from ledgerline.schemas import TRADE
 from ledgerline.sources.messages import (
     Topic,
@@ -28,7 +36,7 @@ from ledgerline.sources.messages import (
     seek_offsets,
     stage_segments,
 )
-from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder
+from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, written
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.control import drain, for_each_batch, progress_rows, stop_after_batches
 
@@ -36,8 +44,8 @@ DEFAULT_START_MS = 1773619200000  # 2026-03-16 00:00 UTC
 
 
 def message_topic(data_dir: str) -> Topic:
-    """The invoice topic export kept next to the other tables."""
-    return Topic(path=data_dir.rstrip("/"), file_glob="invoice_messages.parquet")
+    """The invoice topic export kept next to the other tables, as one file or a folder of files."""
+    return Topic(path=f"{data_dir.rstrip('/')}/invoice_messages.parquet*")
 
 
 def _bronze(spark: SparkSession, data_dir: str, space: TableSpace, **kw) -> None:
@@ -129,7 +137,7 @@ def _with_rewards(spark: SparkSession, data_dir: str, job: str, segments: int =
     space = TableSpace.fresh(spark, job)
     staged, width = stage_topic(spark, data_dir, space, segments)
     drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
-    target = P.rewards_target(space, inputs.reward_balances(spark, data_dir))
+    target = P.rewards_target(spark, space, inputs.reward_balances(spark, data_dir))
     return space, target, width
 
 
@@ -266,7 +274,7 @@ def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic(path=space.path("topic"), with_headers=True)
     publish(messages_from_lines(inputs.jsonl_lines(spark, data_dir)), topic)
     drain(P.ingest_bronze(spark, topic, space))
-    target = P.rewards_target(space, inputs.reward_balances(spark, data_dir))
+    target = P.rewards_target(spark, space, inputs.reward_balances(spark, data_dir))
     stream = P.read_bronze_stream(spark, space)
     items = P.write_line_items(stream, space)
     rewards = P.rewards_incremental(stream, target, space.checkpoint(P.REWARDS_TABLE))
@@ -287,9 +295,8 @@ def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int = 4)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = latest_invoices(batch)
-        base = target.latest_version(s, below=batch_id)
-        if base is not None:
-            fresh = merge_latest(target.read(s, base), fresh)
+        if target.latest_version(s, below=batch_id) is not None:
+            fresh = merge_latest(target.read(s, below=batch_id), fresh)
         target.write(fresh, batch_id)
 
     stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
@@ -313,10 +320,63 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def trades_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRADE).option("pathGlobFilter", "trade_rows.parquet")
+    reader = spark.readStream.schema(TRADE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/trade_rows.parquet*")
+
+
+def _by_arrival(rows: DataFrame, order_col: str, space: TableSpace, start: Callable[[DataFrame], StreamingQuery], appends: int) -> None:
+    """Let ``rows`` arrive in ``appends`` parts by ``order_col``, and run a stream after each part.
+
+    Every run ends when the part is processed, and the next one resumes from its checkpoint."""
+    spark, path = rows.sparkSession, space.path("arrivals")
+    at = F.unix_micros(order_col)
+    cuts = rows.agg(F.percentile_approx(at, [i / appends for i in range(1, appends)], 10_000)).first()[0] or []
+    part = sum((F.when(at > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    for i in range(len(cuts) + 1):
+        rows.where(part == i).write.mode("append").parquet(path)
+        drain(start(spark.readStream.schema(rows.schema).parquet(path)))
+
+
+def trade_summary(spark: SparkSession, data_dir: str, slide: str | None = None, appends: int = 3) -> DataFrame:
+    """Buy and sell totals of closed 15-minute windows, appended to a table by a stream under a
+    30-minute watermark, which stops and resumes while the trades arrive."""
+    space = TableSpace.fresh(spark, "trade_windows")
+    table = P.SLIDING_TABLE if slide else P.TUMBLING_TABLE
+    trades = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
+    rows = written(arrival_watermark(trades, "created_time", "ingested_at", DELAY), "arrivals")
+    _by_arrival(rows, "ingested_at", space, lambda s: P.closed_windows(s, space, table, "created_time", DELAY, WINDOW, buy_sell_sums(), slide=slide), appends)
+    return spark.table(space.table(table))
+
+
+def trade_summary_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trade_summary`` for windows that start every 5 minutes."""
+    return trade_summary(spark, data_dir, slide=SLIDE)
+
+
+def trade_summary_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy and sell totals of all 15-minute windows, rewritten after each batch of a complete-mode stream."""
+    space = TableSpace.fresh(spark, "trade_complete")
+    target = SnapshotTable(space.path(P.TUMBLING_TABLE))
+    drain(P.trade_windows_rewritten(trades_stream(spark, data_dir), target, space.checkpoint(P.TUMBLING_TABLE)))
+    return target.read(spark)
+
+
+def store_sales(spark: SparkSession, data_dir: str, duration: str = "15 minutes", slide: str | None = None, appends: int = 3) -> DataFrame:
+    """Closed sales windows per store over invoice time, appended to a table by a stream under a
+    30-minute watermark, messages arriving in message-time order."""
+    space = TableSpace.fresh(spark, "store_windows")
+    sales = inputs.bronze(spark, data_dir).select("StoreID", "TotalAmount", "timestamp", epoch_ms_to_timestamp("CreatedTime").alias("event_time"))
+    rows = written(arrival_watermark(written(sales, "sales"), "event_time", "timestamp", DELAY), "arrivals")
+    aggs = [F.count(F.lit(1)).alias("n_invoices"), sum_cents("TotalAmount").alias("total_amount")]
+    _by_arrival(rows, "timestamp", space, lambda s: P.closed_windows(s, space, "store_sales", "event_time", DELAY, duration, aggs, slide=slide, keys=("StoreID",)), appends)
+    return spark.table(space.table("store_sales"))
+
+
+def store_sales_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``store_sales`` for one-hour windows that start every 15 minutes."""
+    return store_sales(spark, data_dir, duration="1 hour", slide="15 minutes")
 
 
 def broker_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,4 @@
-"""Batch reports over the trades landing table.
-
-Window totals come in two flavours: complete (every row counts, however late) and the exact
-replay of an append-mode stream with a 30-minute watermark, where each distinct insert time is
-one micro-batch (see ``operators.windows``).
-"""
+"""Batch reports over the trades landing table."""
 
 from __future__ import annotations
 
@@ -13,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.timefmt import parse_trade_time
 from ledgerline.operators.totals import buy_sell_sums
 from ledgerline.operators.trades import TRADE_AMOUNT, flagged_trades, normalize_trades
-from ledgerline.operators.windows import arrival_watermark, late_aware_window_totals, window_ends, window_totals
+from ledgerline.operators.windows import arrival_watermark, window_ends, window_totals
 from ledgerline.plans import inputs
 
 WINDOW = "15 minutes"
@@ -36,17 +31,6 @@ def trade_summary_sliding_complete(spark: SparkSession, data_dir: str) -> DataFr
     return trade_summary_complete(spark, data_dir, SLIDE)
 
 
-def trade_summary_append(spark: SparkSession, data_dir: str, slide: str | None = None, delay: str = DELAY) -> DataFrame:
-    """The closed windows the append-mode trade summary stream writes, with the 30-minute
-    watermark and one micro-batch per distinct insert time (``ingested_at``)."""
-    t = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
-    return late_aware_window_totals(t, "created_time", "ingested_at", delay, WINDOW, buy_sell_sums(), slide=slide)
-
-
-def trade_summary_sliding_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_summary_append(spark, data_dir, SLIDE)
-
-
 def trade_late_rows(spark: SparkSession, data_dir: str, delay: str = DELAY) -> DataFrame:
     """Trades that arrived behind the watermark, by how much, and in how many of their
     tumbling and sliding windows they were still counted."""
@@ -121,29 +105,3 @@ def trade_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         "n",
         *[F.col("_q")[i].cast(TRADE_AMOUNT).alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
     )
-
-
-
-def trade_summary_resumed(spark: SparkSession, data_dir: str, slide: str | None = None) -> DataFrame:
-    """The tumbling trade summary run in two increments - the first half of the inserts, then,
-    resuming from the checkpointed watermark and open windows, the rest. Equals the summary of
-    one uninterrupted run; no window is written twice."""
-    from ledgerline.operators.windows import IncrementalWindowReplay
-    from ledgerline.sources.tables import TableSpace
-
-    space = TableSpace.fresh(spark, "trade_resume")
-    t = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
-    cut = t.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5, 10_000)).first()[0]
-    job = IncrementalWindowReplay(
-        space.path("tumbling"),
-        "created_time",
-        "ingested_at",
-        {"total_buy": "buy_amount", "total_sell": "sell_amount"},
-        DELAY,
-        WINDOW,
-        slide,
-    )
-    first = F.unix_micros("ingested_at") <= F.lit(cut)
-    job.run(t.where(first), 0)
-    job.run(t.where(~first), 1)
-    return job.output(spark).select("start", "end", "total_buy", "total_sell")

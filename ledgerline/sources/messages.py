@@ -41,14 +41,11 @@ class Topic:
     name: str = TOPIC
     fmt: str = "parquet"
     path: str | None = None
-    file_glob: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     with_headers: bool = False
 
     def _file_reader(self, reader):
         reader = reader.schema(ENVELOPE_WITH_HEADERS if self.with_headers else ENVELOPE)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         return reader
 
     def _topic_filter(self, df: DataFrame) -> DataFrame:
@@ -84,7 +81,9 @@ def stream_messages(
     Both apply only when the query starts without a checkpoint.
     """
     if topic.fmt == "kafka":
-        reader = spark.readStream.format("kafka").options(**topic.options).option("subscribe", topic.name)
+        # A first run reads all retained messages; the connector's own default would skip them.
+        start = {"startingOffsets": "earliest"} if starting_timestamp_ms is None else {}
+        reader = spark.readStream.format("kafka").options(**start | topic.options).option("subscribe", topic.name)
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         if starting_timestamp_ms is not None:

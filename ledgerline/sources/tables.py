@@ -116,9 +116,9 @@ class SnapshotTable:
             log = log.where(F.col("version") < F.lit(below))
         return log.agg(F.max("version")).first()[0]
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        if version is None:
-            version = self.latest_version(spark)
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """The newest committed snapshot, or the newest one numbered below ``below``."""
+        version = self.latest_version(spark, below)
         if version is None:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
         return spark.read.parquet(self._snapshot(version))

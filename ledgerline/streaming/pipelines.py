@@ -8,12 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.money import sum_cents
-from ledgerline.functions.timefmt import epoch_ms_to_timestamp
 from ledgerline.operators.invoices import decode_envelope, explode_line_items
 from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
@@ -117,21 +115,16 @@ def write_line_items(
     )
 
 
-def rewards_target(space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> SnapshotTable:
+def rewards_target(spark: SparkSession, space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> SnapshotTable:
     """The customer-rewards table, created from ``initial`` (or empty) when absent.
 
     Totals are kept exact between batches (rewards with four decimals) and rounded to
     decimal(18,2) when read with ``read_rewards``.
     """
     target = SnapshotTable(space.path(name))
-    if initial is not None:
-        target.create_if_absent(
-            initial.select(
-                "CustomerCardNo",
-                F.col("total_amount").cast("decimal(28,2)").alias("total_amount"),
-                F.col("total_rewards").cast("decimal(30,4)").alias("total_rewards"),
-            )
-        )
+    if initial is None:
+        initial = spark.createDataFrame([], "CustomerCardNo string, total_amount decimal(28,2), total_rewards decimal(30,4)")
+    target.create_if_absent(_exact_measures(initial))
     return target
 
 
@@ -168,12 +161,12 @@ def rewards_stateful(
     totals = customer_totals_exact(bronze_stream.select("CustomerCardNo", "TotalAmount"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if on_batch:
-            on_batch(batch, batch_id)
         spark = batch.sparkSession
-        base = target.read(spark, target.latest_version(spark, below=batch_id))
+        base = target.read(spark, below=batch_id)
         batch = batch.persist()
         try:
+            if on_batch:
+                on_batch(batch, batch_id)
             merged = upsert_replace(base, batch, "CustomerCardNo", REWARD_MEASURES)
             target.write(_exact_measures(merged), batch_id)
         finally:
@@ -205,7 +198,7 @@ def rewards_incremental(
             if on_batch:
                 on_batch(deltas, batch_id)
             spark = batch.sparkSession
-            base = target.read(spark, target.latest_version(spark, below=batch_id))
+            base = target.read(spark, below=batch_id)
             merged = upsert_additive(base, deltas, "CustomerCardNo", REWARD_MEASURES)
             target.write(_exact_measures(merged), batch_id)
         finally:
@@ -224,23 +217,51 @@ def trade_window_stream(
     table: str | None = None,
     delay: str = "30 minutes",
     duration: str = "15 minutes",
-    mode: str = "append",
     trigger: dict | None = None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Trades to 15-minute buy/sell totals over all brokers with a watermark.
 
-    Append mode writes each window once, after the watermark passes its end; complete mode
-    rewrites every window after each batch (use with ``mode="complete"`` and a memory-bounded
-    number of windows)."""
+    Each window is appended once, after the watermark passes its end."""
     table = table or (SLIDING_TABLE if slide else TUMBLING_TABLE)
     summary = window_totals(
         normalize_trades(trades_stream), "created_time", duration, buy_sell_sums(), slide=slide, watermark=delay
     )
-    if mode == "append":
-        return append_to_table(summary, space.table(table), checkpoint or space.checkpoint(table), name=f"trades:{table}", trigger=trigger)
-    w = summary.writeStream.outputMode(mode).option("checkpointLocation", checkpoint or space.checkpoint(table))
-    return w.trigger(**(trigger or {"availableNow": True})).toTable(space.table(table))
+    return append_to_table(summary, space.table(table), checkpoint or space.checkpoint(table), name=f"trades:{table}", trigger=trigger)
+
+
+def trade_windows_rewritten(trades_stream: DataFrame, target: SnapshotTable, checkpoint: str, *, slide: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Trades to buy/sell totals of every window, however late a trade is (complete mode).
+
+    The whole summary is written anew after each batch, so use it where the windows are few."""
+    summary = window_totals(normalize_trades(trades_stream), "created_time", "15 minutes", buy_sell_sums(), slide=slide)
+    return for_each_batch(summary, target.write, checkpoint, mode="complete", trigger=trigger)
+
+
+def closed_windows(
+    arrivals: DataFrame,
+    space: TableSpace,
+    table: str,
+    time_col: str,
+    delay: str,
+    duration: str,
+    aggs: list[Column],
+    *,
+    slide: str | None = None,
+    keys: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Append each window's totals to ``table`` once the watermark has passed its end.
+
+    ``arrivals`` brings the ``watermark`` under which each row arrived (see ``arrival_watermark``).
+    A row counts in those of its windows that end later, so the result does not depend on how many
+    arrivals share a micro-batch. They must come in order of arrival."""
+    marked = arrivals.withWatermark(time_col, delay)
+    rows = marked.withColumn("window", F.window(time_col, duration, slide))
+    counted = rows.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
+    totals = counted.groupBy("window", *keys).agg(*aggs)
+    names = [c for c in totals.columns if c not in ("window", *keys)]
+    out = totals.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), *names)
+    return append_to_table(out, space.table(table), space.checkpoint(table), name=f"windows:{space.database}.{table}")
 
 
 def quarantine_trades(
@@ -260,27 +281,6 @@ def quarantine_trades(
     )
 
 
-def store_sales_stream(
-    bronze_stream: DataFrame,
-    space: TableSpace,
-    *,
-    table: str = "store_sales_15min",
-    delay: str = "30 minutes",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Per-store 15-minute sales windows over invoice event time, 30-minute watermark, append."""
-    b = bronze_stream.withColumn("event_time", epoch_ms_to_timestamp("CreatedTime"))
-    summary = window_totals(
-        b,
-        "event_time",
-        "15 minutes",
-        [F.count(F.lit(1)).alias("n_invoices"), sum_cents("TotalAmount").alias("total_amount")],
-        keys=["StoreID"],
-        watermark=delay,
-    )
-    return append_to_table(summary, space.table(table), space.checkpoint(table), name=f"stores:{table}", trigger=trigger)
-
-
 def keyed_running_totals(
     totals_stream: DataFrame,
     target: SnapshotTable,
@@ -296,13 +296,12 @@ def keyed_running_totals(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base_version = target.latest_version(spark, below=batch_id)
-        if base_version is None:
+        if target.latest_version(spark, below=batch_id) is None:
             target.write(batch.select(key, *measures), batch_id)
             return
         batch = batch.persist()
         try:
-            merged = upsert_replace(target.read(spark, base_version), batch, key, measures)
+            merged = upsert_replace(target.read(spark, below=batch_id), batch, key, measures)
             target.write(merged.select(key, *measures), batch_id)
         finally:
             batch.unpersist()

@@ -71,10 +71,10 @@ def _node_ids(plan: str, name: str, containing: str = "") -> list[int]:
     return [int(re.match(r"\((\d+)\)", b).group(1)) for b in blocks if b.split()[1] == name and containing in b]
 
 
-def test_sliding_store_windows_expand_before_the_partial_aggregate(spark, data_root, capsys):
-    from ledgerline.plans import invoice_reports
+def test_sliding_windows_expand_before_the_partial_aggregate(spark, data_root, capsys):
+    from ledgerline.plans import trade_reports
 
-    plan = _plan(invoice_reports.store_sales_sliding(spark, f"{data_root}/sf0.001"), capsys)
+    plan = _plan(trade_reports.broker_sliding_totals(spark, f"{data_root}/sf0.001"), capsys)
     (expand,) = _node_ids(plan, "Expand")
     assert any(p > expand for p in _node_ids(plan, "HashAggregate", "partial_sum"))
 
@@ -87,8 +87,7 @@ def test_no_job_runs_python(spark, data_root, capsys):
         invoice_reports.store_daily_sales, invoice_reports.item_sales, invoice_reports.top_items_by_store,
         invoice_reports.invoice_parse_quarantine, invoice_reports.topic_partition_report,
         invoice_reports.frequent_item_codes, invoice_reports.distinct_cards_per_store_day,
-        invoice_reports.store_sales_sliding,
-        reward_reports.daily_rewards_ledger, trade_reports.trade_summary_append, trade_reports.trade_late_rows,
+        reward_reports.daily_rewards_ledger, trade_reports.trade_late_rows,
         trade_reports.trade_amount_quantiles,
     ]
     for job in jobs:

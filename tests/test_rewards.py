@@ -52,7 +52,7 @@ def _run_both(spark, space, target_initial):
     drain(P.ingest_bronze(spark, Topic(path=space.path("topic")), space))
     out = {}
     for kind, fn in [("state", P.rewards_stateful), ("add", P.rewards_incremental)]:
-        target = P.rewards_target(space, target_initial, name=f"rewards_{kind}")
+        target = P.rewards_target(spark, space, target_initial, name=f"rewards_{kind}")
         drain(fn(P.read_bronze_stream(spark, space, 1), target, space.checkpoint(f"rewards_{kind}")))
         out[kind] = sorted(
             ((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in P.read_rewards(spark, target).collect()),
@@ -94,7 +94,7 @@ def test_replayed_batch_is_applied_once(spark):
     _send(spark, space.path("topic"), [json.dumps(INVOICE)])
     _send(spark, space.path("topic"), [json.dumps({**INVOICE, "CustomerCardNo": "C9"})], start_offset=1)
     drain(P.ingest_bronze(spark, Topic(path=space.path("topic")), space, max_files_per_trigger=1))
-    target = P.rewards_target(space, spark.createDataFrame([("C1", Decimal("100.00"), None)], REWARDS))
+    target = P.rewards_target(spark, space, spark.createDataFrame([("C1", Decimal("100.00"), None)], REWARDS))
     ckpt = space.checkpoint("rewards")
 
     def crash(batch_id):

@@ -18,7 +18,7 @@ FROM incoming_data GROUP BY CustomerCardNo
 def test_sql_over_each_micro_batch(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     space = TableSpace.fresh(spark, "batch_sql_test")
-    topic = Topic(path=data_dir, file_glob="invoice_messages.parquet")
+    topic = Topic(path=f"{data_dir}/invoice_messages.parquet*")
     drain(P.ingest_bronze(spark, topic, space))
     out = space.path("per_batch")
 
