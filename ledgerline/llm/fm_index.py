@@ -96,7 +96,7 @@ def earliest(pieces: list[bytes], counts: np.ndarray, docs: np.ndarray, window:
     return firsts
 
 
-def _cut(text: bytes, spans: list[dict]) -> tuple[int, bytes]:
+def _cut(text: bytes, spans: pa.StructArray) -> tuple[int, bytes]:
     """Number of words removed, and the text without them and the white space after each."""
     codes = np.frombuffer(text, np.uint8)
     space = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13))])
@@ -119,7 +119,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, gram: int = 5, key: str =
             n, texts = np.zeros(batch.num_rows, np.int64), batch["t"].to_pylist()
             for i, spans in enumerate(batch["spans"]):
                 if spans.is_valid:
-                    n[i], texts[i] = _cut(texts[i], spans.as_py())
+                    n[i], texts[i] = _cut(texts[i], spans.values)
             columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == text else batch["row"].field(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*kept, "n_removed"])
 

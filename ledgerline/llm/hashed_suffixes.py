@@ -31,12 +31,22 @@ class SuffixSorter:
     def __init__(self, data: np.ndarray, window: int, base: int) -> None:
         self.data, self.window = data, window
         self.prefixes = Prefixes(data.astype(np.uint64), base)
+        self.whole = np.zeros(len(data), np.uint64)  # the hash of each window
+        self.whole[: len(data) - window + 1] = self.prefixes.grams(window)
         self.eights = np.zeros(len(data) + 8, np.uint64)  # eight bytes from each place, the first one highest
         for i in range(8):
             self.eights[: len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
 
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes from ``a`` and ``b`` on are equal, up to the window."""
+        out = np.full(len(a), self.window)
+        differ = np.flatnonzero(self.whole[a] != self.whole[b])
+        if differ.size:
+            out[differ] = self._common(a[differ], b[differ])
+        return out
+
+    def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``extension`` by binary search over prefix hashes."""
         sums, down = self.prefixes.sums, self.prefixes.down
         sum_a, sum_b, down_a, down_b = sums[a], sums[b], down[a], down[b]
         length = np.zeros(len(a), np.int64)
@@ -89,11 +99,14 @@ class SuffixSorter:
 
     def equal_neighbours(self, order: np.ndarray) -> tuple[np.ndarray, bool]:
         """Whether each place agrees with the one before it over the window, and whether a hash had it wrong."""
-        said = self.extension(order[1:], order[:-1]) == self.window
-        true = said.copy()
+        same = np.zeros(len(order), bool)
+        said = np.flatnonzero(self.whole[order[1:]] == self.whole[order[:-1]]) + 1
+        a, b = order[said], order[said - 1]
+        true = np.ones(len(said), bool)
         for i in [*range(0, self.window - 8, 8), self.window - 8]:
-            true &= self.eights[order[1:] + i] == self.eights[order[:-1] + i]
-        return np.concatenate([[False], true]), bool((said != true).any())
+            true &= self.eights[a + i] == self.eights[b + i]
+        same[said] = true
+        return same, not true.all()
 
 
 def earliest(pieces: list[bytes], counts: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
@@ -134,7 +147,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, gram: int = 16, key: str =
             texts = whole.copy()
             for i, spans in enumerate(batch["spans"]):
                 if spans.is_valid:
-                    gone = removed(spans.as_py(), len(texts[i]))
+                    gone = removed(spans.values, len(texts[i]))
                     n[i], n_spans[i] = gone.sum(), (gone & ~np.concatenate([[False], gone[:-1]])).sum()
                     texts[i] = np.frombuffer(texts[i], np.uint8)[~gone].tobytes()
             columns = [pa.array(list(map(len, whole)), pa.int64()), pa.array(texts, pa.binary()), pa.array(n), pa.array(n_spans)]

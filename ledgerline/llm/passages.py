@@ -180,7 +180,7 @@ def _first_documents(segments: DataFrame, search: Search, window: int, shard: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
-        for batch in slices(batches, "piece", 1 << 20):
+        for batch in slices(batches, "piece", shard):
             new = pa.Table.from_batches([batch])
             held = new if held is None else pa.concat_tables([held, new])
             if held["piece"].nbytes < shard:
@@ -224,10 +224,10 @@ def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFra
     return spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int, gram: int, key: str, text: str, shard: int = 4 << 20) -> DataFrame:
+def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int, gram: int, key: str, text: str, shard: int = 1 << 18) -> DataFrame:
     """(t, spans, row): each text's bytes, its covered spans (null if none; they may overlap), and the other columns of ``docs``.
 
-    ``gram``: units in the grams that anchors are chosen from. ``shard``: bytes of segments in an index.
+    ``gram``: units in the grams that anchors are chosen from. ``shard``: bytes of segments in an index; small ones stay in the processor's cache.
     """
     doc, tag, t = _identified(docs, key, text)
     texts = docs.select(doc, tag, t)
@@ -239,10 +239,7 @@ def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int,
     return rows.join(spans, ["doc", "tag"], "left").select("t", "spans", "row")
 
 
-def removed(spans: list[dict] | None, n: int) -> np.ndarray:
+def removed(spans: pa.StructArray, n: int) -> np.ndarray:
     """Which of ``n`` units the spans cover."""
-    edges = np.zeros(n + 1, np.int64)
-    for x in spans or ():
-        edges[x["start"]] += 1
-        edges[x["end"]] -= 1
-    return np.cumsum(edges[:-1]) > 0
+    starts, ends = (np.bincount(spans.field(c).to_numpy(), minlength=n + 1) for c in ("start", "end"))
+    return np.cumsum(starts - ends)[:n] > 0
