@@ -6,6 +6,8 @@ row ever goes through Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,19 +29,30 @@ def raw_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def once(value: Column, fn: Callable[[Column], Column]) -> Column:
+    """``fn(value)`` with ``value`` computed once per row, however often ``fn`` uses it."""
+    return F.transform(F.array(value), fn)[0]
+
+
+def _listed(text: Column) -> Column:
+    """The text inside a JSON array. A parser reads only the first document of a text; in an
+    array, anything after it is an error or a second element."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def parse_invoice(text: Column) -> Column:
     """Parse invoice JSON text under the fixed invoice schema.
 
-    Permissive: a field whose JSON type does not fit its column is NULL on its own; malformed,
-    empty or NULL text gives NULL in every field. Names match case-sensitively and unknown
-    fields are ignored.
+    Permissive: a field whose JSON type does not fit its column is NULL on its own; text that is
+    not one JSON object gives NULL. Names match case-sensitively and unknown fields are ignored.
     """
-    return F.from_json(text, INVOICE, STRICT)
+    return once(F.from_json(_listed(text), T.ArrayType(INVOICE), STRICT), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def json_doc(text: Column) -> Column:
-    """JSON text to a VARIANT, or NULL when the text (trimmed) is not valid JSON."""
-    return F.try_parse_json(F.trim(text))
+    """JSON text to a VARIANT, or NULL when the text is not one JSON document."""
+    at = lambda found, i: F.try_variant_get(found, f"$[{i}]", "variant")
+    return once(F.try_parse_json(_listed(text)), lambda found: F.when(at(found, 1).isNull(), at(found, 0)))
 
 
 def kind_of_schema(schema: Column, is_null: Column) -> Column:
@@ -85,16 +98,19 @@ def json_member(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
+def string_member(doc: Column, name: str) -> Column:
+    """Top-level member ``name`` of a VARIANT object as text, or NULL if it is not a JSON string."""
+    return once(json_member(doc, name), lambda member: F.when(json_kind(member) == "STRING", member.cast("string")))
+
+
 def json_string_field(text: Column, name: str, allow_numbers: bool = False) -> Column:
     """Top-level field of a JSON object as text, or NULL.
 
     The text must be one JSON object (surrounding white space allowed) and the field a JSON
-    string; with ``allow_numbers`` a JSON number also counts and gives its literal text.
+    string; with ``allow_numbers`` a JSON number also counts.
     """
-    doc = json_doc(text)
-    kind = json_kind(json_member(doc, name))
-    ok = kind == "STRING"
-    if allow_numbers:
-        ok = ok | kind.isin("INTEGER", "NUMBER")
+    if not allow_numbers:
+        return string_member(json_doc(text), name)
     as_text = F.from_json(text, T.StructType([T.StructField(name, T.StringType())]))[name]
-    return F.when((json_kind(doc) == "OBJECT") & ok, as_text)
+    kind = json_kind(json_member(json_doc(text), name))
+    return F.when(kind.isin("STRING", "INTEGER", "NUMBER"), as_text)

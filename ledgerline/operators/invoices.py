@@ -24,11 +24,11 @@ LINE_ITEM_COLUMNS = [*HEADER_FIELDS, *ITEM_FIELDS, *FLAT_ADDRESS_FIELDS]
 def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = ("topic", "timestamp")) -> DataFrame:
     """Message envelope to bronze rows: ``keep`` columns, then the 17 invoice fields.
 
-    The value is read as UTF-8 JSON and parsed once; its fields are lifted in one projection.
-    No row is dropped: a NULL, empty or broken payload gives NULL invoice fields.
+    The value is read as UTF-8 JSON. No row is dropped: a NULL, empty or broken payload gives
+    NULL invoice fields. The fields are lifted by a generator of one row, since a later filter on
+    them would move below a projection and parse every payload again.
     """
-    parsed = messages.select(*keep, parse_invoice(binary_to_string("value")).alias("_invoice"))
-    return parsed.select(*keep, *[F.col("_invoice")[f].alias(f) for f in INVOICE_FIELDS])
+    return messages.select(*keep, F.inline_outer(F.array(parse_invoice(binary_to_string("value")))))
 
 
 def header_columns(bronze: DataFrame) -> DataFrame:

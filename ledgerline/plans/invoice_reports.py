@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.codec import binary_to_string, json_doc, json_kind, json_string_field
+from ledgerline.functions.codec import binary_to_string, json_doc, json_kind, json_string_field, once, string_member
 from ledgerline.functions.money import cents, money, sum_cents
 from ledgerline.functions.text import norm_key
 from ledgerline.functions.timefmt import epoch_ms_to_date, epoch_ms_to_month, epoch_ms_to_timestamp
@@ -272,14 +272,9 @@ def message_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose key disagrees with the StoreID inside their payload, with a reason."""
     m = inputs.messages(spark, data_dir)
-    text = binary_to_string("value")
-    m = m.select(
-        "partition",
-        "offset",
-        binary_to_string("key").alias("key_text"),
-        json_string_field(text, "StoreID").alias("payload_store"),
-        (json_kind(json_doc(text)) == "OBJECT").alias("_object"),
-    )
+    store = lambda doc: F.struct(string_member(doc, "StoreID").alias("payload_store"), (json_kind(doc) == "OBJECT").alias("_object"))
+    read = F.inline_outer(F.array(once(json_doc(binary_to_string("value")), store)))
+    m = m.select("partition", "offset", binary_to_string("key").alias("key_text"), read)
     reason = (
         F.when(~F.coalesce(F.col("_object"), F.lit(False)), F.lit("no_payload"))
         .when(F.col("key_text").isNull(), F.lit("key_missing"))

@@ -34,6 +34,15 @@ def test_bronze_parses_once_and_does_not_shuffle(spark, data_root, capsys):
     assert "Exchange" not in plan
 
 
+def test_filtered_reports_parse_once(spark, data_root, capsys):
+    from ledgerline.plans import invoice_reports
+
+    for job in (invoice_reports.store_daily_sales, invoice_reports.customer_activity, invoice_reports.message_key_check):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"), capsys)
+        details = [x for x in plan.split("\n\n") if re.match(r"\(\d+\) ", x) and re.search(r"from_json\(|parseJson|parse_json", x)]
+        assert len(details) == 1 and " Generate" in details[0]
+
+
 def test_silver_does_not_shuffle(spark, data_root, capsys):
     plan = _plan(explode_line_items(decode_envelope(_scan(spark, data_root, "invoice_messages"))), capsys)
     assert "Exchange" not in plan

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import bag, spark_rows
+from ledgerline.functions.codec import json_string_field
 from ledgerline.functions.money import sum_cents
 from ledgerline.functions.timefmt import epoch_ms_to_date, epoch_ms_to_timestamp
 from ledgerline.operators.invoices import decode_envelope
@@ -30,9 +31,23 @@ def test_extreme_values_do_not_stop_a_report(spark):
     assert [float(got[0]), got[1], got[2]] == [2.01, 1, 1]
 
 
-def test_lenient_json_is_not_read(spark):
-    # Made-up payloads that only a lenient parser accepts.
-    texts = ["{'InvoiceNumber':'I1'}", '{"InvoiceNumber":"I2","TotalAmount":NaN}', '{"InvoiceNumber":"I3","TotalAmount":1.5}']
-    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").cast("binary").alias("value"), F.lit("invoices").alias("topic"), F.lit(None).cast("timestamp").alias("timestamp"))
-    got = {(r.InvoiceNumber, r.TotalAmount) for r in decode_envelope(df).collect()}
-    assert ("I1", None) not in got and ("I3", 1.5) in got and not any(a != a for _, a in got if a is not None)
+# Made-up payloads for the test, with the invoice number and amount that bronze reads from them.
+ODD_PAYLOADS = [
+    ("{'InvoiceNumber':'I1'}", (None, None)),
+    ('{"InvoiceNumber":"I2","TotalAmount":"NaN"}', ("I2", None)),
+    ('{"InvoiceNumber":"I3","TotalAmount":1.5} \n', ("I3", 1.5)),
+    ('{"InvoiceNumber":"I4"} junk', (None, None)),
+    ('{"InvoiceNumber":"I5"}{"InvoiceNumber":"I6"}', (None, None)),
+    ('{"InvoiceNumber":"I7"},{"InvoiceNumber":"I8"}', (None, None)),
+    ('[{"InvoiceNumber":"I9"}]', (None, None)),
+    ("", (None, None)),
+    (None, (None, None)),
+]
+
+
+def test_only_one_json_object_is_an_invoice(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(ODD_PAYLOADS)], "offset int, t string")
+    found = decode_envelope(df.withColumn("value", F.col("t").cast("binary")), keep=("offset",)).orderBy("offset").collect()
+    assert [(r.InvoiceNumber, r.TotalAmount) for r in found] == [want for _, want in ODD_PAYLOADS]
+    fields = df.select(json_string_field(F.col("t"), "InvoiceNumber").alias("n"), json_string_field(F.col("t"), "InvoiceNumber", allow_numbers=True).alias("m"))
+    assert [tuple(r) for r in fields.collect()] == [(want, want) for _, (want, _) in ODD_PAYLOADS]
