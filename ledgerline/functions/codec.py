@@ -49,6 +49,11 @@ def parse_invoice(text: Column) -> Column:
     return once(F.from_json(_listed(text), T.ArrayType(INVOICE), STRICT), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
+def json_fields(text: Column) -> Column:
+    """The members of one JSON object as a map: a string's own text, the JSON text of other values, NULL for null."""
+    return once(F.from_json(_listed(text), "array<map<string, string>>", STRICT), lambda found: F.when(F.size(found) == 1, found[0]))
+
+
 def json_doc(text: Column) -> Column:
     """JSON text to a VARIANT, or NULL when the text is not one JSON document."""
     at = lambda found, i: F.try_variant_get(found, f"$[{i}]", "variant")

@@ -16,11 +16,12 @@ from ledgerline.functions.codec import binary_to_string, json_doc, json_kind, js
 from ledgerline.functions.money import cents, money, sum_cents
 from ledgerline.functions.text import norm_key
 from ledgerline.functions.timefmt import epoch_ms_to_date, epoch_ms_to_month, epoch_ms_to_timestamp
-from ledgerline.operators.invoices import header_columns
+from ledgerline.operators.invoices import decode_envelope, header_columns
 from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import customer_totals
 from ledgerline.operators.windows import prior_max, window_totals
 from ledgerline.plans import inputs
+from ledgerline.sources.tables import written
 
 ITEM_CODE_SUPPORT = 0.001
 
@@ -345,3 +346,33 @@ def invoice_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_first.partition").alias("partition"),
         F.col("_first.offset").alias("offset"),
     )
+
+
+def undelivered_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """One export line (the first by file and line number) of each invoice that no message holds."""
+    numbered = lines.withColumn("InvoiceNumber", json_string_field(F.col("line"), "InvoiceNumber")).where("InvoiceNumber IS NOT NULL")
+    missing = numbered.join(decode_envelope(messages, ()).select("InvoiceNumber"), "InvoiceNumber", "left_anti")
+    first = missing.groupBy("InvoiceNumber").agg(F.min(F.struct("file_name", "line_no", "line")).alias("_first"))
+    return first.select("_first.*")
+
+
+def items_bought_together(spark: SparkSession, data_dir: str, least_share: float = 0.001) -> DataFrame:
+    """Pairs of items that at least ``least_share`` of all baskets hold together, with their lift.
+
+    A basket is what the latest version of an invoice sells. Rare items are left out before pairs are
+    made, since a pair is never more frequent than its items."""
+    latest = latest_invoices(inputs.bronze(spark, data_dir, keep=("timestamp", "partition", "offset")))
+    sold = F.filter("InvoiceLineItems", lambda x: (x["ItemQty"] > 0) & x["ItemCode"].isNotNull())
+    baskets = latest.select("InvoiceNumber", F.explode(F.array_distinct(F.transform(sold, lambda x: x["ItemCode"]))).alias("item"))
+    baskets = written(baskets, "baskets")
+    total = baskets.agg(F.count_distinct("InvoiceNumber")).first()[0]
+    often = F.col("n") >= F.lit(least_share).cast("decimal(10,9)") * total
+    items = written(baskets.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(often), "items")
+    held = baskets.join(items, "item", "left_semi").groupBy("InvoiceNumber").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    rest = held.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = rest.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n")).where(often).withColumnRenamed("n", "n_together")
+    for side in "ab":
+        counts = counts.join(items.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}")), f"item_{side}")
+    lift = F.col("n_together").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counts.select("item_a", "item_b", "n_together", "n_a", "n_b", lift.alias("lift"))

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.functions.codec import json_string_field
 from ledgerline.functions.money import sum_cents
 from ledgerline.functions.timefmt import epoch_ms_to_timestamp
 from ledgerline.operators.totals import buy_sell_sums
 from ledgerline.operators.trades import normalize_trades
-from ledgerline.operators.windows import arrival_watermark
-from ledgerline.plans import inputs
 from ledgerline.operators.reconcile import reconcile
-from ledgerline.plans.invoice_reports import latest_invoices
+from ledgerline.operators.rescue import rescued_fields
+from ledgerline.operators.windows import arrival_watermark, window_ends, window_totals
+from ledgerline.plans import inputs
+from ledgerline.plans.invoice_reports import latest_invoices, undelivered_lines
 from ledgerline.plans.reward_reports import rewards_after_additive_upsert
 from ledgerline.plans.trade_reports import DELAY, SLIDE, WINDOW, broker_totals
 from ledgerline.schemas import TRADE
@@ -35,10 +37,12 @@ from ledgerline.sources.messages import (
     read_messages,
     seek_offsets,
     stage_segments,
+    stream_messages,
 )
 from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, written
+from ledgerline.streaming import corrections
 from ledgerline.streaming import pipelines as P
-from ledgerline.streaming.control import drain, for_each_batch, progress_rows, stop_after_batches
+from ledgerline.streaming.control import append_to_table, drain, for_each_batch, progress_rows, stop_after_batches
 
 DEFAULT_START_MS = 1773619200000  # 2026-03-16 00:00 UTC
 
@@ -268,6 +272,28 @@ def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failed_deliveries(spark: SparkSession, data_dir: str, max_bytes: int = 1024) -> DataFrame:
+    """Publish every export line to a topic that takes messages up to ``max_bytes``, and return the lines it refuses."""
+    space = TableSpace.fresh(spark, "publish_limited")
+    topic = Topic(path=space.path("topic"), with_headers=True, max_bytes=max_bytes)
+    refused = publish(messages_from_lines(inputs.jsonl_lines(spark, data_dir)), topic)
+    size = F.octet_length("value").cast("long")
+    error = F.concat(F.lit("message of "), size.cast("string"), F.lit(f" bytes exceeds the topic's limit of {max_bytes}"))
+    number = json_string_field(F.col("value").cast("string"), "InvoiceNumber")
+    return refused.select("file_name", "line_no", number.alias("invoice_number"), size.alias("n_bytes"), error.alias("error"))
+
+
+def republish_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each exported invoice that the topic lacks, once, and return the messages sent."""
+    space = TableSpace.fresh(spark, "republish")
+    lines = undelivered_lines(inputs.jsonl_lines(spark, data_dir), read_messages(spark, message_topic(data_dir)))
+    topic = Topic(path=space.path("topic"), with_headers=True)
+    publish(messages_from_lines(lines), topic)
+    sent = read_messages(spark, topic)
+    number = json_string_field(F.col("value").cast("string"), "InvoiceNumber").alias("invoice_number")
+    return sent.select(header_text("file_name").alias("file_name"), header_text("line_no").cast("bigint").alias("line_no"), number, "key", "value", "topic")
+
+
 def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines to topic to bronze to line items and additive rewards; returns rewards."""
     space = TableSpace.fresh(spark, "flow")
@@ -363,6 +389,56 @@ def trade_summary_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def trade_summary_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the trades that came too late to the closed windows of ``trade_summary``.
+
+    Writes the repaired summary as a table of its own and returns the corrected windows, with their totals before and after."""
+    closed = trade_summary(spark, data_dir)
+    trades = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
+    rows = arrival_watermark(trades, "created_time", "ingested_at", DELAY)
+    final = trades.agg(F.max("created_time") - F.expr(f"INTERVAL {DELAY}")).first()[0]
+    missed = F.count_if(window_ends(F.col("created_time"), WINDOW)[0] <= F.col("watermark")).alias("n_missed")
+    totals = window_totals(rows, "created_time", WINDOW, [missed, *buy_sell_sums()])
+    late = written(totals.where((F.col("end") <= F.lit(final)) & (F.col("n_missed") > 0)), "late_windows")
+    repaired = closed.join(late, "start", "left_anti").unionByName(late.drop("n_missed"))
+    repaired.write.saveAsTable(TableSpace.fresh(spark, "trade_repair").table(P.TUMBLING_TABLE))
+    old = closed.select("start", F.col("total_buy").alias("old_buy"), F.col("total_sell").alias("old_sell"))
+    return late.join(old, "start", "left").select("start", "end", "n_missed", "old_buy", "old_sell", "total_buy", "total_sell")
+
+
+def bronze_without_copies(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """Bronze without resent messages, by a stream that stops and resumes while the messages arrive."""
+    space = TableSpace.fresh(spark, "bronze_once")
+    _by_arrival(read_messages(spark, message_topic(data_dir)), "timestamp", space, lambda s: corrections.bronze_without_copies(s, space), appends)
+    return spark.table(space.table("bronze_once")).drop("batch_id")
+
+
+def _from_bronze(spark: SparkSession, data_dir: str, job: str, start: Callable[[DataFrame, TableSpace], StreamingQuery]) -> TableSpace:
+    """Fill a fresh bronze table from the topic and run a stream from it."""
+    space = TableSpace.fresh(spark, job)
+    _bronze(spark, data_dir, space, keep=corrections.POSITION)
+    drain(start(P.read_bronze_stream(spark, space), space))
+    return space
+
+
+def rewards_after_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rewards with each invoice counted once, at its latest version."""
+    return spark.table(_from_bronze(spark, data_dir, "amendments", corrections.amended_rewards).table("rewards"))
+
+
+def shared_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of purchases with one card in two stores within 15 minutes."""
+    return spark.table(_from_bronze(spark, data_dir, "card_alerts", corrections.shared_card_alerts).table("card_alerts")).drop("batch_id")
+
+
+def rescued_bronze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream payload data that bronze cannot hold into a table of its own."""
+    space = TableSpace.fresh(spark, "rescued")
+    stream = rescued_fields(stream_messages(spark, message_topic(data_dir)))
+    drain(append_to_table(stream, space.table("rescued_fields"), space.checkpoint("rescued_fields")))
+    return spark.table(space.table("rescued_fields"))
+
+
 def store_sales(spark: SparkSession, data_dir: str, duration: str = "15 minutes", slide: str | None = None, appends: int = 3) -> DataFrame:
     """Closed sales windows per store over invoice time, appended to a table by a stream under a
     30-minute watermark, messages arriving in message-time order."""

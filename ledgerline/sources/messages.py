@@ -43,6 +43,8 @@ class Topic:
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     with_headers: bool = False
+    #: Longest message value the topic takes; longer ones are refused.
+    max_bytes: int | None = None
 
     def _file_reader(self, reader):
         reader = reader.schema(ENVELOPE_WITH_HEADERS if self.with_headers else ENVELOPE)
@@ -156,13 +158,17 @@ def messages_from_lines(lines: DataFrame, topic_name: str = TOPIC, strict: bool
     )
 
 
-def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> None:
-    """Write messages (key, value, optional file_name/line_no) to ``topic`` and wait.
+def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> DataFrame:
+    """Write messages (key, value, file_name, line_no) to ``topic``, wait, and return those it refuses.
+
+    A message over the topic's size limit stops no other one: it is not sent.
 
     The write is a batch job; it returns once every message is acknowledged and raises if any
     fails. With Kafka the broker assigns partitions and offsets. A Parquet export assigns the
     partition from the key's hash (NULL keys spread by line) and a unique rising offset.
     """
+    too_long = F.lit(False) if topic.max_bytes is None else F.coalesce(F.octet_length("value") > topic.max_bytes, F.lit(False))
+    refused, messages = messages.where(too_long), messages.where(~too_long)
     headers = F.array(
         F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value")),
         F.struct(F.lit("line_no").alias("key"), F.col("line_no").cast("string").cast("binary").alias("value")),
@@ -175,7 +181,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> None:
             .option("topic", topic.name)
             .save()
         )
-        return
+        return refused
     part_of = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("file_name", "line_no"), F.lit(partitions))).otherwise(
         F.pmod(F.xxhash64("key"), F.lit(partitions))
     )
@@ -190,6 +196,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> None:
         headers.alias("headers"),
     )
     out.write.mode("append").parquet(topic.path)
+    return refused
 
 
 def header_text(name: str) -> Column:

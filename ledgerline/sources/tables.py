@@ -132,3 +132,28 @@ class SnapshotTable:
         """Commit ``initial`` as the starting contents (version -1) unless a snapshot exists."""
         if self.latest_version(initial.sparkSession) is None:
             self.write(initial, -1)
+
+
+class BatchTable:
+    """An append-only table with one folder per micro-batch.
+
+    A replayed batch replaces its own rows and reads only earlier batches, so it changes nothing.
+    Each batch writes its own rows, however large the table is. The table can be queried by name.
+    """
+
+    def __init__(self, spark: SparkSession, space: TableSpace, name: str, columns: str):
+        self.path = space.path(name)
+        self.columns = columns
+        try:
+            spark.read.parquet(self.path)
+        except AnalysisException:
+            self.write(spark.createDataFrame([], columns), -1)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {space.table(name)} AS SELECT * FROM parquet.`{self.path}`")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """All rows, or those of batches before ``below``, with their ``batch_id``."""
+        rows = spark.read.schema(f"{self.columns}, batch_id long").parquet(self.path)
+        return rows if below is None else rows.where(F.col("batch_id") < below)
