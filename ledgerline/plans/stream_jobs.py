@@ -39,7 +39,7 @@ from ledgerline.sources.messages import (
     stage_segments,
     stream_messages,
 )
-from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, written
+from ledgerline.sources.tables import BatchTable, SnapshotTable, TableSpace, drop_table, remove_folder, written
 from ledgerline.streaming import corrections
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.control import append_to_table, drain, for_each_batch, progress_rows, stop_after_batches
@@ -135,11 +135,13 @@ def silver_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(space.table(P.SILVER_TABLE))
 
 
-def _with_rewards(spark: SparkSession, data_dir: str, job: str, segments: int = 4):
-    """A fresh space whose bronze table was filled in ``segments`` micro-batches (so streams
-    reading it see several batches), and the rewards target created from reward_balances."""
+def _with_rewards(spark: SparkSession, data_dir: str, job: str, segments: int | None = None):
+    """A fresh space with a bronze table, and the rewards target created from reward_balances.
+
+    With ``segments``, bronze is filled in as many micro-batches, so that streams reading it see
+    several; this copies the topic first."""
     space = TableSpace.fresh(spark, job)
-    staged, width = stage_topic(spark, data_dir, space, segments)
+    staged, width = stage_topic(spark, data_dir, space, segments) if segments else (message_topic(data_dir), None)
     drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
     target = P.rewards_target(spark, space, inputs.reward_balances(spark, data_dir))
     return space, target, width
@@ -168,7 +170,7 @@ class InjectedFailure(RuntimeError):
 def rewards_replay_after_failure(spark: SparkSession, data_dir: str, fail_batch: int = 1) -> DataFrame:
     """Crash the additive rewards stream after batch ``fail_batch`` wrote the table but before
     the batch was committed, restart from the checkpoint, and return the final table."""
-    space, target, width = _with_rewards(spark, data_dir, "rewards_replay")
+    space, target, width = _with_rewards(spark, data_dir, "rewards_replay", segments=4)
     ckpt = space.checkpoint(P.REWARDS_TABLE)
 
     def crash(batch_id: int) -> None:
@@ -184,22 +186,17 @@ def rewards_replay_after_failure(spark: SparkSession, data_dir: str, fail_batch:
     return P.read_rewards(spark, target)
 
 
+def _changes(spark: SparkSession, target: P.RewardsTable) -> DataFrame:
+    """What each micro-batch wrote to a rewards table."""
+    rows = target.changes.read(spark).where("batch_id >= 0")
+    return rows.select("batch_id", "CustomerCardNo", *(F.col(m).cast("decimal(18,2)").alias(m) for m in P.REWARD_MEASURES))
+
+
 def customer_totals_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card totals of each micro-batch (the deltas the additive stream merges), by batch id."""
-    space, target, width = _with_rewards(spark, data_dir, "rewards_deltas")
-    out = space.path("batch_deltas")
-
-    def keep(deltas: DataFrame, batch_id: int) -> None:
-        deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, space.checkpoint("deltas"), on_batch=keep))
-    d = spark.read.parquet(out)
-    return d.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"),
-        "CustomerCardNo",
-        F.col("total_amount").cast("decimal(18,2)").alias("total_amount"),
-        F.col("total_rewards").cast("decimal(18,2)").alias("total_rewards"),
-    )
+    """Card totals of each micro-batch, as the additive stream writes them."""
+    space, target, width = _with_rewards(spark, data_dir, "rewards_deltas", segments=4)
+    drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, space.checkpoint("deltas")))
+    return _changes(spark, target)
 
 
 def rewards_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,20 +212,9 @@ def rewards_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_mode_changed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running card totals as an update-mode aggregate emits them: per batch, only the cards
     that changed in it."""
-    space, target, width = _with_rewards(spark, data_dir, "rewards_updates")
-    out = space.path("emitted")
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    drain(P.rewards_stateful(P.read_bronze_stream(spark, space, width), target, space.checkpoint("updates"), on_batch=keep))
-    d = spark.read.parquet(out)
-    return d.select(
-        F.col("batch_id").cast("bigint").alias("batch_id"),
-        "CustomerCardNo",
-        F.col("total_amount").cast("decimal(18,2)").alias("total_amount"),
-        F.col("total_rewards").cast("decimal(18,2)").alias("total_rewards"),
-    )
+    space, target, width = _with_rewards(spark, data_dir, "rewards_updates", segments=4)
+    drain(P.rewards_stateful(P.read_bronze_stream(spark, space, width), target, space.checkpoint("updates")))
+    return _changes(spark, target)
 
 
 def silver_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,40 +295,21 @@ def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_rewards(spark, target)
 
 
-def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Keep one row per invoice number, the latest version, upserted batch by batch. Bronze is
-    filled in ``segments`` micro-batches, so versions of one invoice meet across batches."""
+def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
+    """One row per invoice number, its latest version. Each batch writes the latest versions it
+    brings; readers keep the newest of all batches, so an older one that arrives later never wins.
+    With ``segments``, the messages arrive in as many micro-batches."""
     space = TableSpace.fresh(spark, "latest")
-    staged, width = stage_topic(spark, data_dir, space, segments)
-    keep = ("partition", "offset", "topic", "timestamp")
-    drain(P.ingest_bronze(spark, staged, space, keep=keep, max_files_per_trigger=width))
-    target = SnapshotTable(space.path("invoices_latest"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        fresh = latest_invoices(batch)
-        if target.latest_version(s, below=batch_id) is not None:
-            fresh = merge_latest(target.read(s, below=batch_id), fresh)
-        target.write(fresh, batch_id)
-
+    staged, width = stage_topic(spark, data_dir, space, segments) if segments else (message_topic(data_dir), None)
+    drain(P.ingest_bronze(spark, staged, space, keep=corrections.POSITION, max_files_per_trigger=width))
     stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
-    drain(for_each_batch(stream, upsert, space.checkpoint("invoices_latest"), mode="append"))
-    return target.read(spark).select(
-        "InvoiceNumber", "timestamp", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount", "PaymentMethod",
-        "InvoiceLineItems", "n_versions",
-    )
-
-
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two latest-version tables: keep the newer version per invoice (an older one that
-    arrives later never wins) and add up the version counts."""
-    cols = [c for c in current.columns if c not in ("InvoiceNumber", "n_versions")]
-    both = current.unionByName(incoming)
-    g = both.groupBy("InvoiceNumber").agg(
-        F.max_by(F.struct(*cols), F.struct("timestamp", "partition", "offset")).alias("_v"),
-        F.sum("n_versions").alias("n_versions"),
-    )
-    return g.select("InvoiceNumber", "_v.*", "n_versions")
+    fields = latest_invoices(stream).schema.fields
+    versions = BatchTable(spark, space, "invoices_latest", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
+    drain(for_each_batch(stream, lambda batch, i: versions.write(latest_invoices(batch), i), space.checkpoint("invoices_latest"), mode="append"))
+    columns = ["timestamp", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount", "PaymentMethod", "InvoiceLineItems"]
+    newest = F.max_by(F.struct(*columns), F.struct("timestamp", "partition", "offset")).alias("_newest")
+    found = versions.read(spark).groupBy("InvoiceNumber").agg(newest, F.sum("n_versions").alias("n_versions"))
+    return found.select("InvoiceNumber", "_newest.*", "n_versions")
 
 
 def trades_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -26,7 +27,7 @@ def append_to_table(
     partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a table, creating it if absent. Exactly once per checkpoint."""
-    w = _writer(df, checkpoint, name, "append", trigger)
+    w = _writer(df.observe("written", F.count(F.lit(1)).alias("rows")), checkpoint, name, "append", trigger)
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w.toTable(table)
@@ -79,32 +80,33 @@ def _as_dict(p) -> dict:
 
 def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> int:
     """Let a running query commit at least ``batches`` data batches, then stop it (a batch in
-    flight is abandoned and replayed on restart). Returns the batches seen before stopping."""
+    flight is abandoned and replayed on restart). Returns the batches seen before stopping, and
+    raises if there are fewer after ``timeout_s``."""
     deadline = time.monotonic() + timeout_s
-    seen = 0
-    while query.isActive and time.monotonic() < deadline:
-        seen = sum(1 for p in query.recentProgress if _as_dict(p).get("numInputRows", 0) > 0)
-        if seen >= batches:
-            break
+    seen: set[int] = set()
+    while query.isActive and len(seen) < batches and time.monotonic() < deadline:
+        seen |= {p["batchId"] for p in map(_as_dict, query.recentProgress) if p.get("numInputRows", 0) > 0}
         time.sleep(0.05)
     query.stop()
-    return seen
+    if len(seen) < batches and time.monotonic() >= deadline:
+        raise TimeoutError(f"{len(seen)} of {batches} batches after {timeout_s} s")
+    return len(seen)
 
 
 def progress_rows(query: StreamingQuery) -> list[dict]:
     """Per micro-batch figures of a query: batch id, rows in and out, rows dropped as late
-    and durations, flattened from ``recentProgress``."""
+    and durations. Spark keeps the latest ``spark.sql.streaming.numRecentProgressUpdates`` of them."""
     out = []
     for p in map(_as_dict, query.recentProgress):
         dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
         state_rows = sum(int(s.get("numRowsTotal", 0)) for s in p.get("stateOperators", []))
-        sink = p.get("sink", {}) or {}
+        written = (p.get("observedMetrics") or {}).get("written")
         out.append(
             {
                 "query": p.get("name") or "",
                 "batch_id": int(p["batchId"]),
                 "input_rows": int(p.get("numInputRows", 0)),
-                "output_rows": int(sink.get("numOutputRows", -1)),
+                "output_rows": int(written["rows"]) if written else 0,
                 "dropped_by_watermark": dropped,
                 "state_rows": state_rows,
                 "trigger_ms": int((p.get("durationMs") or {}).get("triggerExecution", 0)),

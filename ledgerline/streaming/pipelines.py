@@ -7,6 +7,7 @@ its own checkpoint. Transformations are the same functions the batch jobs use.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ledgerline.operators.trades import flagged_trades, normalize_trades
 from ledgerline.operators.upsert import upsert_additive, upsert_replace
 from ledgerline.operators.windows import window_totals
 from ledgerline.sources.messages import Topic, stream_messages
-from ledgerline.sources.tables import SnapshotTable, TableSpace
+from ledgerline.sources.tables import BatchTable, SnapshotTable, TableSpace
 from ledgerline.streaming.control import append_to_table, for_each_batch
 
 BRONZE_TABLE = "invoices_bz_layer"
@@ -115,27 +116,38 @@ def write_line_items(
     )
 
 
-def rewards_target(spark: SparkSession, space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> SnapshotTable:
-    """The customer-rewards table, created from ``initial`` (or empty) when absent.
+@dataclass(frozen=True)
+class RewardsTable:
+    """Customer rewards: the totals it started with, and what each micro-batch changed.
 
-    Totals are kept exact between batches (rewards with four decimals) and rounded to
-    decimal(18,2) when read with ``read_rewards``.
+    A batch writes only the cards it changes, under its id, so a replayed batch replaces its own
+    rows. Readers combine the changes with the starting totals (``read_rewards``). Totals are kept
+    exact (rewards with four decimals).
     """
-    target = SnapshotTable(space.path(name))
-    if initial is None:
-        initial = spark.createDataFrame([], "CustomerCardNo string, total_amount decimal(28,2), total_rewards decimal(30,4)")
-    target.create_if_absent(_exact_measures(initial))
-    return target
 
+    initial: BatchTable
+    changes: BatchTable
+
+
+def rewards_target(spark: SparkSession, space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> RewardsTable:
+    """The customer-rewards table, created from ``initial`` (or empty) when absent."""
+    columns = "CustomerCardNo string, total_amount decimal(28,2), total_rewards decimal(30,4)"
+    start = BatchTable(spark, space, f"{name}_initial", columns)
+    if initial is not None and start.read(spark).isEmpty():
+        start.write(_exact_measures(initial), 0)
+    return RewardsTable(start, BatchTable(spark, space, f"{name}_changes", f"{columns}, replaces boolean"))
 
-def read_rewards(spark: SparkSession, target: SnapshotTable) -> DataFrame:
-    """The rewards table as stored, rounded half up to decimal(18,2)."""
-    t = target.read(spark)
-    return t.select(
-        "CustomerCardNo",
-        F.col("total_amount").cast("decimal(18,2)").alias("total_amount"),
-        F.col("total_rewards").cast("decimal(18,2)").alias("total_rewards"),
-    )
+
+def read_rewards(spark: SparkSession, target: RewardsTable) -> DataFrame:
+    """The current rewards of all cards, rounded half up to decimal(18,2)."""
+    changes = target.changes.read(spark)
+    if changes.agg(F.max("replaces")).first()[0]:
+        newest = changes.groupBy("CustomerCardNo").agg(F.max_by(F.struct(*REWARD_MEASURES), "batch_id").alias("_new"))
+        merged = upsert_replace(target.initial.read(spark), newest.select("CustomerCardNo", "_new.*"), "CustomerCardNo", REWARD_MEASURES)
+    else:
+        added = changes.groupBy("CustomerCardNo").agg(*(F.sum(m).alias(m) for m in REWARD_MEASURES))
+        merged = upsert_additive(target.initial.read(spark), added, "CustomerCardNo", REWARD_MEASURES)
+    return merged.select("CustomerCardNo", *(F.col(m).cast("decimal(18,2)").alias(m) for m in REWARD_MEASURES))
 
 
 def _exact_measures(df: DataFrame) -> DataFrame:
@@ -148,61 +160,40 @@ def _exact_measures(df: DataFrame) -> DataFrame:
 
 def rewards_stateful(
     bronze_stream: DataFrame,
-    target: SnapshotTable,
+    target: RewardsTable,
     checkpoint: str,
     *,
     trigger: dict | None = None,
     name: str = "rewards-stateful",
-    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Running card totals kept in Spark state (update mode); each batch replaces the changed
     cards' rows in the target. State grows with the number of cards (no watermark can evict
     lifetime totals); use the RocksDB state store for many keys."""
     totals = customer_totals_exact(bronze_stream.select("CustomerCardNo", "TotalAmount"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = target.read(spark, below=batch_id)
-        batch = batch.persist()
-        try:
-            if on_batch:
-                on_batch(batch, batch_id)
-            merged = upsert_replace(base, batch, "CustomerCardNo", REWARD_MEASURES)
-            target.write(_exact_measures(merged), batch_id)
-        finally:
-            batch.unpersist()
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        target.changes.write(_exact_measures(batch).withColumn("replaces", F.lit(True)), batch_id)
 
-    return for_each_batch(totals, upsert, checkpoint, name=name, mode="update", trigger=trigger)
+    return for_each_batch(totals, replace, checkpoint, name=name, mode="update", trigger=trigger)
 
 
 def rewards_incremental(
     bronze_stream: DataFrame,
-    target: SnapshotTable,
+    target: RewardsTable,
     checkpoint: str,
     *,
     trigger: dict | None = None,
     name: str = "rewards-incremental",
-    on_batch: Callable[[DataFrame, int], None] | None = None,
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Card totals of each micro-batch alone (no Spark state), added into the target.
+    """Card totals of each micro-batch alone (no Spark state), added to the target.
 
-    Replay-safe: batch ``n`` adds onto the newest snapshot committed before ``n`` and writes
-    snapshot ``n``, so a batch replayed after a crash between the write and the checkpoint
-    commit is applied once. Only the two needed columns leave the scan."""
+    A batch replayed after a crash between the write and the checkpoint commit is applied once.
+    Only the two needed columns leave the scan."""
     rows = bronze_stream.select("CustomerCardNo", "TotalAmount")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        deltas = customer_totals_exact(batch).persist()
-        try:
-            if on_batch:
-                on_batch(deltas, batch_id)
-            spark = batch.sparkSession
-            base = target.read(spark, below=batch_id)
-            merged = upsert_additive(base, deltas, "CustomerCardNo", REWARD_MEASURES)
-            target.write(_exact_measures(merged), batch_id)
-        finally:
-            deltas.unpersist()
+        target.changes.write(_exact_measures(customer_totals_exact(batch)).withColumn("replaces", F.lit(False)), batch_id)
         if after_write:
             after_write(batch_id)
 

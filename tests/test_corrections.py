@@ -173,3 +173,18 @@ def test_amendments_and_replays_across_batches(spark):
         assert {tuple(r) for r in spark.table(space.table("rewards")).collect()} == want
         found = spark.table(space.table("card_alerts")).collect()
         assert len(found) == 2 and {(r.CustomerCardNo, r.first_invoice, r.second_invoice) for r in found} == alerts
+
+
+def test_batch_totals_add_up_to_the_running_ones(spark, data_root):
+    folder = f"{data_root}/odd"
+    added, running = defaultdict(list), {}
+    for r in stream_jobs.customer_totals_per_batch(spark, folder).collect():
+        added[r.CustomerCardNo].append(r.total_amount)
+    for r in sorted(stream_jobs.update_mode_changed_totals(spark, folder).collect(), key=lambda r: r.batch_id):
+        running[r.CustomerCardNo] = r.total_amount
+    assert running and {c: sum(x or 0 for x in amounts) for c, amounts in added.items()} == {c: x or 0 for c, x in running.items()}
+
+
+def test_progress_counts_written_rows(spark, data_root):
+    rows = stream_jobs.stream_progress_metrics(spark, f"{data_root}/sf0.001").where("query LIKE 'bronze%'").collect()
+    assert len({r.batch_id for r in rows}) >= 4 and sum(r.output_rows for r in rows) == sum(r.input_rows for r in rows) > 0

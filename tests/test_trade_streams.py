@@ -84,7 +84,7 @@ def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, spa
     from decimal import Decimal
 
     from ledgerline.streaming.control import progress_rows
-    from ledgerline.streaming.pipelines import TRADE_QUARANTINE_TABLE, quarantine_trades
+    from ledgerline.streaming.pipelines import TRADE_QUARANTINE_TABLE, TUMBLING_TABLE, quarantine_trades
 
     at = dt.datetime(2019, 2, 5, 12, 0)
     rows = [
@@ -100,6 +100,7 @@ def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, spa
     summary = drain(trade_window_stream(spark.readStream.schema(TRADE).parquet(path), space))
     drain(quarantine_trades(spark.readStream.schema(TRADE).parquet(path), space))
     assert sum(p["input_rows"] for p in progress_rows(summary)) == len(rows)
+    assert sum(p["output_rows"] for p in progress_rows(summary)) == spark.table(space.table(TUMBLING_TABLE)).count()
     got = sorted(
         (r.created_time or "", r.reasons) for r in spark.table(space.table(TRADE_QUARANTINE_TABLE)).collect()
     )
