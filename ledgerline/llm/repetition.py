@@ -36,9 +36,13 @@ class Rules:
     least_words: int = 50
     #: Share of words in three-word windows that occur again.
     most_repeat_share: float = 0.5
-    #: Repeats from this length on count for the two limits below.
+    #: Repeats from this length on count for the two shares below. Running prose hardly has any.
     repeat_words: int = 10
-    most_long_repeat_share: float = 0.5
+    #: Share of words in such repeats, all occurrences counted: a tenth of the text said twice.
+    most_long_repeat_share: float = 0.2
+    #: Length of the longest such repeat as a share of the text. This also finds a phrase said over and over.
+    longest_repeat_share: float = 0.1
+    #: Length of the longest repeat in a text of any size.
     longest_repeat: int = 1000
 
 
@@ -92,6 +96,7 @@ def judge(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFr
     v = whole.mapInArrow(measure, T.StructType([whole.schema["row"], T.StructField("verdict", verdict)]))
     x = F.col("verdict")
     failed = (x.n_words < rules.least_words) | (x.n_repeat_words > rules.most_repeat_share * x.n_words)
-    fits = (x.n_maximal_words <= rules.most_long_repeat_share * x.n_words) & (x.longest_repeat <= rules.longest_repeat)
+    long = (x.longest_repeat >= rules.repeat_words) & (x.longest_repeat > rules.longest_repeat_share * x.n_words)
+    fits = (x.n_maximal_words <= rules.most_long_repeat_share * x.n_words) & ~long & (x.longest_repeat <= rules.longest_repeat)
     judged = x.withField("base_failed", failed).withField("kept", ~failed & fits)
     return v.select("row.*", judged.alias("verdict"))

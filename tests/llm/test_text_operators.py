@@ -174,12 +174,23 @@ def test_quality_measures(docs):
 
 
 def test_long_repeats_reject_a_text(spark):
-    body, chapter = [f"a{i}" for i in range(900)], [f"b{i}" for i in range(300)]
-    text = " ".join(chapter + body + chapter)
-    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    assert repetition.judge(df).first().verdict.kept
-    assert not repetition.judge(df, rules=repetition.Rules(longest_repeat=200)).first().verdict.kept
-    assert not repetition.judge(df, rules=repetition.Rules(most_long_repeat_share=0.3)).first().verdict.kept
+    new = lambda name, n: [f"{name}{i}" for i in range(n)]
+    chapter, passage, line = new("b", 300), new("c", 135), new("d", 12)
+    texts = {
+        "a chapter twice": chapter + new("a", 900) + chapter,
+        "a passage twice": passage + new("a", 330) + passage,
+        "a phrase over and over": new("a", 500) + ["buy", "it", "now"] * 30,
+        "a line twice": line + new("a", 300) + line,
+        "no repeats": new("a", 600),
+    }
+    df = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id string, text string")
+    kept = lambda **limits: {x.doc_id for x in repetition.judge(df, rules=repetition.Rules(**limits)).where("verdict.kept").collect()}
+    assert not repetition.judge(df).where("verdict.base_failed").count()
+    assert kept() == {"a line twice", "no repeats"}
+    loose = {"most_long_repeat_share": 1, "longest_repeat_share": 1}
+    assert kept(**loose) == set(texts)
+    assert kept(**loose, longest_repeat=200) == set(texts) - {"a chapter twice"}
+    assert kept(**loose | {"most_long_repeat_share": 0.3}) == set(texts) - {"a chapter twice", "a passage twice"}
 
 
 @pytest.mark.parametrize("run", [fm_index.remove_repeats, hashed_suffixes.remove_repeats, simhash.near_duplicates, simhash.keep_first, repetition.judge])
