@@ -132,6 +132,29 @@ def test_page_text():
     assert site_trees.main_text(None, set()) == site_trees.main_text("", set()) == ""
 
 
+STORY = "<p>The story is told here, in one long line.</p>"
+CARD = "<article>More</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<html class="cookie-consent"><body class="has-sidebar"><article>{STORY}</article>',
+        f'<body><div class="content no-sidebar"><article>{STORY}</article></div>',
+        f'<body><div class="content no-sidebar">{STORY}</div>',
+        f'<body><div class="sidebar-layout"><article>{STORY}</article></div><div>Call us</div>',
+        f'<body><div class="sidebar-layout"><main class="widget">{STORY}</main></div><div>Call us</div>',
+        f"<body><!-- <article> --><script>'<article>'</script><div>{STORY}</div>",
+        f"<body><main>{STORY}</main><aside>{CARD}</aside>",
+        f"<body><main>{STORY}</main><section>{CARD}</section>",
+        f"<body><div>{STORY}</div><div class=related>{CARD}</div>",
+        f"<body><article></article><main> </main><div>{STORY}</div>",
+    ],
+)
+def test_main_text_is_found_wherever_it_is(page):
+    assert site_trees.main_text(page, set()) == "The story is told here, in one long line."
+
+
 def test_site_trees_drop_what_all_pages_share(spark):
     page = lambda i: f"<body><div class=top>Our site</div><div class=text><p>Story {i} begins.</p><p>It ends {i * i}.</p></div><div>Call us</div></body>"
     rows = [(i, f"https://A.example.org/{i}", page(i)) for i in range(20)] + [(99, None, page(99)), (100, "https://a.example.org/n", None)]
