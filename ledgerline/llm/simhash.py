@@ -22,11 +22,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected
-from ledgerline.llm.storage import checkpointed
+from ledgerline.llm.storage import checkpointed, stored
 from ledgerline.llm.text import slices
 
 EVEN = np.uint64(0x5555555555555555)
@@ -45,15 +45,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, fp) of each row; ``fp`` holds the fingerprint's 64 bits as a signed integer."""
+def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text", *others: Column) -> DataFrame:
+    """(id, fp) of each row, and ``others`` (of type long); ``fp`` holds the fingerprint's 64 bits as a signed integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t", 16 << 20):
             found = pa.array([fingerprint(x.as_py(), shingle) for x in batch["t"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["id"], found], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["id"], found, *(batch[c] for c in names)], ["id", "fp", *names])
 
-    return docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).mapInArrow(run, "id long, fp long")
+    names = docs.select(*others).columns
+    rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"), *others)
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in ("id", "fp", *names)))
 
 
 def grid_entries(fps: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,18 +129,29 @@ def linked_fingerprints(fps: DataFrame, distance: int) -> DataFrame:
     return entries.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, fp, component): each row's fingerprint and the smallest id it is linked to, directly or through others."""
-    prints = checkpointed(fingerprints(docs, shingle, key, text))
+def _components(prints: DataFrame, distance: int, order: Column) -> DataFrame:
+    """(fp, component): the smallest ``order`` among the rows that each fingerprint is linked to."""
     roots = connected(linked_fingerprints(prints, distance))
-    least = prints.groupBy("fp").agg(F.min("id").alias("first"))
+    least = prints.groupBy("fp").agg(F.min(order).alias("first"))
     rooted = least.join(roots, least.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     components = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    return prints.join(rooted.join(components, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    return rooted.join(components, "root").select("fp", "component")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, fp, component): each row's fingerprint and the smallest id it is linked to, directly or through others."""
+    prints = checkpointed(fingerprints(docs, shingle, key, text))
+    return prints.join(_components(prints, distance, F.col("id")), "fp").select("id", "fp", "component")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates(docs, shingle, distance, key, text)
-    later = found.where("component < id").select(F.col("id").alias("__later")).distinct()
-    return docs.join(later, F.col(f"`{key}`").cast("long") == F.col("__later"), "left_anti")
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id, null being the last.
+
+    Among rows of one id, a hash of the text decides. The rows are stored first, so that their numbers last.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    digest = F.xxhash64(F.col(f"`{text}`")).alias("digest")
+    prints = checkpointed(fingerprints(rows, shingle, key, text, digest, F.col("__row").alias("row")))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "digest", "row")
+    later = prints.join(_components(prints, distance, order), "fp").where("row != component.row").select(F.col("row").alias("__row"))
+    return rows.join(later, "__row", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -117,6 +117,14 @@ def test_near_duplicates(docs):
     assert all(x.component == least.get(g) for x, g in zip(got, group))
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcde")
+    rows = [(5, a), (5, b), (3, a), (7, c), (7, c), (None, d), (None, d), (None, e), (None, b), (9, e)]
+    got = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert got.columns == ["doc_id", "text"]
+    assert in_order(map(tuple, got.collect())) == in_order([(3, a), (5, b), (7, c), (9, e), (None, d)])
+
+
 def test_fingerprint_counts_bits_of_shingles():
     hashes = [xxhash.xxh64_intdigest(x, 42) for x in (b"a b c", b"b c a", b"c a b", b"a b c")]
     want = sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes) > len(hashes))
