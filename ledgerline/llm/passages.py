@@ -32,7 +32,7 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.text import slices, split_words, word_ids
 
 LAST = 2**63 - 1
-COUNT_BITS, START_BITS = 16, 31
+COUNT_BITS = 16
 
 #: Takes a shard's segments (texts, their numbers of windows, their earliest documents) and the window;
 #: returns the earliest document of every window, segment after segment.
@@ -83,7 +83,7 @@ def runs(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndar
 def _identified(docs: DataFrame, key: str, text: str) -> tuple[Column, Column, Column]:
     """The columns ``doc``, ``tag`` (tells texts of one id apart) and ``t`` (the text's bytes)."""
     t = F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b""))
-    return F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(LAST)).alias("doc"), F.pmod(F.xxhash64(t), F.lit(1 << 16)).alias("tag"), t.alias("t")
+    return F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(t).alias("tag"), t.alias("t")
 
 
 def _window_runs(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
@@ -94,10 +94,10 @@ def _window_runs(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFr
             anchor, content, start, count = (np.concatenate(x) for x in zip(*found))
             sizes = [len(x[0]) for x in found]
             doc, tag = (np.repeat(batch[c].to_numpy(), sizes) for c in ("doc", "tag"))
-            place = (tag << (START_BITS + COUNT_BITS)) | (start << COUNT_BITS) | count
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (anchor, content, doc, place)], ["anchor", "content", "doc", "place"])
+            place = (start << COUNT_BITS) | count
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (anchor, content, doc, tag, place)], ["anchor", "content", "doc", "tag", "place"])
 
-    return texts.mapInArrow(run, "anchor long, content long, doc long, place long")
+    return texts.mapInArrow(run, "anchor long, content long, doc long, tag long, place long")
 
 
 def _recurring(found: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _recurring(found: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows come sorted. Each needs only its neighbours, so no group is ever held.
-        names = ["anchor", "content", "doc", "place"]
+        names = ["anchor", "content", "doc", "tag", "place"]
         held, before = None, (None, None)
         for batch in batches:
             if not batch.num_rows:
@@ -133,15 +133,11 @@ def _recurring(found: DataFrame) -> DataFrame:
         yield full.filter(pa.array(same[:-1] | same[1:]))
 
     ordered = found.repartition("anchor").sortWithinPartitions("anchor", "content", "doc")
-    return ordered.mapInArrow(run, "anchor long, content long, doc long, place long, lead boolean, alone boolean")
-
-
-def _tag() -> Column:
-    return F.shiftrightunsigned("place", START_BITS + COUNT_BITS).alias("tag")
+    return ordered.mapInArrow(run, "anchor long, content long, doc long, tag long, place long, lead boolean, alone boolean")
 
 
 def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (place >> COUNT_BITS) & ((1 << START_BITS) - 1), place & ((1 << COUNT_BITS) - 1)
+    return place >> COUNT_BITS, place & ((1 << COUNT_BITS) - 1)
 
 
 def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> DataFrame:
@@ -159,7 +155,7 @@ def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> D
             doc = pa.array(np.repeat(batch["doc"].to_numpy(), sizes))
             yield pa.RecordBatch.from_arrays([flat[0], flat[1], doc, pa.array(_unpack(flat[2].to_numpy())[1]), pa.array(pieces, pa.binary())], ["anchor", "content", "doc", "count", "piece"])
 
-    leads = shared.where("lead AND NOT alone").groupBy("doc", _tag()).agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place")))
+    leads = shared.where("lead AND NOT alone").groupBy("doc", "tag").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place")))
     return texts.join(leads, ["doc", "tag"]).select("t", "doc", "anchors", "contents", "places").mapInArrow(run, "anchor long, content long, doc long, count long, piece binary")
 
 
@@ -219,7 +215,7 @@ def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFra
 
     alone = shared.where("lead AND alone").select("anchor", "content", F.col("doc").alias("owner"), F.lit(None).cast("array<long>").alias("firsts"))
     known = firsts.select("anchor", "content", F.lit(None).cast("long").alias("owner"), "firsts").union(alone)
-    joined = shared.join(known, ["anchor", "content"]).select("doc", _tag(), "place", "owner", "firsts")
+    joined = shared.join(known, ["anchor", "content"]).select("doc", "tag", "place", "owner", "firsts")
     spans = joined.mapInArrow(run, "doc long, tag long, start long, end long")
     return spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

@@ -90,6 +90,16 @@ def test_repeated_strings(spark, seed):
     assert in_order([(x.doc_id, x.n_removed, bytes(x.kept)) for x in got]) == in_order([(i, n, bytes(x)) for i, n, x in want])
 
 
+def test_many_texts_without_an_id(spark):
+    r = random.Random(3)
+    passages = [" ".join(f"p{k}w{i}" for i in range(13 + k)) for k in range(40)]
+    rows = [(k, x, "", "", None) for k, x in enumerate(passages)]
+    rows += [(None, " ".join([f"n{i}"] * r.randrange(1, 30) + [r.choice(passages), f"m{i}"]), "", "", None) for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = [(x.doc_id, x.n_removed, words(x.text)) for x in fm_index.remove_repeats(df).collect()]
+    assert in_order(got) == in_order(left_over(rows, words, 13))
+
+
 def test_hot_anchor_over_many_batches(spark):
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
