@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import curriculum, fm_index, hashed_suffixes, packing, repetition, simhash, site_trees, vantage
+from ledgerline.llm import cross_polytope, curriculum, filter_audit, fm_index, hashed_suffixes, packing, repetition, simhash, site_trees, vantage
 from ledgerline.llm.storage import checkpointed
-from ledgerline.llm.text import word_count
+from ledgerline.llm.text import WORD, word_count
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     words = F.when(spaced == "", 0).otherwise(F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1)
     return found.select("doc_id", (words + F.col("n_removed")).cast("long").alias("n_words"), "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and which good and toxic documents go."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    n_words, n_distinct = F.size(words), F.size(F.array_distinct(words))
+    measured = docs.select(
+        "doc_id", "source", F.unhex(F.sha2("text", 256)).alias("content"), (n_words < 200).alias("short"), (100 * n_distinct < 50 * n_words).alias("repetitive"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("capitals"), F.col("text").rlike("[#$%&*|]").alias("symbols"),
+    )
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = filter_audit.earlier_copies(checkpointed(measured), "doc_id", "content", "copy").join(labels, "doc_id", "left")
+    filters = {"A": F.col("short"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols"), "E": F.col("copy")}
+    return filter_audit.audit(marked, F.col("source"), filters, {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors of its label each vector nearly equals, and the first of its group, which is kept."""
+    found = cross_polytope.near_groups(_table(spark, data_dir, "embeddings"), least=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
