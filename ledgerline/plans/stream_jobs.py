@@ -39,7 +39,8 @@ from ledgerline.sources.messages import (
     stage_segments,
     stream_messages,
 )
-from ledgerline.sources.tables import BatchTable, SnapshotTable, TableSpace, drop_table, remove_folder, written
+from ledgerline.sources.keyed import ADD, KeyedTable, newest, stream_id
+from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, written
 from ledgerline.streaming import corrections
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.control import append_to_table, drain, for_each_batch, progress_rows, stop_after_batches
@@ -152,7 +153,7 @@ def rewards_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     space, target, width = _with_rewards(spark, data_dir, "rewards_state")
     stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     drain(P.rewards_stateful(stream, target, space.checkpoint(P.REWARDS_TABLE)))
-    return P.read_rewards(spark, target)
+    return target.read(spark)
 
 
 def rewards_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ def rewards_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     space, target, width = _with_rewards(spark, data_dir, "rewards_add")
     stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
     drain(P.rewards_incremental(stream, target, space.checkpoint(P.REWARDS_TABLE)))
-    return P.read_rewards(spark, target)
+    return target.read(spark)
 
 
 class InjectedFailure(RuntimeError):
@@ -183,13 +184,12 @@ def rewards_replay_after_failure(spark: SparkSession, data_dir: str, fail_batch:
         if "stopped after writing batch" not in str(err):
             raise
     drain(P.rewards_incremental(P.read_bronze_stream(spark, space, width), target, ckpt))
-    return P.read_rewards(spark, target)
+    return target.read(spark)
 
 
-def _changes(spark: SparkSession, target: P.RewardsTable) -> DataFrame:
+def _changes(spark: SparkSession, target: KeyedTable) -> DataFrame:
     """What each micro-batch wrote to a rewards table."""
-    rows = target.changes.read(spark).where("batch_id >= 0")
-    return rows.select("batch_id", "CustomerCardNo", *(F.col(m).cast("decimal(18,2)").alias(m) for m in P.REWARD_MEASURES))
+    return target.changes(spark).select("batch_id", "CustomerCardNo", *(F.col(m).cast("decimal(18,2)").alias(m) for m in P.REWARD_MEASURES))
 
 
 def customer_totals_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def silver_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     rewards = P.rewards_stateful(stream, target, space.checkpoint(P.REWARDS_TABLE))
     drain(items)
     drain(rewards)
-    return P.read_rewards(spark, target)
+    return target.read(spark)
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,24 +292,23 @@ def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     rewards = P.rewards_incremental(stream, target, space.checkpoint(P.REWARDS_TABLE))
     drain(items)
     drain(rewards)
-    return P.read_rewards(spark, target)
+    return target.read(spark)
 
 
 def invoice_latest_upsert(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
-    """One row per invoice number, its latest version. Each batch writes the latest versions it
-    brings; readers keep the newest of all batches, so an older one that arrives later never wins.
+    """One row per invoice number, its latest version. Each batch upserts the latest versions it
+    brings into table ``invoices_latest``, where an older one that arrives later never wins.
     With ``segments``, the messages arrive in as many micro-batches."""
     space = TableSpace.fresh(spark, "latest")
     staged, width = stage_topic(spark, data_dir, space, segments) if segments else (message_topic(data_dir), None)
     drain(P.ingest_bronze(spark, staged, space, keep=corrections.POSITION, max_files_per_trigger=width))
     stream = P.read_bronze_stream(spark, space, max_files_per_trigger=width)
-    fields = latest_invoices(stream).schema.fields
-    versions = BatchTable(spark, space, "invoices_latest", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
-    drain(for_each_batch(stream, lambda batch, i: versions.write(latest_invoices(batch), i), space.checkpoint("invoices_latest"), mode="append"))
-    columns = ["timestamp", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount", "PaymentMethod", "InvoiceLineItems"]
-    newest = F.max_by(F.struct(*columns), F.struct("timestamp", "partition", "offset")).alias("_newest")
-    found = versions.read(spark).groupBy("InvoiceNumber").agg(newest, F.sum("n_versions").alias("n_versions"))
-    return found.select("InvoiceNumber", "_newest.*", "n_versions")
+    fields = [f for f in latest_invoices(stream).schema.fields if f.name != "InvoiceNumber"]
+    columns = {f.name: (f.dataType.simpleString(),) * 2 for f in fields}
+    rule = {**dict.fromkeys(columns, newest(*corrections.ORDER)), "n_versions": ADD}
+    table = KeyedTable(spark, space, "invoices_latest", "InvoiceNumber", columns, {"newest": rule})
+    drain(for_each_batch(stream, lambda batch, i: table.upsert(latest_invoices(batch), "newest", stream_id(batch), i), space.checkpoint("invoices_latest"), mode="append"))
+    return table.read(spark).select("InvoiceNumber", "timestamp", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount", "PaymentMethod", "InvoiceLineItems", "n_versions")
 
 
 def trades_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:

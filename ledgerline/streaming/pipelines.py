@@ -7,7 +7,6 @@ its own checkpoint. Transformations are the same functions the batch jobs use.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,12 @@ from ledgerline.operators.invoices import decode_envelope, explode_line_items
 from ledgerline.operators.quarantine import quarantined
 from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
 from ledgerline.operators.trades import flagged_trades, normalize_trades
-from ledgerline.operators.upsert import upsert_additive, upsert_replace
+from ledgerline.operators.upsert import upsert_replace
 from ledgerline.operators.windows import window_totals
+from ledgerline.sources.keyed import ADD, REPLACE, KeyedTable, stream_id
 from ledgerline.sources.messages import Topic, stream_messages
-from ledgerline.sources.tables import BatchTable, SnapshotTable, TableSpace
-from ledgerline.streaming.control import append_to_table, for_each_batch
+from ledgerline.sources.tables import SnapshotTable, TableSpace
+from ledgerline.streaming.control import append_to_table, for_each_batch, state_on_disk
 
 BRONZE_TABLE = "invoices_bz_layer"
 SILVER_TABLE = "invoices_slvr_layer_transformed"
@@ -116,70 +116,43 @@ def write_line_items(
     )
 
 
-@dataclass(frozen=True)
-class RewardsTable:
-    """Customer rewards: the totals it started with, and what each micro-batch changed.
+def rewards_target(spark: SparkSession, space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> KeyedTable:
+    """The customer-rewards table, created from ``initial`` (or empty) when absent.
 
-    A batch writes only the cards it changes, under its id, so a replayed batch replaces its own
-    rows. Readers combine the changes with the starting totals (``read_rewards``). Totals are kept
-    exact (rewards with four decimals).
-    """
-
-    initial: BatchTable
-    changes: BatchTable
-
-
-def rewards_target(spark: SparkSession, space: TableSpace, initial: DataFrame | None = None, name: str = REWARDS_TABLE) -> RewardsTable:
-    """The customer-rewards table, created from ``initial`` (or empty) when absent."""
-    columns = "CustomerCardNo string, total_amount decimal(28,2), total_rewards decimal(30,4)"
-    start = BatchTable(spark, space, f"{name}_initial", columns)
-    if initial is not None and start.read(spark).isEmpty():
-        start.write(_exact_measures(initial), 0)
-    return RewardsTable(start, BatchTable(spark, space, f"{name}_changes", f"{columns}, replaces boolean"))
-
-
-def read_rewards(spark: SparkSession, target: RewardsTable) -> DataFrame:
-    """The current rewards of all cards, rounded half up to decimal(18,2)."""
-    changes = target.changes.read(spark)
-    if changes.agg(F.max("replaces")).first()[0]:
-        newest = changes.groupBy("CustomerCardNo").agg(F.max_by(F.struct(*REWARD_MEASURES), "batch_id").alias("_new"))
-        merged = upsert_replace(target.initial.read(spark), newest.select("CustomerCardNo", "_new.*"), "CustomerCardNo", REWARD_MEASURES)
-    else:
-        added = changes.groupBy("CustomerCardNo").agg(*(F.sum(m).alias(m) for m in REWARD_MEASURES))
-        merged = upsert_additive(target.initial.read(spark), added, "CustomerCardNo", REWARD_MEASURES)
-    return merged.select("CustomerCardNo", *(F.col(m).cast("decimal(18,2)").alias(m) for m in REWARD_MEASURES))
-
-
-def _exact_measures(df: DataFrame) -> DataFrame:
-    return df.select(
-        "CustomerCardNo",
-        F.col("total_amount").cast("decimal(28,2)").alias("total_amount"),
-        F.col("total_rewards").cast("decimal(30,4)").alias("total_rewards"),
-    )
+    It keeps exact totals (rewards with four decimals) and shows them rounded half up to cents."""
+    columns = {"total_amount": ("decimal(28,2)", "decimal(18,2)"), "total_rewards": ("decimal(30,4)", "decimal(18,2)")}
+    kinds = {"add": dict.fromkeys(columns, ADD), "replace": dict.fromkeys(columns, REPLACE)}
+    return KeyedTable(spark, space, name, "CustomerCardNo", columns, kinds, initial)
 
 
 def rewards_stateful(
     bronze_stream: DataFrame,
-    target: RewardsTable,
+    target: KeyedTable,
     checkpoint: str,
     *,
     trigger: dict | None = None,
     name: str = "rewards-stateful",
 ) -> StreamingQuery:
     """Running card totals kept in Spark state (update mode); each batch replaces the changed
-    cards' rows in the target. State grows with the number of cards (no watermark can evict
-    lifetime totals); use the RocksDB state store for many keys."""
+    cards' rows in the target. State grows with the number of cards, as no watermark can evict
+    lifetime totals, so it is kept in RocksDB, on disk."""
     totals = customer_totals_exact(bronze_stream.select("CustomerCardNo", "TotalAmount"))
+    with state_on_disk(bronze_stream.sparkSession):
+        return for_each_batch(totals, lambda batch, i: target.upsert(batch, "replace", stream_id(batch), i), checkpoint, name=name, mode="update", trigger=trigger)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        target.changes.write(_exact_measures(batch).withColumn("replaces", F.lit(True)), batch_id)
 
-    return for_each_batch(totals, replace, checkpoint, name=name, mode="update", trigger=trigger)
+def rewards_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The exact card totals that the state of ``rewards_stateful`` holds, read from its checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    sums = F.col("value").cast("struct<amount: decimal(28,2), no_amount: boolean, rewards: decimal(30,4), no_rewards: boolean>")
+    return state.select("key.CustomerCardNo", sums.alias("s")).select(
+        "CustomerCardNo", F.when(~F.col("s.no_amount"), F.col("s.amount")).alias("total_amount"), F.when(~F.col("s.no_rewards"), F.col("s.rewards")).alias("total_rewards")
+    )
 
 
 def rewards_incremental(
     bronze_stream: DataFrame,
-    target: RewardsTable,
+    target: KeyedTable,
     checkpoint: str,
     *,
     trigger: dict | None = None,
@@ -193,7 +166,7 @@ def rewards_incremental(
     rows = bronze_stream.select("CustomerCardNo", "TotalAmount")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        target.changes.write(_exact_measures(customer_totals_exact(batch)).withColumn("replaces", F.lit(False)), batch_id)
+        target.upsert(customer_totals_exact(batch), "add", stream_id(batch), batch_id)
         if after_write:
             after_write(batch_id)
 

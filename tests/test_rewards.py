@@ -55,7 +55,7 @@ def _run_both(spark, space, target_initial):
         target = P.rewards_target(spark, space, target_initial, name=f"rewards_{kind}")
         drain(fn(P.read_bronze_stream(spark, space, 1), target, space.checkpoint(f"rewards_{kind}")))
         out[kind] = sorted(
-            ((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in P.read_rewards(spark, target).collect()),
+            ((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in target.read(spark).collect()),
             key=str,
         )
     return out
@@ -104,7 +104,7 @@ def test_replayed_batch_is_applied_once(spark):
     with pytest.raises(Exception):
         drain(P.rewards_incremental(P.read_bronze_stream(spark, space, 1), target, ckpt, after_write=crash))
     drain(P.rewards_incremental(P.read_bronze_stream(spark, space, 1), target, ckpt))
-    got = sorted((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in P.read_rewards(spark, target).collect())
+    got = sorted((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in target.read(spark).collect())
     assert got == [("C1", Decimal("55670.00"), Decimal("1111.40")), ("C9", Decimal("55570.00"), Decimal("1111.40"))]
 
 
