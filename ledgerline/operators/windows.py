@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _seconds(duration: str) -> int:
+def seconds(duration: str) -> int:
+    """The length of a duration such as ``15 minutes``."""
     n, unit = duration.split()
     mult = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
     return int(n) * mult[unit.rstrip("s")]
@@ -107,13 +108,13 @@ def arrival_watermark(df: DataFrame, time_col: str, order_col: str, delay: str,
     """Add ``out_col``: the watermark a row arrived under, when each distinct ``order_col``
     value is one micro-batch - the largest event time of earlier arrivals minus ``delay``."""
     out = prior_max(df, order_col, time_col, "_prior")
-    return out.withColumn(out_col, F.col("_prior") - F.expr(f"INTERVAL {_seconds(delay)} SECONDS")).drop("_prior")
+    return out.withColumn(out_col, F.col("_prior") - F.expr(f"INTERVAL {seconds(delay)} SECONDS")).drop("_prior")
 
 
 def window_ends(time_col: Column, duration: str, slide: str | None = None) -> list[Column]:
     """End times of every epoch-aligned window holding ``time_col``, earliest first."""
-    step = _seconds(slide or duration)
-    n = _seconds(duration) // step
+    step = seconds(slide or duration)
+    n = seconds(duration) // step
     secs = F.unix_seconds(time_col)
     first_end = (F.floor(secs / F.lit(step)) + F.lit(1)) * F.lit(step)
     return [F.timestamp_seconds(first_end + F.lit(k * step)) for k in range(n)]

@@ -283,18 +283,6 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Event time
 
 
-def trade_arrival_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each insert time of the trades, the watermark a stream reading one insert per
-    micro-batch runs under: the latest event time inserted before it, minus the delay."""
-    t = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
-    marked = arrival_watermark(t, "created_time", "ingested_at", DELAY)
-    return marked.groupBy("ingested_at").agg(
-        F.max("watermark").alias("watermark"),
-        F.max("created_time").alias("max_event_time"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
 def trade_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade beside the start and end of every sliding window holding it (three per
     trade); a trade without a readable time is in none."""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.codec import json_string_field
-from ledgerline.functions.money import sum_cents
+from ledgerline.functions.money import cents
 from ledgerline.functions.timefmt import epoch_ms_to_timestamp
+from ledgerline.operators.invoices import decode_envelope
 from ledgerline.operators.totals import buy_sell_sums
 from ledgerline.operators.trades import normalize_trades
 from ledgerline.operators.reconcile import reconcile
@@ -39,11 +40,12 @@ from ledgerline.sources.messages import (
     stage_segments,
     stream_messages,
 )
-from ledgerline.sources.keyed import ADD, KeyedTable, newest, stream_id
-from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, written
+from ledgerline.sources.keyed import ADD, KeyedTable, newest
+from ledgerline.sources.tables import SnapshotTable, TableSpace, drop_table, remove_folder, stream_id, written
 from ledgerline.streaming import corrections
 from ledgerline.streaming import pipelines as P
-from ledgerline.streaming.control import append_to_table, drain, for_each_batch, progress_rows, stop_after_batches
+from ledgerline.streaming.closing import closed_windows
+from ledgerline.streaming.control import ProgressLog, append_to_table, drain, for_each_batch, stop_after_batches
 
 DEFAULT_START_MS = 1773619200000  # 2026-03-16 00:00 UTC
 
@@ -331,15 +333,26 @@ def _by_arrival(rows: DataFrame, order_col: str, space: TableSpace, start: Calla
         drain(start(spark.readStream.schema(rows.schema).parquet(path)))
 
 
-def trade_summary(spark: SparkSession, data_dir: str, slide: str | None = None, appends: int = 3) -> DataFrame:
-    """Buy and sell totals of closed 15-minute windows, appended to a table by a stream under a
-    30-minute watermark, which stops and resumes while the trades arrive."""
-    space = TableSpace.fresh(spark, "trade_windows")
+def trade_windows(trades: DataFrame, space: TableSpace, slide: str | None = None) -> StreamingQuery:
+    """Append buy and sell totals of closed 15-minute windows, under a 30-minute watermark."""
+    sums = {"total_buy": (F.col("buy_amount"), "decimal(22,2)"), "total_sell": (F.col("sell_amount"), "decimal(22,2)")}
+    rows = normalize_trades(trades, keep=("ingested_at",))
     table = P.SLIDING_TABLE if slide else P.TUMBLING_TABLE
-    trades = normalize_trades(inputs.trades(spark, data_dir), keep=("ingested_at",))
-    rows = written(arrival_watermark(trades, "created_time", "ingested_at", DELAY), "arrivals")
-    _by_arrival(rows, "ingested_at", space, lambda s: P.closed_windows(s, space, table, "created_time", DELAY, WINDOW, buy_sell_sums(), slide=slide), appends)
-    return spark.table(space.table(table))
+    return closed_windows(rows, space, table, "created_time", "ingested_at", sums, delay=DELAY, duration=WINDOW, slide=slide)
+
+
+def trade_summary(spark: SparkSession, data_dir: str, slide: str | None = None) -> DataFrame:
+    """Buy and sell totals of closed 15-minute windows, appended to a table by a stream of the trades."""
+    space = TableSpace.fresh(spark, "trade_windows")
+    drain(trade_windows(trades_stream(spark, data_dir), space, slide))
+    return spark.table(space.table(P.SLIDING_TABLE if slide else P.TUMBLING_TABLE))
+
+
+def trade_summary_resumed(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """``trade_summary`` by a stream that stops and resumes while the trades arrive."""
+    space = TableSpace.fresh(spark, "trade_restart")
+    _by_arrival(inputs.trades(spark, data_dir), "ingested_at", space, lambda s: trade_windows(s, space), appends)
+    return spark.table(space.table(P.TUMBLING_TABLE))
 
 
 def trade_summary_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +389,7 @@ def bronze_without_copies(spark: SparkSession, data_dir: str, appends: int = 3)
     """Bronze without resent messages, by a stream that stops and resumes while the messages arrive."""
     space = TableSpace.fresh(spark, "bronze_once")
     _by_arrival(read_messages(spark, message_topic(data_dir)), "timestamp", space, lambda s: corrections.bronze_without_copies(s, space), appends)
-    return spark.table(space.table("bronze_once")).drop("batch_id")
+    return spark.table(space.table("bronze_once")).drop("stream", "batch_id")
 
 
 def _from_bronze(spark: SparkSession, data_dir: str, job: str, start: Callable[[DataFrame, TableSpace], StreamingQuery]) -> TableSpace:
@@ -394,7 +407,7 @@ def rewards_after_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of purchases with one card in two stores within 15 minutes."""
-    return spark.table(_from_bronze(spark, data_dir, "card_alerts", corrections.shared_card_alerts).table("card_alerts")).drop("batch_id")
+    return spark.table(_from_bronze(spark, data_dir, "card_alerts", corrections.shared_card_alerts).table("card_alerts")).drop("stream", "batch_id")
 
 
 def rescued_bronze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,14 +418,14 @@ def rescued_bronze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(space.table("rescued_fields"))
 
 
-def store_sales(spark: SparkSession, data_dir: str, duration: str = "15 minutes", slide: str | None = None, appends: int = 3) -> DataFrame:
-    """Closed sales windows per store over invoice time, appended to a table by a stream under a
-    30-minute watermark, messages arriving in message-time order."""
+def store_sales(spark: SparkSession, data_dir: str, duration: str = "15 minutes", slide: str | None = None) -> DataFrame:
+    """Closed sales windows per store over invoice time, appended to a table by a stream of the topic
+    under a 30-minute watermark."""
     space = TableSpace.fresh(spark, "store_windows")
-    sales = inputs.bronze(spark, data_dir).select("StoreID", "TotalAmount", "timestamp", epoch_ms_to_timestamp("CreatedTime").alias("event_time"))
-    rows = written(arrival_watermark(written(sales, "sales"), "event_time", "timestamp", DELAY), "arrivals")
-    aggs = [F.count(F.lit(1)).alias("n_invoices"), sum_cents("TotalAmount").alias("total_amount")]
-    _by_arrival(rows, "timestamp", space, lambda s: P.closed_windows(s, space, "store_sales", "event_time", DELAY, duration, aggs, slide=slide, keys=("StoreID",)), appends)
+    invoices = decode_envelope(stream_messages(spark, message_topic(data_dir)), ("timestamp",))
+    sales = invoices.select("StoreID", "TotalAmount", "timestamp", epoch_ms_to_timestamp("CreatedTime").alias("event_time"))
+    sums = {"n_invoices": (F.lit(1), "bigint"), "total_amount": (F.coalesce(cents("TotalAmount"), F.lit(0)), "decimal(18,2)")}
+    drain(closed_windows(sales, space, "store_sales", "event_time", "timestamp", sums, delay=DELAY, duration=duration, slide=slide, keys=("StoreID",)))
     return spark.table(space.table("store_sales"))
 
 
@@ -448,18 +461,62 @@ def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Per micro-batch progress of the bronze stream and the tumbling trade stream."""
+    """Per micro-batch progress of the bronze stream and the tumbling trade stream, from a log table."""
     space = TableSpace.fresh(spark, "progress")
     staged, width = stage_topic(spark, data_dir, space, segments)
-    bronze_q = drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
-    trades_path = space.path("trades")
-    inputs.trades(spark, data_dir).repartitionByRange(segments, "ingested_at").write.parquet(trades_path)
-    t_stream = spark.readStream.schema(TRADE).option("maxFilesPerTrigger", "1").parquet(trades_path)
-    trade_q = drain(P.trade_window_stream(t_stream, space))
-    rows = progress_rows(bronze_q) + progress_rows(trade_q)
-    schema = (
-        "query string, batch_id bigint, input_rows bigint, output_rows bigint, dropped_by_watermark bigint, "
-        "state_rows bigint, trigger_ms bigint, batch_ms bigint, watermark string"
+    with ProgressLog(spark, space.path("progress")) as log:
+        drain(P.ingest_bronze(spark, staged, space, max_files_per_trigger=width))
+        _by_arrival(inputs.trades(spark, data_dir), "ingested_at", space, lambda s: P.trade_window_stream(s, space), segments)
+    return log.read()
+
+
+def trade_watermarks(spark: SparkSession, data_dir: str, appends: int = 6) -> DataFrame:
+    """The watermark that Spark reports for each micro-batch of the trade windows, while the trades arrive in
+    ``appends`` parts: it trails the largest event time of the batches before by 30 minutes."""
+    space = TableSpace.fresh(spark, "watermarks")
+    with ProgressLog(spark, space.path("progress")) as log:
+        _by_arrival(inputs.trades(spark, data_dir), "ingested_at", space, lambda s: P.trade_window_stream(s, space), appends)
+    stamp = lambda c: F.to_timestamp(c).alias(c)
+    batches = log.read().where("input_rows > 0")
+    return batches.select("batch_id", "input_rows", stamp("latest_event"), stamp("watermark"), "dropped_by_watermark")
+
+
+def trade_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and busiest quarter hour of each trading day, from the closed 15-minute windows.
+
+    A second stream reads the windows as the first one closes them, and how far the trades have come, which
+    is its watermark: a day is written once it is over."""
+    space = TableSpace.fresh(spark, "trade_days")
+    drain(trade_windows(trades_stream(spark, data_dir), space))
+    closed = spark.readStream.schema("end timestamp, total_buy decimal(22,2), total_sell decimal(22,2), closed boolean, latest timestamp").parquet(space.path(P.TUMBLING_TABLE))
+    reached = F.when(F.col("closed"), F.col("end") - F.expr(f"INTERVAL {WINDOW}")).when(F.col("end").isNull(), F.col("latest") - F.expr(f"INTERVAL {DELAY}"))
+    windows = closed.withColumn("at", reached).where("at IS NOT NULL").withWatermark("at", "0 seconds")
+    turnover = F.when(F.col("closed"), F.coalesce("total_buy", F.lit(0)) + F.coalesce("total_sell", F.lit(0))).cast("decimal(22,2)")
+    days = windows.groupBy(F.window("at", "1 day").alias("day")).agg(
+        F.count_if("closed").alias("n_windows"), *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_buy", "total_sell")),
+        F.max(F.when(F.col("closed"), F.struct(turnover.alias("turnover"), (-F.unix_micros("at")).alias("before"), "at"))).alias("peak"),
     )
-    return spark.createDataFrame(rows, schema)
-
+    out = days.where("n_windows > 0").select(F.to_date("day.start").alias("trade_day"), "n_windows", "total_buy", "total_sell", F.col("peak.at").alias("peak_start"), F.col("peak.turnover").alias("peak_turnover"))
+    drain(append_to_table(out, space.table("trade_days"), space.checkpoint("trade_days")))
+    return spark.table(space.table("trade_days"))
+
+
+def rewards_restored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring an old backup of the rewards table up to date from the state that the rewards stream saved.
+
+    Bronze isn't read again, and the stream can go on from its checkpoint, into the restored table. Returns
+    the rows that were replaced or added, with their values before and after."""
+    space, lost, width = _with_rewards(spark, data_dir, "rewards_lost")
+    checkpoint = space.checkpoint(P.REWARDS_TABLE)
+    drain(P.rewards_stateful(P.read_bronze_stream(spark, space, max_files_per_trigger=width), lost, checkpoint))
+
+    backup = inputs.reward_balances(spark, data_dir)
+    restored = P.rewards_target(spark, space, backup, name=f"{P.REWARDS_TABLE}_restored")
+    saved = P.rewards_in_state(spark, checkpoint)
+    restored.upsert(saved, "replace")
+    old = backup.select(F.col("CustomerCardNo").alias("card"), *(F.col(c).cast("decimal(18,2)").alias(f"old_{c.removeprefix('total_')}") for c in P.REWARD_MEASURES), F.lit(True).alias("there"))
+    new = saved.select("CustomerCardNo", *(F.col(c).cast("decimal(18,2)").alias(c) for c in P.REWARD_MEASURES))
+    both = new.join(old, new.CustomerCardNo.eqNullSafe(old.card), "left")
+    same = F.col("there") & F.col("old_amount").eqNullSafe(F.col("total_amount")) & F.col("old_rewards").eqNullSafe(F.col("total_rewards"))
+    change = F.when(F.col("there"), "replaced").otherwise("added").alias("change")
+    return both.where(~F.coalesce(same, F.lit(False))).select("CustomerCardNo", change, "old_amount", "old_rewards", "total_amount", "total_rewards")

@@ -145,7 +145,3 @@ class KeyedTable:
             UNION ALL
             SELECT {key}, {", ".join(to(c, c) for c in self.columns)} FROM new LEFT ANTI JOIN {old} AS old ON old.{key} <=> new.{key}"""
 
-
-def stream_id(batch: DataFrame) -> str:
-    """The id of the streaming query that handed over ``batch``. It lasts as long as the query's checkpoint."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"

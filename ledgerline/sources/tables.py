@@ -134,26 +134,44 @@ class SnapshotTable:
             self.write(initial, -1)
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the streaming query that handed over ``batch``. It lasts as long as the query's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 class BatchTable:
-    """An append-only table with one folder per micro-batch.
+    """An append-only table with one folder per stream and micro-batch.
 
-    A replayed batch replaces its own rows and reads only earlier batches, so it changes nothing.
-    Each batch writes its own rows, however large the table is. The table can be queried by name.
+    A batch that is replayed finds its rows written and changes nothing, while a stream with a new
+    checkpoint adds to what is there. Each batch writes its own rows, however large the table is. The
+    table can be queried by name; ``shown`` may say which rows and columns that gives.
     """
 
-    def __init__(self, spark: SparkSession, space: TableSpace, name: str, columns: str):
+    def __init__(self, spark: SparkSession, space: TableSpace, name: str, columns: str, shown: str = "SELECT * FROM {rows}"):
         self.path = space.path(name)
         self.columns = columns
-        try:
-            spark.read.parquet(self.path)
-        except AnalysisException:
+        if not spark.catalog.tableExists(space.table(name)):
             self.write(spark.createDataFrame([], columns), -1)
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {space.table(name)} AS SELECT * FROM parquet.`{self.path}`")
+            spark.sql(f"CREATE VIEW {space.table(name)} AS {shown.format(rows=f'parquet.`{self.path}`')}")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        folder = f"{self.path}/stream={stream_id(rows)}/batch_id={batch_id}"
+        if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(folder)
 
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
-        """All rows, or those of batches before ``below``, with their ``batch_id``."""
-        rows = spark.read.schema(f"{self.columns}, batch_id long").parquet(self.path)
-        return rows if below is None else rows.where(F.col("batch_id") < below)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, with their ``stream`` and ``batch_id``."""
+        return spark.read.schema(f"{self.columns}, stream string, batch_id long").parquet(self.path)
+
+    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that were there when ``batch`` came, whether or not it is replayed."""
+        return self.read(batch.sparkSession).where((F.col("stream") != stream_id(batch)) | (F.col("batch_id") < batch_id)).drop("stream")
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What the stream of ``batch`` wrote in ``batch_id``."""
+        return self.read(batch.sparkSession).where((F.col("stream") == stream_id(batch)) & (F.col("batch_id") == batch_id)).drop("stream", "batch_id")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def _writer(df: DataFrame, checkpoint: str, name: str | None, mode: str, trigger: dict | None):
@@ -114,25 +115,72 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 6
     return len(seen)
 
 
-def progress_rows(query: StreamingQuery) -> list[dict]:
-    """Per micro-batch figures of a query: batch id, rows in and out, rows dropped as late
-    and durations. Spark keeps the latest ``spark.sql.streaming.numRecentProgressUpdates`` of them."""
-    out = []
-    for p in map(_as_dict, query.recentProgress):
-        dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
-        state_rows = sum(int(s.get("numRowsTotal", 0)) for s in p.get("stateOperators", []))
-        written = (p.get("observedMetrics") or {}).get("written")
-        out.append(
-            {
-                "query": p.get("name") or "",
-                "batch_id": int(p["batchId"]),
-                "input_rows": int(p.get("numInputRows", 0)),
-                "output_rows": int(written["rows"]) if written else 0,
-                "dropped_by_watermark": dropped,
-                "state_rows": state_rows,
-                "trigger_ms": int((p.get("durationMs") or {}).get("triggerExecution", 0)),
-                "batch_ms": int((p.get("durationMs") or {}).get("addBatch", 0)),
-                "watermark": (p.get("eventTime") or {}).get("watermark"),
-            }
-        )
-    return out
+def progress_row(progress: dict) -> dict:
+    """Figures of one micro-batch: rows in and out, rows dropped as late, durations in milliseconds, and the
+    watermark and largest event time that Spark reports."""
+    state = progress.get("stateOperators", [])
+    durations, event_time = progress.get("durationMs") or {}, progress.get("eventTime") or {}
+    written = (progress.get("observedMetrics") or {}).get("written")
+    return {
+        "query": progress.get("name") or "",
+        "run_id": str(progress["runId"]),
+        "batch_id": int(progress["batchId"]),
+        "input_rows": int(progress.get("numInputRows", 0)),
+        "output_rows": int(written["rows"]) if written else 0,
+        "dropped_by_watermark": sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in state),
+        "state_rows": sum(int(s.get("numRowsTotal", 0)) for s in state),
+        "trigger_ms": int(durations.get("triggerExecution", 0)),
+        "batch_ms": int(durations.get("addBatch", 0)),
+        "watermark": event_time.get("watermark"),
+        "latest_event": event_time.get("max"),
+    }
+
+
+PROGRESS = (
+    "query string, run_id string, batch_id bigint, input_rows bigint, output_rows bigint, dropped_by_watermark bigint, "
+    "state_rows bigint, trigger_ms bigint, batch_ms bigint, watermark string, latest_event string"
+)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Appends the figures of each micro-batch to a Parquet table, a few dozen batches at a time.
+
+    Spark itself keeps only a query's latest 100. Use it as a context: what runs inside is logged, and the
+    table is whole when the context ends."""
+
+    def __init__(self, spark: SparkSession, path: str, every: int = 50):
+        self.spark, self.path, self.every = spark, path, every
+        self.rows: list[dict] = []
+        self.running: set[str] = set()
+        self.lock = threading.Lock()
+
+    def onQueryStarted(self, event) -> None:
+        self.running.add(str(event.runId))
+
+    def onQueryProgress(self, event) -> None:
+        self.rows.append(progress_row(json.loads(event.progress.json)))
+        if len(self.rows) >= self.every:
+            self.flush()
+
+    def onQueryTerminated(self, event) -> None:
+        self.running.discard(str(event.runId))
+
+    def flush(self) -> None:
+        with self.lock:
+            rows, self.rows = self.rows, []
+            if rows:
+                self.spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(PROGRESS).parquet(self.path)
+
+    def __enter__(self) -> "ProgressLog":
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        deadline = time.monotonic() + 60
+        while self.running and time.monotonic() < deadline:  # events come a little after a query has ended
+            time.sleep(0.05)
+        self.spark.streams.removeListener(self)
+        self.flush()

@@ -42,7 +42,7 @@ def bronze_without_copies(messages: DataFrame, space: TableSpace, delay: str = "
         payload = F.struct(*(c for c in rows.columns if c not in ("InvoiceNumber", "CreatedTime")))
         firsts = rows.groupBy("InvoiceNumber", "CreatedTime", _own_group()).agg(F.min_by(payload, F.struct(*ORDER)).alias("_first"))
         firsts = firsts.select("InvoiceNumber", "CreatedTime", "_first.*").select(rows.columns)
-        recent = kept.read(batch.sparkSession, below=batch_id).where(F.col("timestamp") >= F.lit(since) - bound)
+        recent = kept.before(batch, batch_id).where(F.col("timestamp") >= F.lit(since) - bound)
         recent = recent.select(F.col("InvoiceNumber").alias("_n"), F.col("CreatedTime").alias("_c"), F.col("timestamp").alias("_t"))
         same = (F.col("InvoiceNumber") == F.col("_n")) & F.col("CreatedTime").eqNullSafe(F.col("_c"))
         near = F.col("timestamp").between(F.col("_t") - bound, F.col("_t") + bound)
@@ -71,14 +71,14 @@ def amended_rewards(bronze: DataFrame, space: TableSpace) -> StreamingQuery:
         WHERE n_invoices > 0""")
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        s, order = batch.sparkSession, F.struct(*ORDER)
+        order = F.struct(*ORDER)
         newest = batch.groupBy("InvoiceNumber", _own_group()).agg(F.max(order).alias("_at"), F.max_by(F.struct("CustomerCardNo", "TotalAmount"), order).alias("now"))
-        known = versions.read(s, below=batch_id).join(newest.select("InvoiceNumber"), "InvoiceNumber", "left_semi")
+        known = versions.before(batch, batch_id).join(newest.select("InvoiceNumber"), "InvoiceNumber", "left_semi")
         known = known.groupBy(F.col("InvoiceNumber").alias("_n")).agg(F.max(order).alias("_known"), F.max_by("now", order).alias("before"))
         newer = newest.join(known, F.col("InvoiceNumber") == F.col("_n"), "left").where(F.col("_known").isNull() | (F.col("_at") > F.col("_known")))
         versions.write(newer.select("InvoiceNumber", "_at.*", "now", "before"), batch_id)
 
-        written = versions.read(s).where(F.col("batch_id") == batch_id)
+        written = versions.of(batch, batch_id)
         counted = written.select("now.*", F.lit(1).alias("sign")).unionAll(written.where("before IS NOT NULL").select("before.*", F.lit(-1)))
         amount = F.coalesce(F.sum(cents("TotalAmount") * F.col("sign")), F.lit(0)).cast("decimal(28,2)")
         n_amounts = F.coalesce(F.sum(F.when(cents("TotalAmount").isNotNull(), F.col("sign"))), F.lit(0))
@@ -100,12 +100,11 @@ def shared_card_alerts(bronze: DataFrame, space: TableSpace, within_ms: int = 15
     slot = F.expr(f"CreatedTime div {within_ms}")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         found = batch.select(*use).dropna().distinct()
-        uses.write(found.join(uses.read(s, below=batch_id), use, "left_anti"), batch_id)
-        known = uses.read(s, below=batch_id + 1)
-        a = known.where(F.col("batch_id") == batch_id).select("CustomerCardNo", F.struct("CreatedTime", "InvoiceNumber", "StoreID").alias("a"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-        b = known.select("CustomerCardNo", F.struct("CreatedTime", "InvoiceNumber", "StoreID").alias("b"), slot.alias("slot"), (F.col("batch_id") < batch_id).alias("old"))
+        uses.write(found.join(uses.before(batch, batch_id), use, "left_anti"), batch_id)
+        known = uses.before(batch, batch_id).withColumn("old", F.lit(True)).unionByName(uses.of(batch, batch_id).withColumn("old", F.lit(False)), allowMissingColumns=True)
+        a = known.where(~F.col("old")).select("CustomerCardNo", F.struct("CreatedTime", "InvoiceNumber", "StoreID").alias("a"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+        b = known.select("CustomerCardNo", F.struct("CreatedTime", "InvoiceNumber", "StoreID").alias("b"), slot.alias("slot"), "old")
         differ = (F.col("a.StoreID") != F.col("b.StoreID")) & (F.col("a.InvoiceNumber") != F.col("b.InvoiceNumber"))
         near = F.abs(F.col("a.CreatedTime") - F.col("b.CreatedTime")) <= within_ms
         pairs = a.join(b, ["CustomerCardNo", "slot"]).where(differ & near & (F.col("old") | (F.col("a") < F.col("b"))))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,9 @@ from ledgerline.operators.totals import buy_sell_sums, customer_totals_exact
 from ledgerline.operators.trades import flagged_trades, normalize_trades
 from ledgerline.operators.upsert import upsert_replace
 from ledgerline.operators.windows import window_totals
-from ledgerline.sources.keyed import ADD, REPLACE, KeyedTable, stream_id
+from ledgerline.sources.keyed import ADD, REPLACE, KeyedTable
 from ledgerline.sources.messages import Topic, stream_messages
-from ledgerline.sources.tables import SnapshotTable, TableSpace
+from ledgerline.sources.tables import SnapshotTable, TableSpace, stream_id
 from ledgerline.streaming.control import append_to_table, for_each_batch, state_on_disk
 
 BRONZE_TABLE = "invoices_bz_layer"
@@ -202,32 +202,6 @@ def trade_windows_rewritten(trades_stream: DataFrame, target: SnapshotTable, che
     return for_each_batch(summary, target.write, checkpoint, mode="complete", trigger=trigger)
 
 
-def closed_windows(
-    arrivals: DataFrame,
-    space: TableSpace,
-    table: str,
-    time_col: str,
-    delay: str,
-    duration: str,
-    aggs: list[Column],
-    *,
-    slide: str | None = None,
-    keys: tuple[str, ...] = (),
-) -> StreamingQuery:
-    """Append each window's totals to ``table`` once the watermark has passed its end.
-
-    ``arrivals`` brings the ``watermark`` under which each row arrived (see ``arrival_watermark``).
-    A row counts in those of its windows that end later, so the result does not depend on how many
-    arrivals share a micro-batch. They must come in order of arrival."""
-    marked = arrivals.withWatermark(time_col, delay)
-    rows = marked.withColumn("window", F.window(time_col, duration, slide))
-    counted = rows.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
-    totals = counted.groupBy("window", *keys).agg(*aggs)
-    names = [c for c in totals.columns if c not in ("window", *keys)]
-    out = totals.select(*keys, F.col("window.start").alias("start"), F.col("window.end").alias("end"), *names)
-    return append_to_table(out, space.table(table), space.checkpoint(table), name=f"windows:{space.database}.{table}")
-
-
 def quarantine_trades(
     trades_stream: DataFrame,
     space: TableSpace,

@@ -113,15 +113,3 @@ def test_derived_and_dropped_columns(spark, data_root):
     slim = B.slim_line_items(spark, data)
     assert "DeliveryAddress" not in slim.columns and "City" in slim.columns
     assert slim.count() == inputs.line_items(spark, data).count()
-
-
-def test_arrival_watermarks_by_brute_force(spark, data_root):
-    data = f"{data_root}/odd"
-    got = {r.ingested_at: r.watermark for r in B.trade_arrival_watermarks(spark, data).collect()}
-    rows = B.trades_appended(spark, data).select("created_time", "ingested_at").collect()
-    arrivals = sorted({r.ingested_at for r in rows if r.ingested_at is not None})
-    assert set(got) - {None} == set(arrivals)
-    for at in arrivals:
-        earlier = [r.created_time for r in rows if r.ingested_at is not None and r.ingested_at < at and r.created_time]
-        want = max(earlier) - dt.timedelta(minutes=30) if earlier else None
-        assert got[at] == want

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from compare import assert_same
 from ledgerline.operators.totals import customer_totals, customer_totals_exact
 from ledgerline.operators.upsert import upsert_additive, upsert_replace
 from ledgerline.operators.invoices import decode_envelope
+from ledgerline.plans import inputs, stream_jobs
 from ledgerline.plans.reference_sql import reference_sql
 from ledgerline.plans.reward_reports import reward_overflow_check
 from ledgerline.schemas import ENVELOPE, REWARDS
@@ -165,3 +167,17 @@ def test_overflow_check_flags_totals_past_the_old_columns(spark, tmp_path):
     got = sorted((r.CustomerCardNo, r.total_amount) for r in reward_overflow_check(spark, data_dir).collect())
     assert got == [("BIG", Decimal("100000001.00")), ("NEW", Decimal("150000000.00"))]
     assert_same(reward_overflow_check(spark, data_dir), reference_sql("reward_overflow_check"), data_dir)
+
+
+def test_rewards_are_restored_from_saved_state(spark, data_root):
+    data = f"{data_root}/odd"
+    changed = stream_jobs.rewards_restored(spark, data).collect()
+    want = stream_jobs.rewards_stateful(spark, data).collect()
+    rows = Counter((r.CustomerCardNo, r.total_amount, r.total_rewards) for r in inputs.reward_balances(spark, data).select(*REWARDS.names).collect())
+    cards = {card for card, _, _ in rows}
+    for r in changed:
+        assert r.change == ("replaced" if r.CustomerCardNo in cards else "added")
+        if r.change == "replaced":
+            rows[r.CustomerCardNo, r.old_amount, r.old_rewards] -= 1
+        rows[r.CustomerCardNo, r.total_amount, r.total_rewards] += 1
+    assert +rows == Counter(map(tuple, want)) and min(rows.values()) >= 0

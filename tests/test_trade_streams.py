@@ -1,12 +1,16 @@
 """The live trade window streams, fed insert by insert and drained after each insert."""
 
+import datetime as dt
 import uuid
+from collections import defaultdict
 
 import pytest
 
+from ledgerline.operators.trades import normalize_trades
+from ledgerline.plans import inputs, stream_jobs
 from ledgerline.schemas import TRADE
 from ledgerline.sources.tables import TableSpace
-from ledgerline.streaming.control import drain
+from ledgerline.streaming.control import ProgressLog, append_to_table, drain
 from ledgerline.streaming.pipelines import trade_window_stream
 
 # The staged inserts of the tumbling and sliding walkthroughs: (broker, HH:MM, type, amount).
@@ -20,7 +24,6 @@ BATCHES = {
 
 
 def _insert(spark, path, batch):
-    import datetime as dt
     from decimal import Decimal
 
     rows = [
@@ -80,10 +83,8 @@ def test_restart_keeps_state_and_writes_windows_once(spark, space):
 def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, space, tmp_path):
     """Made-up inserts with a bad time, an unknown side, a missing amount and a wrong date:
     the quarantine stream takes exactly those rows, and the summary stream still reads all."""
-    import datetime as dt
     from decimal import Decimal
 
-    from ledgerline.streaming.control import progress_rows
     from ledgerline.streaming.pipelines import TRADE_QUARANTINE_TABLE, TUMBLING_TABLE, quarantine_trades
 
     at = dt.datetime(2019, 2, 5, 12, 0)
@@ -97,10 +98,12 @@ def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, spa
     ]
     path = str(tmp_path / "trades")
     spark.createDataFrame(rows, TRADE).coalesce(1).write.parquet(path)
-    summary = drain(trade_window_stream(spark.readStream.schema(TRADE).parquet(path), space))
+    with ProgressLog(spark, space.path("progress"), every=1) as log:
+        drain(trade_window_stream(spark.readStream.schema(TRADE).parquet(path), space))
+    summary = log.read().collect()
     drain(quarantine_trades(spark.readStream.schema(TRADE).parquet(path), space))
-    assert sum(p["input_rows"] for p in progress_rows(summary)) == len(rows)
-    assert sum(p["output_rows"] for p in progress_rows(summary)) == spark.table(space.table(TUMBLING_TABLE)).count()
+    assert sum(p.input_rows for p in summary) == len(rows)
+    assert sum(p.output_rows for p in summary) == spark.table(space.table(TUMBLING_TABLE)).count()
     got = sorted(
         (r.created_time or "", r.reasons) for r in spark.table(space.table(TRADE_QUARANTINE_TABLE)).collect()
     )
@@ -111,3 +114,45 @@ def test_quarantine_beside_the_summary_keeps_every_row_in_the_summary(spark, spa
         ("2019-02-05 10:07:00", ["no_amount"]),
         ("2019-02-05 10:08:00", ["date_mismatch"]),
     ]
+
+
+def test_watermark_trails_the_latest_trade_of_earlier_batches(spark, data_root):
+    rows = stream_jobs.trade_watermarks(spark, f"{data_root}/odd", appends=4).orderBy("batch_id").collect()
+    assert len(rows) == 4 and rows[0].watermark.year == 1970
+    for i, row in enumerate(rows[1:], 1):
+        assert row.watermark == max(x.latest_event for x in rows[:i]) - dt.timedelta(minutes=30)
+
+
+def test_the_log_keeps_batches_that_spark_forgets(spark, space, data_root):
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    path = space.path("many")
+    spark.range(12).repartition(12).write.parquet(path)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", "1").parquet(path)
+    try:
+        with ProgressLog(spark, space.path("progress"), every=5) as log:
+            query = drain(append_to_table(stream, space.table("many"), space.checkpoint("many")))
+    finally:
+        spark.conf.unset(kept)
+    rows = [r for r in log.read().collect() if r.input_rows]
+    assert len(query.recentProgress) <= 2
+    assert len(rows) == len({r.batch_id for r in rows}) >= 8
+    assert sum(r.output_rows for r in rows) == 12
+
+
+def test_days_are_sums_of_their_closed_windows(spark, data_root):
+    data = f"{data_root}/odd"
+    days = {r.trade_day: r for r in stream_jobs.trade_day_summary(spark, data).collect()}
+    trades = normalize_trades(inputs.trades(spark, data))
+    end = trades.agg({"created_time": "max"}).first()[0] - dt.timedelta(minutes=30)
+    windows = defaultdict(list)
+    for w in stream_jobs.trade_summary(spark, data).collect():
+        windows[w.start.date()].append(w)
+    over = {d: ws for d, ws in windows.items() if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) <= end}
+    assert set(days) == set(over) and 0 < len(days) < len(windows)
+    turnover = lambda w: (w.total_buy or 0) + (w.total_sell or 0)
+    for d, ws in over.items():
+        peak = max(sorted(ws, key=lambda w: w.start), key=turnover)
+        totals = [sum(x for x in (getattr(w, c) for w in ws) if x is not None) for c in ("total_buy", "total_sell")]
+        row = days[d]
+        assert [row.n_windows, row.total_buy, row.total_sell, row.peak_start, row.peak_turnover] == [len(ws), *totals, peak.start, turnover(peak)]
