@@ -1,7 +1,9 @@
 """Mixing, packing, vectors, chats, licences and pages against brute force or exact round trips."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -128,12 +130,14 @@ PAGE = """<!DOCTYPE html><head><title>t</title><style>p{}</style><body><header>S
 
 
 def test_page_text():
-    assert site_trees.main_text(PAGE, set()) == "Title & more\nOne two three four\nfive <b> six\nx\ny"
-    assert site_trees.main_text(None, set()) == site_trees.main_text("", set()) == ""
+    assert site_trees.main_text(PAGE) == "Title & more\nOne two three four\nfive <b> six\nx\ny"
+    assert site_trees.main_text(None) == site_trees.main_text("") == ""
 
 
 STORY = "<p>The story is told here, in one long line.</p>"
 CARD = "<article>More</article>"
+#: A reader's comment, made up for the tests, and longer than the story.
+COMMENT = "Nice! But this goes on for much too long to be the story of this page, really."
 
 
 @pytest.mark.parametrize(
@@ -149,17 +153,65 @@ CARD = "<article>More</article>"
         f"<body><main>{STORY}</main><section>{CARD}</section>",
         f"<body><div>{STORY}</div><div class=related>{CARD}</div>",
         f"<body><article></article><main> </main><div>{STORY}</div>",
+        f'<body><article class="post category-reviews">{STORY}</article>',
+        f'<body><article class="post tag-social-media">{STORY}</article>',
+        f'<body><article><div class="entry-content banner-ad-free">{STORY}</div></article>',
+        f'<body><article><div class="entry-content ad-layout">{STORY}</div></article>',
+        f"<body><form><nav>Home</nav><main><article>{STORY}</article></main></form>",
+        f"<body><form><nav>Home</nav><div>{STORY}</div></form>",
+        f"<body><article>{STORY}<article class=comment>{COMMENT}</article></article>",
+        f'<body><article>{STORY}<section class="comment-list">{COMMENT}</section></article>',
+        f"<body><article>{STORY}<form><p>Write to us</form></article><form>Search<p>all</form>",
     ],
 )
 def test_main_text_is_found_wherever_it_is(page):
-    assert site_trees.main_text(page, set()) == "The story is told here, in one long line."
-
-
-def test_site_trees_drop_what_all_pages_share(spark):
-    page = lambda i: f"<body><div class=top>Our site</div><div class=text><p>Story {i} begins.</p><p>It ends {i * i}.</p></div><div>Call us</div></body>"
-    rows = [(i, f"https://A.example.org/{i}", page(i)) for i in range(20)] + [(99, None, page(99)), (100, "https://a.example.org/n", None)]
-    got = {x.row.page_id: x.text for x in site_trees.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Story 3 begins.\nIt ends 9." and got[99].startswith("Our site\nStory 99") and got[100] == ""
+    assert site_trees.main_text(page) == "The story is told here, in one long line."
+
+
+def test_deep_pages_take_linear_time():
+    assert site_trees.main_text("<div>" * 50000 + "</p>" * 50000 + "x") == "x"
+    texts = site_trees.main_text("<div>a" * 50000)
+    assert texts == "\n".join("a" * 50000)
+
+
+def _texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {x.row.page_id: x.text for x in site_trees.extract(pages).collect()}
+
+
+@pytest.mark.parametrize("n, templates", [(2, 1), (9, 1), (20, 1), (60, 6)])
+def test_site_trees_drop_what_all_pages_share(spark, n, templates):
+    page = lambda i: f"<body><div class=top{'abcdef'[i % templates]}>Our site</div><div class=text><p>Story {i} begins.</p><p>It ends {i * i}.</p></div><div>Call us</div></body>"
+    rows = [(i, f"https://A.example.org/{i}", page(i)) for i in range(n)] + [(99, None, page(99)), (100, "https://a.example.org/n", None)]
+    got = _texts(spark, rows)
+    assert all(got[i] == f"Story {i} begins.\nIt ends {i * i}." for i in range(n))
+    assert got[99].startswith("Our site\nStory 99") and got[100] == ""
+
+
+def test_shared_headings_of_articles_and_copies_stay(spark):
+    recipe = lambda i: f"<body><div>Our site</div><article><h2>Ingredients</h2><p>{i} eggs</p></article>"
+    copy = lambda i: f"<body><div class=post-{i}>One long story under many addresses</div><i>{i}</i>"
+    rows = [(i, "http://a.example/", recipe(i)) for i in range(12)] + [(i, "http://b.example/", copy(i)) for i in range(20, 23)]
+    got = _texts(spark, rows)
+    assert got[3] == "Ingredients\n3 eggs" and got[21] == "One long story under many addresses\n21"
+
+
+def test_importance_is_the_entropy_of_what_nodes_hold(spark):
+    rng = random.Random(5)
+    pages = [f"<body><div class=a>{rng.choice('xyz')}</div><div class=b><p>{rng.choice('uv')}</p>{'<ul><li>w</ul>' * rng.randrange(2)}</div>" for _ in range(30)]
+    found = [site_trees.features(site_trees.parse(x)) for x in pages]
+    names = ["page", "paths", "contents", "styles", "host"]
+    rows = [(i, *([x[k] for x in nodes] for k in (0, 2, 3)), "h") for i, nodes in enumerate(found)]
+    got = {x.path: x.importance for x in site_trees.importance(spark.createDataFrame(rows, names)).collect()}
+    held = {}
+    for nodes in found:
+        for path, _, content, style in nodes[1:]:
+            if content:
+                held.setdefault(path, []).append((content, style))
+    assert got.keys() == held.keys()
+    for path, both in held.items():
+        entropy = lambda values: -sum(c / len(values) * math.log(c / len(values), len(values)) for c in Counter(values).values()) if len(values) > 1 else 1.0
+        assert got[path] == pytest.approx(max(map(entropy, zip(*both))))
 
 
 @pytest.mark.parametrize(
