@@ -101,6 +101,9 @@ def assign(docs: DataFrame, size: Column, source: str = "source", key: str = "do
 
 
 def mixed(docs: DataFrame, size: Column, **options: object) -> DataFrame:
-    """The documents that training reads, in its order: each row of ``docs`` once for each use."""
+    """The documents that training reads, in its order: each row of ``docs`` once for each use.
+
+    A hash of the row decides between uses at one position.
+    """
     used = assign(docs, size, **options).select("row", F.explode("positions").alias("position"))
-    return used.orderBy("position").select("row.*")
+    return used.orderBy("position", F.xxhash64("row")).select("row.*")

@@ -16,8 +16,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training batches. One token is one word here."""
-    sized = checkpointed(_table(spark, data_dir, "documents").select("doc_id", word_count(F.col("text")).alias("n")))
-    packed = packing.pack(sized, F.col("n"), *packing.shuffled("doc_id"))
+    docs = _table(spark, data_dir, "documents")
+    sized = checkpointed(docs.select("doc_id", word_count(F.col("text")).alias("n"), F.xxhash64("text").alias("content")))
+    packed = packing.pack(packing.spans(sized, F.col("n")), *packing.shuffled("doc_id", "n", "content"))
     return packed.select("row.doc_id", "piece", "start", "length", "bucket", "batch", "slot")
 
 

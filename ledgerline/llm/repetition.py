@@ -42,8 +42,8 @@ class Rules:
     most_long_repeat_share: float = 0.2
     #: Length of the longest such repeat as a share of the text. This also finds a phrase said over and over.
     longest_repeat_share: float = 0.1
-    #: Length of the longest repeat in a text of any size.
-    longest_repeat: int = 1000
+    #: Words that may be said twice in a text of any length, on top of these shares: one short sentence.
+    free_repeat: int = 10
 
 
 def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -96,7 +96,7 @@ def judge(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFr
     v = whole.mapInArrow(measure, T.StructType([whole.schema["row"], T.StructField("verdict", verdict)]))
     x = F.col("verdict")
     failed = (x.n_words < rules.least_words) | (x.n_repeat_words > rules.most_repeat_share * x.n_words)
-    long = (x.longest_repeat >= rules.repeat_words) & (x.longest_repeat > rules.longest_repeat_share * x.n_words)
-    fits = (x.n_maximal_words <= rules.most_long_repeat_share * x.n_words) & ~long & (x.longest_repeat <= rules.longest_repeat)
-    judged = x.withField("base_failed", failed).withField("kept", ~failed & fits)
+    covered_fits = x.n_maximal_words <= rules.most_long_repeat_share * x.n_words + 2 * rules.free_repeat
+    longest_fits = x.longest_repeat <= rules.longest_repeat_share * x.n_words + rules.free_repeat
+    judged = x.withField("base_failed", failed).withField("kept", ~failed & covered_fits & longest_fits)
     return v.select("row.*", judged.alias("verdict"))

@@ -58,7 +58,7 @@ def test_boundaries_are_optimal():
 def test_batches_hold_every_token_once(spark):
     sizes = [None, 0, 1, 1, 100, 101, 250, 2048, *range(2, 60)]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "doc_id long, n long").withColumn("n", F.coalesce("n", F.lit(0)))
-    got = packing.pack(df, F.col("n"), *packing.shuffled("doc_id"), longest=100, buckets=4, budget=300).select("row.*", "start", "length", "bucket", "batch", "slot").collect()
+    got = packing.pack(packing.spans(df, F.col("n"), 100), *packing.shuffled("doc_id"), longest=100, buckets=4, budget=300).select("row.*", "start", "length", "bucket", "batch", "slot").collect()
     for i, n in enumerate(sizes):
         assert sorted(t for x in got if x.doc_id == i for t in range(x.start, x.start + x.length)) == list(range(n or 0))
     batches = {}
@@ -69,6 +69,39 @@ def test_batches_hold_every_token_once(spark):
     assert all(sorted(s) == list(range(len(s))) and b * len(s) <= 300 for (b, _), s in batches.items())
 
 
+def test_batches_do_not_depend_on_the_partitioning(spark):
+    r = random.Random(5)
+    rows = [(r.choice([None, 1, 2, 3]), r.randrange(1, 40)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "doc_id long, n long")
+    runs = [packing.pack(packing.spans(df.repartition(n), F.col("n"), 20), *packing.shuffled("doc_id", "n"), longest=20, budget=60).collect() for n in (1, 6)]
+    one, two = (Counter(map(str, x)) for x in runs)
+    assert one == two and sum(one.values()) > 500
+    places = [(x.bucket, x.batch, x.slot) for x in runs[0]]
+    assert len(set(places)) == len(places)
+
+
+def test_pieces_joined_together_are_the_text(spark):
+    r = random.Random(3)
+    code = "def f(x):\n\tif x:\n        return  'ä\u00a0b'\r\n\x0b"
+    texts = [None, "", " \n ", "one", "  lead", code * 50, *("".join(r.choices("ab é\n\t", k=r.randrange(300))) for _ in range(200))]
+    df = spark.createDataFrame(list(enumerate(texts)), "length long, text string")
+    got = {}
+    for x in sorted(packing.cut(df, longest=7).collect(), key=lambda x: (x.row.length, x.piece)):
+        got.setdefault(x.row.length, []).append((x.piece, x.length, x.text))
+    for i, text in enumerate(texts):
+        pieces, lengths, parts = zip(*got[i])
+        assert pieces == tuple(range(len(pieces))) and (parts == (None,) if text is None else "".join(parts) == text)
+        assert sum(lengths) == len((text or "").encode().split()) and set(lengths[:-1]) <= {7} and lengths[-1] <= 7
+        assert all(n == len((p or "").encode().split()) for n, p in zip(lengths, parts))
+
+
+def test_a_very_long_text_is_cut_lazily():
+    text = b"word\n" * 5_000_000
+    cuts = packing.cut_text(text, 2048)
+    assert next(cuts) == (2048, b"word\n" * 2048)
+    assert sum(n for n, _ in cuts) == 5_000_000 - 2048
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = (r.normal(size=(900, 8)) * r.uniform(0.1, 3, (900, 1))).astype("float32").tolist()
@@ -218,7 +251,7 @@ def test_importance_is_the_entropy_of_what_nodes_hold(spark):
     "run, schema",
     [
         (lambda d: curriculum.mixed(d, F.col("n")), "doc_id long, source string, n long"),
-        (lambda d: packing.pack(d, F.col("n"), *packing.shuffled("doc_id")), "doc_id long, n long"),
+        (lambda d: packing.pack(packing.spans(d, F.col("n")), *packing.shuffled("doc_id")), "doc_id long, n long"),
         (lambda d: vantage.nearest(d, F.lit(True)), "vec_id long, embedding array<float>"),
         (lambda d: chat.read_back(chat.format_turns(d)), "conv_id long, turn long, role string, text string"),
         (licenses.scan, "path string, text string"),

@@ -199,15 +199,17 @@ def test_long_repeats_reject_a_text(spark):
         "a passage twice": passage + new("a", 330) + passage,
         "a phrase over and over": new("a", 500) + ["buy", "it", "now"] * 30,
         "a line twice": line + new("a", 300) + line,
+        "a sentence twice in a short text": new("d", 10) + new("a", 35) + new("d", 10),
+        "a long chapter twice in a book": new("e", 1001) + new("a", 30000) + new("e", 1001),
         "no repeats": new("a", 600),
     }
     df = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id string, text string")
     kept = lambda **limits: {x.doc_id for x in repetition.judge(df, rules=repetition.Rules(**limits)).where("verdict.kept").collect()}
     assert not repetition.judge(df).where("verdict.base_failed").count()
-    assert kept() == {"a line twice", "no repeats"}
+    bad = {"a chapter twice", "a passage twice", "a phrase over and over"}
+    assert kept() == set(texts) - bad
     loose = {"most_long_repeat_share": 1, "longest_repeat_share": 1}
     assert kept(**loose) == set(texts)
-    assert kept(**loose, longest_repeat=200) == set(texts) - {"a chapter twice"}
     assert kept(**loose | {"most_long_repeat_share": 0.3}) == set(texts) - {"a chapter twice", "a passage twice"}
 
 
