@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import curriculum, fm_index, packing, repetition, simhash
-from ledgerline.llm.storage import dropping_shuffles
-from ledgerline.llm.text import WORD, word_count
+from ledgerline.llm.storage import dropping_shuffles, stored
+from ledgerline.llm.text import word_count
 from ledgerline.session import run_dir
 
+#: Words that a piece of a training batch may have.
 LONGEST = 2048
 
 
@@ -39,12 +40,14 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents in batches of similar length, filled in training order."""
-    pieces = packing.pack(docs, word_count(F.col("text")), *packing.as_stored(), longest=LONGEST)
-    words = F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), F.col("start").cast("int") + 1, LONGEST)
-    whole = (F.col("piece") == 0) & (F.col("length") < LONGEST)
-    text = F.when(whole, F.col("row.text")).otherwise(F.array_join(words, " ")).alias("text")
-    return pieces.select("row.doc_id", "row.source", "piece", "length", "bucket", "batch", "slot", text)
+    """Pieces of documents in batches of similar length, filled in training order.
+
+    The pieces of a document, joined in their order, are its text.
+    """
+    ordered = docs.select("doc_id", "source", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    pieces = stored(packing.cut(ordered, longest=LONGEST), "pieces")
+    packed = packing.pack(pieces, F.col("row.file"), [F.col("row.at")], longest=LONGEST)
+    return packed.select("row.doc_id", "row.source", "piece", "length", "bucket", "batch", "slot", "text")
 
 
 STAGES = [
