@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,14 +159,30 @@ def messages_from_lines(lines: DataFrame, topic_name: str = TOPIC, strict: bool
     )
 
 
-def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> DataFrame:
+def _next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The first offset after all messages of a Parquet topic export; 0 if there is none yet."""
+    try:
+        last = spark.read.schema("offset long").parquet(topic.path).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if last is None else last + 1
+
+
+def has_messages(spark: SparkSession, topic: Topic) -> bool:
+    """Whether anything was published to ``topic``; an export without files counts as empty."""
+    return topic.fmt == "kafka" or _next_offset(spark, topic) > 0
+
+
+def publish(messages: DataFrame, topic: Topic, partitions: int = 6, in_order: bool = False) -> DataFrame:
     """Write messages (key, value, file_name, line_no) to ``topic``, wait, and return those it refuses.
 
     A message over the topic's size limit stops no other one: it is not sent.
 
     The write is a batch job; it returns once every message is acknowledged and raises if any
     fails. With Kafka the broker assigns partitions and offsets. A Parquet export assigns the
-    partition from the key's hash (NULL keys spread by line) and a unique rising offset.
+    partition from the key's hash (NULL keys spread by line) and a unique offset after all earlier ones.
+
+    With ``in_order``, messages of one key are sent by file name, then line.
     """
     too_long = F.lit(False) if topic.max_bytes is None else F.coalesce(F.octet_length("value") > topic.max_bytes, F.lit(False))
     refused, messages = messages.where(too_long), messages.where(~too_long)
@@ -173,7 +190,13 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> DataFrame
         F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value")),
         F.struct(F.lit("line_no").alias("key"), F.col("line_no").cast("string").cast("binary").alias("value")),
     )
+    part_of = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("file_name", "line_no"), F.lit(partitions))).otherwise(
+        F.pmod(F.xxhash64("key"), F.lit(partitions))
+    )
     if topic.fmt == "kafka":
+        if in_order:
+            # One task sends all of a key's messages.
+            messages = messages.repartition(F.coalesce("key", F.concat("file_name", "line_no").cast("binary"))).sortWithinPartitions("file_name", "line_no")
         (
             messages.select("key", "value", headers.alias("headers"))
             .write.format("kafka")
@@ -182,15 +205,16 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 6) -> DataFrame
             .save()
         )
         return refused
-    part_of = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("file_name", "line_no"), F.lit(partitions))).otherwise(
-        F.pmod(F.xxhash64("key"), F.lit(partitions))
-    )
+    if in_order:
+        # Offsets rise with a row's place in this order, also from one task to the next.
+        order = [part_of, F.col("file_name"), F.col("line_no")]
+        messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
     out = messages.select(
         "key",
         "value",
         F.lit(topic.name).alias("topic"),
         part_of.cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, topic)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         headers.alias("headers"),
