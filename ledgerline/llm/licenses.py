@@ -1,8 +1,9 @@
 """Licences of files: notices found by TF-IDF cosine, and licence files that cover their folders.
 
-Words are weighed by how rare they are in the corpus. Wherever a text holds a telling word of a
-notice template, the words around it are compared with the template. A file without a notice of its
-own inherits from the licence file in the nearest folder above it.
+Words are weighed by how rare they are in the corpus. Every stretch of a text that is as long as a
+template is compared with it, unless a bound on the cosine rules it out. A file without a notice of
+its own inherits from the licence file in the nearest folder at or above it. A licence file whose
+licence is not known passes on ``unknown``.
 
 A null text has no notice. A file with a null path can have a notice but inherits nothing. Repeated
 rows each get a result.
@@ -12,33 +13,24 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.notices import NOTICES, WEAK
 from ledgerline.llm.storage import checkpointed
 from ledgerline.llm.text import slices
 
-#: Wordings by which files state their licence.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License version 3"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0",),
-    "Proprietary": ("All rights reserved",),
-}
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(\.[a-z]+)?$"
+UNKNOWN = "unknown"
+LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(\.lesser)?([-_][\w-]+)?(\.\d+)*(\.(txt|md|rst|html))?$"
 PLAIN = bytes(x if chr(x).isalnum() and x < 128 or x > 127 else 32 for x in bytes(range(256)).lower())
+#: Words in fewer than one of so many files all count as equally rare.
+RAREST = 1000
+#: Templates under so many words are statements, which name their licence in a word or two.
+STATEMENT = 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -46,64 +38,93 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(PLAIN).split()
 
 
-def document_counts(files: DataFrame, text: str, terms: set[bytes]) -> tuple[int, Counter]:
-    """The number of files, and how many of them hold each term. One row per term reaches the driver."""
+def common_words(files: DataFrame, text: str) -> tuple[int, dict[bytes, int]]:
+    """The number of files, and how many of them hold each word that is not among the rarest.
+
+    At most ``RAREST`` times as many words reach the driver as a file has different words on average.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, found = 0, Counter()
         for batch in slices(batches, "t", 8 << 20):
             n += batch.num_rows
             for x in batch["t"]:
-                found.update(terms.intersection(words_of(x.as_py() or b"")))
-        yield pa.RecordBatch.from_arrays([pa.array([b"", *found], pa.binary()), pa.array([n, *found.values()], pa.int64())], ["term", "n"])
+                found.update(set(words_of(x.as_py() or b"")))
+            if len(found) > 1 << 19:
+                yield table(n, found)
+                n, found = 0, Counter()
+        yield table(n, found)
+
+    def table(n: int, found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"", *found], pa.binary()), pa.array([n, *found.values()], pa.int64())], ["word", "n"])
 
-    counted = files.select(F.col(f"`{text}`").cast("binary").alias("t")).mapInArrow(run, "term binary, n long")
-    totals = Counter({bytes(x["term"]): x["n"] for x in counted.groupBy("term").agg(F.sum("n").alias("n")).collect()})
-    return totals.pop(b"", 0), totals
+    counted = files.select(F.col(f"`{text}`").cast("binary").alias("t")).mapInArrow(run, "word binary, n long")
+    totals = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    n = (totals.where(F.octet_length("word") == 0).first() or {"n": 0})["n"]
+    return n, {bytes(x["word"]): x["n"] for x in totals.where((F.col("n") * RAREST >= n) & (F.octet_length("word") > 0)).collect()}
 
 
 class Matcher:
     """Finds the template that some stretch of a text is most similar to."""
 
-    def __init__(self, notices: Mapping[str, tuple[str, ...]], n_files: int, counts: Mapping[bytes, int], least: float) -> None:
-        self.least, self.rare = least, math.log(n_files + 1) + 1
-        self.weight = {x: math.log((n_files + 1) / (n + 1)) + 1 for x, n in counts.items()}
-        self.templates = [(name, words_of(x.encode())) for name, group in notices.items() for x in group]
-        #: For each telling word, the templates that have it and where.
-        self.telling: dict[bytes, list[tuple[int, int]]] = {}
-        for k, (_, words) in enumerate(self.templates):
-            # Without its telling words, a stretch cannot reach the least similarity.
-            squares = {x: (n * self.weight.get(x, self.rare)) ** 2 for x, n in Counter(words).items()}
-            left = sum(squares.values())
-            bound = least * least * left
-            for x in sorted(squares, key=lambda x: (-squares[x], x)):
-                if left < bound:
-                    break
-                left -= squares[x]
-                self.telling.setdefault(x, []).extend((k, i) for i, w in enumerate(words) if w == x)
-
-    def _vector(self, words: list[bytes]) -> dict[bytes, float]:
+    def __init__(self, notices: Mapping[str, tuple[str, ...]], n_files: int, counts: Mapping[bytes, int], least: float, weak: Collection[str] = WEAK) -> None:
+        self.least, self.weak = least, weak
+        self.rare = math.log(max(1, min(n_files, RAREST))) + 1
+        self.weight = {x: min(self.rare, math.log(n_files / n) + 1) for x, n in counts.items()}
+        self.templates = []
+        held = {name: {w for x in group for w in words_of(x.encode())} for name, group in notices.items()}
+        for name, group in notices.items():
+            others = set().union(*(words for other, words in held.items() if other != name))
+            for text in group:
+                words = words_of(text.encode())
+                vector = self.vector(words)
+                naming = vector.keys() - others if len(words) < STATEMENT else set()
+                self.templates.append((name, len(words), vector, math.sqrt(sum(w * w for w in vector.values())), naming))
+
+    def vector(self, words: list[bytes]) -> dict[bytes, float]:
         return {x: n * self.weight.get(x, self.rare) for x, n in Counter(words).items()}
 
+    def _closest(self, words: list[bytes], weights: np.ndarray, size: int, vector: dict[bytes, float], norm: float, naming: Collection[bytes]) -> float:
+        """The largest cosine of ``vector`` and a stretch of ``size`` words that has all words of ``naming``.
+
+        0 if none reaches the least similarity.
+        """
+        sums = lambda x: np.concatenate([[0.0], np.cumsum(x)])
+        shared, squares = sums(weights * np.fromiter((vector.get(x, 0.0) for x in words), float, len(words))), sums(weights * weights)
+        start = np.arange(max(1, len(words) - size + 1))
+        end = np.minimum(start + size, len(words))
+        # Words that a stretch repeats make it longer than this, so its cosine is at most the bound.
+        bound = (shared[end] - shared[start]) / (norm * np.sqrt(squares[end] - squares[start]))
+        likely = np.flatnonzero(bound >= self.least - 1e-9)
+        best = 0.0
+        for i in likely[np.argsort(-bound[likely], kind="stable")].tolist():
+            if bound[i] <= best:
+                break
+            found = self.vector(words[i : i + size])
+            if not naming <= found.keys():
+                continue
+            dot = sum(w * vector[x] for x, w in found.items() if x in vector)
+            best = max(best, dot / (norm * math.sqrt(sum(w * w for w in found.values()))))
+        return best if best >= self.least else 0.0
+
     def best(self, text: bytes) -> tuple[str | None, float]:
-        """The licence of the most similar notice, and the similarity; none if all are under the least one."""
+        """The licence of the most similar notice, and the similarity; none if all are under the least one.
+
+        Of templates that are equally similar to two digits, the longest one wins. A short statement
+        counts only with the words that no other licence's notices have.
+        """
         words = words_of(text)
-        tried, found = set(), (0.0, None)
-        if self.telling.keys().isdisjoint(words):
-            return None, 0.0
-        for i, word in enumerate(words):
-            for k, offset in self.telling.get(word, ()):
-                name, template = self.templates[k]
-                start = max(0, i - offset)
-                if (k, start) in tried:
-                    continue
-                tried.add((k, start))
-                a, b = self._vector(words[start : start + len(template)]), self._vector(template)
-                dot = sum(w * b[x] for x, w in a.items() if x in b)
-                cosine = dot / math.sqrt(sum(w * w for w in a.values()) * sum(w * w for w in b.values()))
-                if cosine >= self.least and cosine > found[0] + 1e-12:
-                    found = cosine, name
-        return found[1], found[0]
+        held, weights, found = set(words), None, (False, 0.0, 0, 0.0, None)
+        for name, size, vector, norm, naming in self.templates:
+            # No stretch can be closer than the part of the template that the text has at all.
+            if sum(w * w for x, w in vector.items() if x in held) < (self.least * norm) ** 2 - 1e-9:
+                continue
+            if weights is None:
+                weights = np.fromiter((self.weight.get(x, self.rare) for x in words), float, len(words))
+            cosine = self._closest(words, weights, size, vector, norm, naming)
+            if cosine:
+                found = max(found, (name not in self.weak, round(cosine, 2), size, cosine, name), key=lambda x: x[:4])
+        return found[4], found[3]
 
 
 def _folder(path: Column) -> Column:
@@ -111,14 +132,14 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*/)?[^/]*$", 1)
 
 
-def scan(files: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, least: float = 0.75, path: str = "path", text: str = "text") -> DataFrame:
+def scan(files: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, least: float = 0.85, path: str = "path", text: str = "text") -> DataFrame:
     """(row, license, similarity, origin) of each file.
 
     ``origin``: ``notice`` (in the file's own text), ``folder`` (from a licence file in the nearest folder
-    at or above the file's), or null if there is no licence.
+    at or above the file's), or null if there is no licence. Of several licence files in one folder, the
+    one most similar to its template counts.
     """
-    terms = {w for group in notices.values() for x in group for w in words_of(x.encode())}
-    matcher = Matcher(notices, *document_counts(files, text, terms), least)
+    matcher = Matcher(notices, *common_words(files, text), least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t", 8 << 20):
@@ -132,8 +153,8 @@ def scan(files: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, lea
         x.nullable = True
     own = checkpointed(rows.mapInArrow(run, schema))
 
-    best = F.max(F.struct("similarity", "found"))
-    covers = own.where(F.col("path").rlike(LICENSE_FILE) & F.col("found").isNotNull()).groupBy(_folder(F.col("path")).alias("above")).agg(best.alias("cover"))
+    best = F.max(F.struct("similarity", F.coalesce("found", F.lit(UNKNOWN)).alias("found")))
+    covers = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(_folder(F.col("path")).alias("above")).agg(best.alias("cover"))
     folders = own.where("found IS NULL AND path IS NOT NULL").select(_folder(F.col("path")).alias("folder")).distinct()
     steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), lambda n: F.when(n == 0, "").otherwise(F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/"))))

@@ -148,15 +148,78 @@ def test_licences_are_found_and_inherited(spark):
         ("a/b/own.py", "# This work is licensed under the GNU General Public License, version 3."),
         (None, None),
         ("a/b/c/x.py", "nothing here"),
+        ("a/v/COPYING", "You may look at this, but not touch it."),
+        ("a/v/w/x.c", "int main"),
+        ("a/license.py", "not a licence file"),
     ]
     got = [(x.row.path, x.license, x.origin) for x in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()]
     want = [
         ("a/LICENSE", "MIT", "notice"), ("a/b/LICENSE.txt", "Apache-2.0", "notice"), ("a/b/c/x.py", "Apache-2.0", "folder"), ("a/b/c/x.py", "Apache-2.0", "folder"),
         ("a/b/own.py", "GPL-3.0", "notice"), ("a/y.py", "MIT", "folder"), ("z.py", None, None), (None, None, None),
+        ("a/v/COPYING", "unknown", "folder"), ("a/v/w/x.c", "unknown", "folder"), ("a/license.py", "MIT", "folder"),
     ]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+# Headers as projects write them, with made-up names.
+GNU_HEADER = """ * This file is part of Foo. Copyright (C) 2012-2019 A. Person <a@example.org>. All rights reserved.
+ * Foo is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as published by the
+ * Free Software Foundation; either version {1} of the License, or (at your option) any later version.
+ * Foo is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU {0} for more details."""
+CONDITIONS = """ * Copyright (c) 2015, Foo Inc. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+ * following conditions are met: * Redistributions of source code must retain the above copyright notice, this list of
+ * conditions and the following disclaimer. * Redistributions in binary form must reproduce the above copyright notice,
+ * this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+ * distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+ * WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+ * PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER BE LIABLE FOR ANY DAMAGES"""
+HEADERS = {
+    "GPL-2.0": GNU_HEADER.format("General Public License", 2),
+    "GPL-3.0": GNU_HEADER.format("General Public License", 3),
+    "LGPL-2.1": GNU_HEADER.format("Lesser General Public License", 2.1),
+    "LGPL-3.0": GNU_HEADER.format("Lesser General Public License", 3),
+    "AGPL-3.0": GNU_HEADER.format("Affero General Public License", 3),
+    "BSD-2-Clause": CONDITIONS.format(""),
+    "BSD-3-Clause": CONDITIONS.format("* Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "),
+    "Apache-2.0": """# Copyright 2020 The Foo Authors. All Rights Reserved.
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.""",
+    "MIT": """Copyright (c) 2011 Foo
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to do so""",
+    "ISC": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "Proprietary": "// Copyright 2020 Foo. All rights reserved.",
+    None: "// This tool prints the license of each file and the version of its software.",
+}
+
+
+@pytest.mark.parametrize("others", [0, 3000])
+def test_standard_headers(spark, others):
+    code = "\nfor (i = 0; i < n; i++) { total += values[i]; }\n" * 20
+    rows = [(f"{k}.c", "#!/bin/x\n" + v + code) for k, v in HEADERS.items()] + [(f"x/{i}.c", f"the value of this function is {i} or {i % 7} and the name") for i in range(others)]
+    found = licenses.scan(spark.createDataFrame(rows, "path string, text string")).where("row.path NOT LIKE 'x/%'").collect()
+    assert {x.row.path: x.license for x in found} == {f"{k}.c": k for k in HEADERS}
+
+
+def test_similarity_is_the_largest_cosine():
+    r = random.Random(8)
+    for _ in range(200):
+        template, text = (" ".join(r.choices("abcdefgh", k=n)) for n in (r.randrange(20, 30), r.randrange(1, 60)))
+        m = licenses.Matcher({"X": (template,)}, 50, {x.encode(): r.randrange(1, 50) for x in "abcdef"}, 0.7)
+        size, words, b = len(template.split()), text.encode().split(), m.vector(template.encode().split())
+        norm = lambda v: math.sqrt(sum(w * w for w in v.values()))
+        stretches = [m.vector(words[i : i + size]) for i in range(max(1, len(words) - size + 1))]
+        best = max(sum(w * b.get(x, 0) for x, w in a.items()) / norm(a) / norm(b) for a in stretches)
+        assert m.best(text.encode()) == (("X", pytest.approx(best)) if best >= 0.7 else (None, 0.0))
+
+
 PAGE = """<!DOCTYPE html><head><title>t</title><style>p{}</style><body><header>Site</header><nav><ul><li>Home</ul></nav>
 <script>var t="</p>";</script><article class=post><header><h1>Title &amp; more</h1></header><p>One<b> two<br>three  four<p>five &lt;b&gt; <!-- no -->six
 <div class="share-box">Share</div><aside>Also</aside><form>Mail <input></form><ul><li>x<li>y</ul></article><div id='comments'><p>First!</div><footer>&copy;"""
