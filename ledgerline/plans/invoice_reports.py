@@ -250,13 +250,13 @@ def duplicate_invoice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.col("n_messages") > 1)
 
 
-def latest_invoices(bronze_rows: DataFrame) -> DataFrame:
+def latest_invoices(bronze_rows: DataFrame, *more: str) -> DataFrame:
     """One row per invoice number: the version with the latest message time (ties: larger
-    partition, then larger offset), and how many versions were seen."""
+    partition, then larger offset), and how many versions were seen. ``more`` names further columns to keep."""
     order = F.struct("timestamp", "partition", "offset")
     payload = F.struct(
         "timestamp", "partition", "offset", "CreatedTime", "StoreID", "CustomerCardNo", "TotalAmount",
-        "PaymentMethod", "InvoiceLineItems",
+        "PaymentMethod", "InvoiceLineItems", *more,
     )
     g = bronze_rows.where(F.col("InvoiceNumber").isNotNull()).groupBy("InvoiceNumber").agg(
         F.max_by(payload, order).alias("_v"), F.count(F.lit(1)).alias("n_versions")
@@ -376,3 +376,24 @@ def items_bought_together(spark: SparkSession, data_dir: str, least_share: float
         counts = counts.join(items.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}")), f"item_{side}")
     lift = F.col("n_together").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
     return counts.select("item_a", "item_b", "n_together", "n_a", "n_b", lift.alias("lift"))
+
+
+def returns_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned items that the customer's card had not bought by then in that quantity, in any store.
+
+    Each invoice counts once, at its latest version. Invoices are summed by item first, so the running
+    totals of a card and an item see one row for each of its invoices."""
+    latest = latest_invoices(inputs.bronze(spark, data_dir, keep=("timestamp", "partition", "offset")), "CashierID")
+    dated = latest.where("CustomerCardNo IS NOT NULL AND CreatedTime IS NOT NULL")
+    invoice = ["InvoiceNumber", "CustomerCardNo", "StoreID", "CashierID", "CreatedTime"]
+    items = dated.withColumn("CustomerCardNo", norm_key("CustomerCardNo")).select(*invoice, F.explode("InvoiceLineItems").alias("item"))
+    units = F.col("item.ItemQty")
+    moved = items.where("item.ItemCode IS NOT NULL AND item.ItemQty != 0").groupBy(*invoice, F.col("item.ItemCode").alias("ItemCode")).agg(
+        F.sum(F.when(units > 0, units).otherwise(0)).alias("bought"), F.sum(F.when(units < 0, -units).otherwise(0)).alias("qty_returned")
+    )
+    so_far = Window.partitionBy("CustomerCardNo", "ItemCode").orderBy("CreatedTime").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = moved.withColumns({"bought_so_far": F.sum("bought").over(so_far), "returned_so_far": F.sum("qty_returned").over(so_far)})
+    return totals.where("qty_returned > 0 AND returned_so_far > bought_so_far").select(
+        "InvoiceNumber", "ItemCode", "CustomerCardNo", "StoreID", "CashierID", epoch_ms_to_timestamp("CreatedTime").alias("return_time"),
+        "qty_returned", "bought_so_far", "returned_so_far",
+    )

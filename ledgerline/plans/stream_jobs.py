@@ -29,7 +29,7 @@ from ledgerline.plans import inputs
 from ledgerline.plans.invoice_reports import latest_invoices, undelivered_lines
 from ledgerline.plans.reward_reports import rewards_after_additive_upsert
 from ledgerline.plans.trade_reports import DELAY, SLIDE, WINDOW, broker_totals
-from ledgerline.schemas import TRADE
+from ledgerline.schemas import JSONL_LINES, TRADE
 from ledgerline.sources.messages import (
     Topic,
     header_text,
@@ -46,6 +46,7 @@ from ledgerline.streaming import corrections
 from ledgerline.streaming import pipelines as P
 from ledgerline.streaming.closing import closed_windows
 from ledgerline.streaming.control import ProgressLog, append_to_table, drain, for_each_batch, stop_after_batches
+from ledgerline.streaming.overdue import OVERDUE_TABLE, overdue_invoices
 
 DEFAULT_START_MS = 1773619200000  # 2026-03-16 00:00 UTC
 
@@ -282,6 +283,14 @@ def republish_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select(header_text("file_name").alias("file_name"), header_text("line_no").cast("bigint").alias("line_no"), number, "key", "value", "topic")
 
 
+def overdue_invoice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported invoices that did not reach the topic within 30 minutes of the sale, by a stream of both."""
+    space = TableSpace.fresh(spark, "overdue")
+    lines = spark.readStream.schema(JSONL_LINES).parquet(f"{data_dir.rstrip('/')}/invoice_jsonl.parquet*")
+    drain(overdue_invoices(lines, stream_messages(spark, message_topic(data_dir)), space))
+    return spark.table(space.table(OVERDUE_TABLE))
+
+
 def end_to_end_invoice_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines to topic to bronze to line items and additive rewards; returns rewards."""
     space = TableSpace.fresh(spark, "flow")
