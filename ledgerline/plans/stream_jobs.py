@@ -89,19 +89,25 @@ def invoice_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(space.table(P.QUARANTINE_TABLE))
 
 
-def bronze_from_timestamp(spark: SparkSession, data_dir: str, start_ms: int = DEFAULT_START_MS) -> DataFrame:
-    """Bronze ingestion that starts each partition at its first message at or after
-    ``start_ms``. The seek is computed once, when the query is new, and kept beside its
-    checkpoint so that a restart resumes instead of seeking again."""
-    space = TableSpace.fresh(spark, "bronze_seek")
-    topic = message_topic(data_dir)
-    seek_path = space.path("_seek")
+def ingest_from_timestamp(spark: SparkSession, topic: Topic, space: TableSpace, start_ms: int, log: Topic | None = None) -> StreamingQuery:
+    """Ingest bronze from each partition's first message at or after ``start_ms``.
+
+    The offsets are looked up when the query is new, in ``log`` if ``topic`` is still being copied from it, and
+    kept beside its checkpoint. A restart goes on where the query stopped, whatever start time it is given."""
+    saved = space.path("_seek")
     try:
-        seek = spark.read.parquet(seek_path)
+        seek = spark.read.parquet(saved)
     except AnalysisException:
-        seek_offsets(read_messages(spark, topic), start_ms).write.parquet(seek_path)
-        seek = spark.read.parquet(seek_path)
-    _bronze(spark, data_dir, space, keep=("partition", "offset", "topic", "timestamp"), starting_offsets=seek)
+        seek_offsets(read_messages(spark, log or topic), start_ms).write.parquet(saved)
+        seek = spark.read.parquet(saved)
+    return P.ingest_bronze(spark, topic, space, keep=("partition", "offset", "topic", "timestamp"), starting_offsets=seek)
+
+
+def bronze_from_timestamp(spark: SparkSession, data_dir: str, start_ms: int = DEFAULT_START_MS, appends: int = 2) -> DataFrame:
+    """Bronze from a start time on, by a stream that stops and resumes while the messages arrive."""
+    space, log = TableSpace.fresh(spark, "bronze_seek"), message_topic(data_dir)
+    arrived = Topic(path=space.path("arrivals"))
+    _by_arrival(read_messages(spark, log), "timestamp", space, lambda _: ingest_from_timestamp(spark, arrived, space, start_ms, log), appends)
     return spark.table(space.table(P.BRONZE_TABLE)).select(
         "partition", "offset", "topic", "timestamp", "InvoiceNumber", "CreatedTime", "StoreID", "CustomerCardNo",
         "TotalAmount", "NumberOfItems", "InvoiceLineItems",
