@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,13 @@ def overdue_invoices(lines: DataFrame, messages: DataFrame, space: TableSpace, w
         first, stores, times, waiting = state.get if state.exists else (None, [], [], [])
         sales = dict(zip(zip(stores, times), waiting))
         for rows in batches:
-            came = rows["arrived"].min()
-            if pd.notna(came):
-                first = int(came) if first is None else min(first, int(came))
-            sold = rows.loc[rows["CreatedTime"].notna(), ["StoreID", "CreatedTime"]].drop_duplicates()
-            for store, time in sold.itertuples(index=False):
-                sales.setdefault((store, int(time)), True)
+            # Most groups hold a row or two, for which data frame operations would cost the most.
+            came, created = (rows[c].to_numpy("float64", na_value=np.nan) for c in ("arrived", "CreatedTime"))
+            came = came[~np.isnan(came)]
+            if len(came):
+                first = int(came.min()) if first is None else min(first, int(came.min()))
+            for i in np.flatnonzero(~np.isnan(created)):
+                sales.setdefault((rows["StoreID"].iat[i], int(created[i])), True)
         overdue = []
         for (store, time), open_ in sales.items():
             deadline = time + within_ms
