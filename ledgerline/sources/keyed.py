@@ -5,7 +5,7 @@ only the keys it changes, then points the view at the new set of folders in one
 query by name always sees a whole version, and a crash at any step leaves the one before. After some
 upserts the folders are merged into a new base, which bounds what a reader opens.
 
-Folders are never changed or removed, so queries under way go on. Remove those that the view no longer
+Upserts never change or remove a folder, so queries under way go on. Remove those that the view no longer
 names when no query can need them. One job at a time may write to a table.
 """
 
@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import TableSpace
+from ledgerline.sources.tables import TableSpace, remove_own, view_text
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, space: TableSpace, name: str, key: str, columns: dict[str, tuple[str, str]], kinds: dict[str, dict[str, Upsert]], initial: DataFrame | None = None, merge_after: int = 16):
         self.name, self.key, self.columns, self.kinds, self.merge_after = space.table(name), key, columns, kinds, merge_after
         self.path = space.path(name)
+        self.made: set[str] = set()
         if not spark.catalog.tableExists(self.name):
             rows = spark.createDataFrame([], f"{key} string, {', '.join(f'{c} {kept}' for c, (kept, _) in columns.items())}") if initial is None else initial
             base = self._write_base(rows)
@@ -102,21 +104,33 @@ class KeyedTable:
         _, folders = self._version(spark)
         return spark.read.parquet(*(f"{self.path}/{f}" for f in folders)).drop("written_at")
 
-    def _merged(self, spark: SparkSession, base: str, folders: list[str], parts: list[_Part]) -> tuple[str, list[str]]:
-        base = self._write_base(spark.sql(self._sql(base, folders, shown=False)))
+    def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace all rows by what ``change`` makes of them, and remove the files that held them.
+
+        No query may be reading the table. Only folders that this object wrote are removed; those of others
+        are returned, for you to remove.
+        """
+        base, folders = self._version(spark)
+        self._switch(spark, *self._merged(spark, base, folders, [_Part.parse(f) for f in folders], change))
+        return remove_own(spark, [f"{self.path}/{f}" for f in (base, *folders)], self.made)
+
+    def _merged(self, spark: SparkSession, base: str, folders: list[str], parts: list[_Part], change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[str, list[str]]:
+        base = self._write_base(change(spark.sql(self._sql(base, folders, shown=False))))
         last = {p.stream: max(x.batch for x in parts if x.stream == p.stream) for p in parts if p.batch >= 0}
         nothing = spark.read.parquet(f"{self.path}/{base}").limit(0)
-        at = max(p.at for p in parts)
+        at = max((p.at for p in parts), default=0)
         return base, [self._write(nothing, _Part(at, MERGED, stream, batch)) for stream, batch in last.items()]
 
     def _write_base(self, rows: DataFrame) -> str:
         folder = f"base-{uuid.uuid4().hex}"
         self._kept(rows).write.parquet(f"{self.path}/{folder}")
+        self.made.add(f"{self.path}/{folder}")
         return folder
 
     def _write(self, rows: DataFrame, part: _Part) -> str:
         folder = part.folder
         self._kept(rows).withColumns({"written_at": F.lit(part.at), "batch_id": F.lit(part.batch).cast("long")}).write.parquet(f"{self.path}/{folder}")
+        self.made.add(f"{self.path}/{folder}")
         return folder
 
     def _kept(self, rows: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ class KeyedTable:
 
     def _version(self, spark: SparkSession) -> tuple[str, list[str]]:
         """The base folder and the upserts' folders that the view names."""
-        text = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'View Text'").first().data_type
+        text = view_text(spark, self.name)
         upserts = re.search(r"/\{([^}`]+)\}`", text)
         return re.search(r"base-\w+", text)[0], upserts[1].split(",") if upserts else []
 

@@ -83,6 +83,18 @@ def remove_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def remove_own(spark: SparkSession, folders: list[str], made: set[str]) -> list[str]:
+    """Remove those of ``folders`` that the caller has ``made`` in this run, and return the others."""
+    for folder in made.intersection(folders):
+        remove_folder(spark, folder)
+    return [f for f in folders if f not in made]
+
+
+def view_text(spark: SparkSession, name: str) -> str:
+    """The query that a view stands for."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first().data_type
+
+
 class SnapshotTable:
     """A keyed table kept as numbered snapshots, for upserts on formats without MERGE.
 
@@ -154,9 +166,12 @@ class BatchTable:
             self.write(spark.createDataFrame([], columns), -1)
             spark.sql(f"CREATE VIEW {space.table(name)} AS {shown.format(rows=f'parquet.`{self.path}`')}")
 
+    def folder(self, stream: str, batch_id: int) -> str:
+        return f"{self.path}/stream={stream}/batch_id={batch_id}"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/stream={stream_id(rows)}/batch_id={batch_id}"
-        if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        folder = self.folder(stream_id(rows), batch_id)
+        if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
             rows.write.mode("overwrite").parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -172,6 +187,6 @@ class BatchTable:
         return self.read(batch.sparkSession).where((F.col("stream") == stream_id(batch)) & (F.col("batch_id") == batch_id)).drop("stream", "batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
