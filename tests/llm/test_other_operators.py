@@ -117,6 +117,19 @@ def test_nearest_vectors(spark):
     assert {x.query_id for x in got} == set(range(0, len(matrix), 20))
 
 
+def test_queries_visit_only_regions_that_may_hold_nearer_vectors():
+    r = np.random.default_rng(3)
+    centres = r.normal(size=(64, 16)) * 3
+    vectors = np.repeat(centres, 100, axis=0) + r.normal(size=(6400, 16)) * 0.1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    regions = vantage.Regions(vectors[::5], float(np.einsum("nd,nd->n", vectors, vectors).max()), 5)
+    of, scores = regions.of(vectors), vectors[::50] @ vectors.T
+    least = np.sort(scores, axis=1)[:, -20]
+    may = regions.open(vectors[::50], least)
+    assert all(may[q, of[scores[q] >= least[q]]].all() for q in range(len(may)))
+    assert np.bincount(of).min() > 0 and may.mean() < 0.2
+
+
 PIECES = st.sampled_from(["<|turn|>", "<|text|>", "<|end|>", "<", "|", "end|>", "\\", "</s>", "[INST]", "[", "/INST]", "<\\|end|>", "\n", "é", "ok "])
 
 
