@@ -121,6 +121,8 @@ def earliest(pieces: list[bytes], counts: np.ndarray, docs: np.ndarray, window:
         same, collided = sorter.equal_neighbours(order)
         if not collided:
             break
+    else:
+        raise RuntimeError("every base gave equal hashes to different strings; add another to rolling.BASES")
     owner_at = np.zeros(len(data), np.int64)
     owner_at[places] = docs[owner]
     groups = np.flatnonzero(~same)

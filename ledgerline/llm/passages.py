@@ -10,7 +10,10 @@ windows are first brought together:
    its earliest document, so groups of copies of any size shrink to one segment per run.
 3. Segments are dealt out by anchor. Each shard is searched by an exact index over its segments (given
    by the caller), which finds the earliest document of every window.
-4. Each document compares those with its own id and gathers the covered spans.
+4. Where a widespread passage ends, its last anchor has a different segment in every document. Such
+   crowded anchors would fill a shard of any size, so their windows are dealt out one by one instead, by
+   their own 64-bit hashes.
+5. Each document compares those with its own id and gathers the covered spans.
 
 A null text counts as empty, and a null id as later than all others. Rows that repeat an id never
 remove each other's passages. Each such row is judged by its own text.
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +144,20 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place >> COUNT_BITS, place & ((1 << COUNT_BITS) - 1)
 
 
-def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> DataFrame:
-    """The leading runs that are not alone, with their texts, read from their documents."""
+def _window_hashes(pieces: pa.Array, counts: np.ndarray, unit: Unit, window: int) -> np.ndarray:
+    """The hash of each window of each piece, piece after piece."""
+    if not len(pieces):
+        return np.zeros(0, np.int64)
+    codes, at = unit.codes(pieces)
+    starts = np.repeat(at[:-1] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    return mix(Prefixes(codes).grams(window))[starts].view(np.int64)
+
+
+def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int, crowd: int) -> DataFrame:
+    """The leading runs that are not alone, read from their documents.
+
+    ``piece`` is a run's text. If its anchor leads more than ``crowd`` runs, it has ``windows`` instead, their hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t", 4 << 20):
@@ -151,12 +167,20 @@ def _segments(texts: DataFrame, shared: DataFrame, unit: Unit, window: int) -> D
                 start, count = _unpack(places.values.to_numpy())
                 pieces += [unit.join(units[a:b]) for a, b in zip(start.tolist(), (start + count + window - 1).tolist())]
             sizes = [len(x) for x in batch["places"]]
-            flat = [batch[c].flatten() for c in ("anchors", "contents", "places")]
-            doc = pa.array(np.repeat(batch["doc"].to_numpy(), sizes))
-            yield pa.RecordBatch.from_arrays([flat[0], flat[1], doc, pa.array(_unpack(flat[2].to_numpy())[1]), pa.array(pieces, pa.binary())], ["anchor", "content", "doc", "count", "piece"])
-
-    leads = shared.where("lead AND NOT alone").groupBy("doc", "tag").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place")))
-    return texts.join(leads, ["doc", "tag"]).select("t", "doc", "anchors", "contents", "places").mapInArrow(run, "anchor long, content long, doc long, count long, piece binary")
+            anchor, content, place, crowded = (batch[c].flatten() for c in ("anchors", "contents", "places", "crowdeds"))
+            doc, count, piece = np.repeat(batch["doc"].to_numpy(), sizes), _unpack(place.to_numpy())[1], pa.array(pieces, pa.binary())
+            many = crowded.to_numpy(zero_copy_only=False)
+            hashes = _window_hashes(piece.filter(crowded), count[many], unit, window)
+            windows = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count * many)]), pa.int32()), pa.array(hashes))
+            piece = pc.if_else(crowded, pa.scalar(b"", pa.binary()), piece)
+            yield pa.RecordBatch.from_arrays([anchor, content, pa.array(doc), pa.array(count), piece, windows], ["anchor", "content", "doc", "count", "piece", "windows"])
+
+    leads = shared.where("lead AND NOT alone").select("anchor", "content", "doc", "tag", "place")
+    crowds = stored(leads.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor", F.lit(True).alias("many")), "crowds")
+    marked = leads.join(crowds, "anchor", "left").withColumn("crowded", F.col("many").isNotNull())
+    by_text = marked.groupBy("doc", "tag").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("anchor", "content", "place", "crowded")))
+    columns = ["t", "doc", "anchors", "contents", "places", "crowdeds"]
+    return texts.join(by_text, ["doc", "tag"]).select(*columns).mapInArrow(run, "anchor long, content long, doc long, count long, piece binary, windows array<long>")
 
 
 def _first_documents(segments: DataFrame, search: Search, window: int, shard: int) -> DataFrame:
@@ -193,6 +217,15 @@ def _first_documents(segments: DataFrame, search: Search, window: int, shard: in
     return once.mapInArrow(run, "anchor long, content long, firsts array<long>").dropDuplicates(["anchor", "content"])
 
 
+def _first_documents_of_crowds(segments: DataFrame) -> DataFrame:
+    """As ``_first_documents``, for segments that are given as hashes of their windows."""
+    windows = segments.dropDuplicates(["anchor", "content"]).select("anchor", "content", "doc", F.posexplode("windows").alias("at", "hash"))
+    least = windows.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = windows.join(least, ["anchor", "hash"], "left").withColumn("first", F.coalesce("first", "doc"))
+    in_order = F.array_sort(F.collect_list(F.struct("at", "first")))
+    return found.groupBy("anchor", "content").agg(in_order.getField("first").alias("firsts"))
+
+
 def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """(doc, tag, spans): for each document the spans that earlier documents have, as start and end."""
 
@@ -220,15 +253,18 @@ def _covered_spans(shared: DataFrame, firsts: DataFrame, window: int) -> DataFra
     return spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int, gram: int, key: str, text: str, shard: int = 1 << 18) -> DataFrame:
+def with_shared_spans(docs: DataFrame, unit: Unit, search: Search, window: int, gram: int, key: str, text: str, shard: int = 1 << 18, crowd: int = 1000) -> DataFrame:
     """(t, spans, row): each text's bytes, its covered spans (null if none; they may overlap), and the other columns of ``docs``.
 
     ``gram``: units in the grams that anchors are chosen from. ``shard``: bytes of segments in an index; small ones stay in the processor's cache.
+    ``crowd``: different segments of one anchor that an index may hold. Neither changes the result.
     """
     doc, tag, t = _identified(docs, key, text)
     texts = docs.select(doc, tag, t)
     shared = stored(_recurring(_window_runs(texts, unit, window, gram)), "runs")
-    firsts = stored(_first_documents(_segments(texts, shared, unit, window), search, window, shard), "firsts")
+    segments = stored(_segments(texts, shared, unit, window, crowd), "segments")
+    indexed = _first_documents(segments.where("size(windows) = 0").drop("windows"), search, window, shard)
+    firsts = stored(indexed.union(_first_documents_of_crowds(segments.where("size(windows) > 0"))), "firsts")
     spans = stored(_covered_spans(shared, firsts, window), "spans")
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row")
     rows = docs.select(doc, tag, F.col(f"`{text}`").cast("binary").alias("t"), others)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import fm_index, hashed_suffixes, repetition, simhash
 from ledgerline.llm.components import connected
+from ledgerline.llm.passages import BYTES, WORDS, with_shared_spans
 from ledgerline.llm.suffixes import common_prefixes, repeat_lengths, suffix_order
 
 SCHEMA = "doc_id long, text string, verdict string, n_removed string, source string"
@@ -100,6 +101,24 @@ def test_many_texts_without_an_id(spark):
     assert in_order(got) == in_order(left_over(rows, words, 13))
 
 
+@pytest.mark.parametrize(("unit", "search", "window", "gram"), [(WORDS, fm_index.earliest, 13, 5), (BYTES, hashed_suffixes.earliest, 50, 16)])
+def test_crowded_anchors_are_split_without_a_change(spark, unit, search, window, gram):
+    """Made-up texts that share one passage amid different words, so that its border anchors have many segments."""
+    r = random.Random(5)
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"{r.choice('abc')} start{i} {passage} tail{i % 7} end{i % 50} last{i}", "", "", None) for i in range(300)]
+    df = spark.createDataFrame([*rows, rows[7], (None, rows[8][1], "", "", None)], SCHEMA)
+
+    def covered(crowd: int) -> list:
+        found = with_shared_spans(df, unit, search, window, gram, "doc_id", "text", crowd=crowd)
+        places = lambda x: sorted({i for s in x.spans or [] for i in range(s.start, s.end)})
+        return sorted((x.row.doc_id is None, x.row.doc_id or 0, places(x)) for x in found.collect())
+
+    whole = covered(10**9)
+    assert sum(bool(x[2]) for x in whole) >= 300
+    assert covered(3) == whole == covered(0)
+
+
 def test_hot_anchor_over_many_batches(spark):
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
