@@ -221,7 +221,8 @@ def _first_documents_of_crowds(segments: DataFrame) -> DataFrame:
     """As ``_first_documents``, for segments that are given as hashes of their windows."""
     windows = segments.dropDuplicates(["anchor", "content"]).select("anchor", "content", "doc", F.posexplode("windows").alias("at", "hash"))
     least = windows.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = windows.join(least, ["anchor", "hash"], "left").withColumn("first", F.coalesce("first", "doc"))
+    # Read from a table, it can be broadcast if small; otherwise Spark can split the tasks of widespread windows.
+    found = windows.join(stored(least, "least"), ["anchor", "hash"], "left").withColumn("first", F.coalesce("first", "doc"))
     in_order = F.array_sort(F.collect_list(F.struct("at", "first")))
     return found.groupBy("anchor", "content").agg(in_order.getField("first").alias("firsts"))
 
