@@ -23,6 +23,8 @@ from ledgerline.llm.text import slices
 
 
 ADDED = ["n_bytes", "kept", "n_removed", "n_spans"]
+#: Segments of one anchor that are sorted together: some megabytes. They have many windows each, so few anchors should be split.
+CROWD = 1 << 16
 
 
 class SuffixSorter:
@@ -155,6 +157,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, gram: int = 16, key: str =
             columns = [pa.array(list(map(len, whole)), pa.int64()), pa.array(texts, pa.binary()), pa.array(n), pa.array(n_spans)]
             yield pa.RecordBatch.from_arrays([*(batch["row"].field(c) for c in carried), *columns], [*carried, *ADDED])
 
-    found = with_shared_spans(docs.select(*(f"`{c}`" for c in (*carried, text))), BYTES, earliest, window, gram, key, text)
+    found = with_shared_spans(docs.select(*(f"`{c}`" for c in (*carried, text))), BYTES, earliest, window, gram, key, text, crowd=CROWD)
     added = [T.StructField(c, T.BinaryType() if c == "kept" else T.LongType()) for c in ADDED]
     return found.mapInArrow(run, T.StructType([*(docs.schema[c] for c in carried), *added]))
