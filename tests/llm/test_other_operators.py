@@ -305,6 +305,13 @@ def test_shared_headings_of_articles_and_copies_stay(spark):
     assert got[3] == "Ingredients\n3 eggs" and got[21] == "One long story under many addresses\n21"
 
 
+def test_articles_lose_what_all_pages_share(spark):
+    # Made-up pages whose articles end with an invitation that no class name gives away.
+    page = lambda i: f"<body><article><h1>News</h1><p>Story {i}, told at some length.</p><div class=x>Call us now</div></article>"
+    got = _texts(spark, [(i, "http://a.example/", page(i)) for i in range(5)])
+    assert got[2] == "News\nStory 2, told at some length."
+
+
 def test_importance_is_the_entropy_of_what_nodes_hold(spark):
     rng = random.Random(5)
     pages = [f"<body><div class=a>{rng.choice('xyz')}</div><div class=b><p>{rng.choice('uv')}</p>{'<ul><li>w</ul>' * rng.randrange(2)}</div>" for _ in range(30)]
