@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerline.sources.exports import publish_export_files, read_export_files
+from ledgerline.sources.exports import few_listing_tasks, publish_export_files, read_export_files
 from ledgerline.sources.messages import Topic, header_text, read_messages
 from ledgerline.streaming.control import drain
 
@@ -68,3 +68,17 @@ def test_each_file_is_published_once_and_in_order(spark, tmp_path, small_splits)
             by_key.setdefault(bytes(x.key), []).append((x.partition, x.offset))
     assert set(by_key) == {b"S0", b"S1", b"S2"}
     assert all(places == sorted(places) and len({p for p, _ in places}) == 1 for places in by_key.values())
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(200):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "x.jsonl").write_text("{}\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    with few_listing_tasks(spark):
+        assert read_export_files(spark, str(tmp_path)).count() == 200
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    context.setJobGroup("tests", "tests")
+    assert all(x.numTasks < 200 for x in map(tracker.getStageInfo, stages) if x)
