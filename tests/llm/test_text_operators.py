@@ -5,13 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from ledgerline.llm import fm_index, hashed_suffixes, repetition, simhash
 from ledgerline.llm.components import connected
-from ledgerline.llm.passages import BYTES, WORDS, with_shared_spans
+from ledgerline.llm.passages import BYTES, WORDS, akin, with_shared_spans
+from ledgerline.llm.rolling import Prefixes, mix
 from ledgerline.llm.suffixes import common_prefixes, repeat_lengths, suffix_order
 
 SCHEMA = "doc_id long, text string, verdict string, n_removed string, source string"
@@ -119,6 +121,18 @@ def test_crowded_anchors_are_split_without_a_change(spark, unit, search, window,
     assert covered(3) == whole == covered(0)
 
 
+def test_segments_that_share_only_their_anchor_are_not_compared():
+    r = np.random.default_rng(4)
+    gram = b"an anchor's gram"
+    around = r.integers(97, 123, (40, 2, 34), np.uint8)
+    around[7, 0, -17:] = around[3, 0, -17:]  # these windows may be equal to the left of the anchor,
+    around[8, 1, :17] = around[5, 1, :17]  # these to its right,
+    around[9, 1, :17] = [*around[6, 1, :16], 0]  # and these share too little for a window
+    pieces = pa.array([a.tobytes() + gram + b.tobytes() for a, b in around], pa.binary())
+    anchor = mix(Prefixes(np.frombuffer(gram, np.uint8).astype(np.uint64)).grams(16)).view(np.int64)
+    assert np.flatnonzero(akin(pieces, np.repeat(anchor, 40), BYTES, 50, 16)).tolist() == [3, 5, 7, 8]
+
+
 def test_hot_anchor_over_many_batches(spark):
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
