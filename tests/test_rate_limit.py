@@ -21,3 +21,10 @@ def test_rate_limited_backfill_equals_bronze(spark, data_root):
     want = inputs.bronze(spark, folder).select(*got.columns)
     assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
     assert len({x.split("/_")[0].rsplit("/", 1)[0] for x in got.inputFiles()}) > 1  # several streams wrote it
+
+
+def test_rate_limited_backfill_runs_in_sixteen_streams(spark, tmp_path):
+    rows = [(b"k", b"{}", "invoices", 0, i) for i in range(160)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").write.parquet(str(tmp_path / "invoice_messages.parquet"))
+    got = stream_jobs.bronze_rate_limited(spark, str(tmp_path))
+    assert got.count() == 160 and len({x.rsplit("/", 1)[0] for x in got.inputFiles()}) == 16
