bronze_rescued_fields: read all line items of a payload in one parse

Symptom: bronze_rescued_fields used 1,187 seconds of JVM CPU and 33 of garbage collection per input GB over 409,176 messages.
Evidence: A profile had over half the time in the test for lost fields, which rebuilt the list of kept fields for every name. Each line item was also cut out as text and parsed again on its own.
Fix: array_except takes the kept names away in one pass, and the line items are parsed together as maps of names to texts.
Effect: at 1 GB of input CPU 645 -> 491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2973 -> 1766 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 91 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 691 -> 427 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,14 +15,13 @@ LOST = "array<struct<path: string, reason: string, value: string>>"
 def _lost(fields: Column, read: Column, schema: T.StructType, path: Column) -> Column:
     """The members of a JSON object (``fields``: names to texts) that ``read``, its typed form, does not have."""
     kept = F.array(*(F.when(read[f].isNotNull(), F.lit(f)) for f in schema.names))
-    missing = F.filter(F.array_distinct(F.map_keys(fields)), lambda k: fields[k].isNotNull() & ~F.exists(kept, lambda x: x.eqNullSafe(k)))
+    missing = F.filter(F.array_except(F.map_keys(fields), kept), lambda k: fields[k].isNotNull())
     reason = lambda k: F.when(k.isin(schema.names), "misfit").otherwise("unknown")
     return F.transform(missing, lambda k: F.struct(F.concat(path, F.lit("."), k).alias("path"), reason(k).alias("reason"), fields[k].alias("value")))
 
 
-def _lost_from_item(text: Column, item: Column, path: Column) -> Column:
-    whole = F.array(F.struct(path.alias("path"), F.lit("misfit").alias("reason"), text.alias("value")))
-    return F.when(item.isNull(), whole).otherwise(once(json_fields(text), lambda fields: _lost(fields, item, LINE_ITEM, path)))
+def _lost_from_item(fields: Column, item: Column, path: Column) -> Column:
+    return F.coalesce(_lost(fields, item, LINE_ITEM, path), F.array().cast(LOST))
 
 
 def rescued_fields(messages: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def rescued_fields(messages: DataFrame) -> DataFrame:
     rows = messages.select("partition", "offset", F.inline(F.array(both)))
     fields, invoice = F.col("fields"), F.col("invoice")
     address = once(json_fields(fields["DeliveryAddress"]), lambda found: _lost(found, invoice["DeliveryAddress"], ADDRESS, F.lit("$.DeliveryAddress")))
-    texts = F.from_json(fields["InvoiceLineItems"], "array<string>")
+    listed = F.from_json(fields["InvoiceLineItems"], "array<map<string, string>>")
     place = lambda i: F.concat(F.lit("$.InvoiceLineItems["), i.cast("string"), F.lit("]"))
-    items = F.flatten(F.transform(texts, lambda t, i: F.when(t.isNotNull(), _lost_from_item(t, F.get(invoice["InvoiceLineItems"], i), place(i))).otherwise(F.array().cast(LOST))))
+    items = F.flatten(F.transform(listed, lambda item, i: _lost_from_item(item, F.get(invoice["InvoiceLineItems"], i), place(i))))
     parts = [_lost(fields, invoice, INVOICE, F.lit("$")), F.when(invoice["DeliveryAddress"].isNotNull(), address), F.when(invoice["InvoiceLineItems"].isNotNull(), items)]
     return rows.select("partition", "offset", F.inline(F.concat(*(F.coalesce(x, F.array().cast(LOST)) for x in parts))))

@@ -141,6 +141,28 @@ def test_rescued_fields(spark):
     assert {at for at, _ in got} == {0, 1, 2, 7} and len(got) == 7
 
 
+def test_rescued_fields_of_odd_items(spark):
+    # Made-up payloads with missing, repeated and empty items and names.
+    texts = [
+        '{"InvoiceLineItems":[null,{},{"ItemCode":null,"Odd":null},{"ItemQty":1.5,"ItemQty":2,"":[1, null]}]}',
+        '{"InvoiceLineItems":[{"Odd":1},"x"],"Odd":1,"Odd":2}', '{"InvoiceLineItems":[]}', '{"InvoiceLineItems":{"ItemCode":"a"}}',
+    ]
+    rows = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "partition int, offset long, t string").withColumn("value", F.col("t").cast("binary"))
+    got = sorted((r.offset, r.path, r.reason, r.value) for r in rescued_fields(rows).collect())
+    assert got == [
+        (0, "$.InvoiceLineItems[3].", "unknown", "[1,null]"), (1, "$.InvoiceLineItems", "misfit", '[{"Odd":1},"x"]'), (1, "$.Odd", "unknown", "1"),
+        (3, "$.InvoiceLineItems", "misfit", '{"ItemCode":"a"}'),
+    ]
+
+
+def test_rescue_parses_all_items_of_a_payload_at_once(spark, capsys):
+    rows = spark.createDataFrame([], "partition int, offset long, value binary")
+    rescued_fields(rows).explain()
+    plan = capsys.readouterr().out
+    # The payload as names and as an invoice, its address, and its items; no name is looked up by a loop over the others.
+    assert plan.count("from_json(") == 4 and "exists(" not in plan
+
+
 def test_rescue_stream_equals_batch(spark, folder):
     stream = Counter(stream_jobs.rescued_bronze_fields(spark, folder).collect())
     assert stream == Counter(rescued_fields(inputs.messages(spark, folder)).collect())
