op2_nearest_vectors: queries share their visits to the far side of a tree node

Symptom: op2_nearest_vectors used 676 seconds of Python CPU per input GB over 51,282 vectors.
Evidence: A profile of one shard's search had most time in sorting and copying for small groups of queries. Each node sent its queries on in four groups, so a tree of 64 leaves was entered thousands of times.
Fix: Queries still see their own side first, but three visits to the two sides do for all of them. Each query takes the same way through the tree, so it skips as much as before and finds the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 229 -> 206 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2334 -> 1674 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.79 GB, longest task 158 -> 117 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 0.6 GB of input CPU 186 -> 197 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -87,13 +87,13 @@ class Tree:
                 found[0][at], found[1][at] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
                 return
             away = np.sqrt(np.maximum(squares[at] + self.square - 2 * queries[at] @ node.point[:-1], 0.0))
-            first = away >= node.middle
-            for turn in (False, True):
-                for side, (child, low, high) in enumerate(node.sides):
-                    mine = first == (side == 1) if not turn else first != (side == 1)
-                    worst = np.maximum(found[1][at, -1], least[at])
-                    radius = np.sqrt(np.maximum(squares[at] + self.square - 2 * worst, 0.0)) / relax + SLACK * np.sqrt(self.square)
-                    visit(child, at[mine & (away + radius >= low) & (away - radius <= high)])
+            outside = away >= node.middle
+            # Each query sees its own side first, yet all queries share one visit to the far side.
+            for side, mine in ((0, ~outside), (1, True), (0, outside)):
+                child, low, high = node.sides[side]
+                worst = np.maximum(found[1][at, -1], least[at])
+                radius = np.sqrt(np.maximum(squares[at] + self.square - 2 * worst, 0.0)) / relax + SLACK * np.sqrt(self.square)
+                visit(child, at[mine & (away + radius >= low) & (away - radius <= high)])
 
         visit(self.root, np.arange(len(queries)))
         return found

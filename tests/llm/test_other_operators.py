@@ -117,6 +117,28 @@ def test_nearest_vectors(spark):
     assert {x.query_id for x in got} == set(range(0, len(matrix), 20))
 
 
+def test_queries_share_their_visits_to_the_leaves_of_a_tree():
+    class Reads:
+        def __init__(self, vectors):
+            self.vectors, self.n = vectors, 0
+
+        def __getitem__(self, rows):
+            self.n += 1
+            return self.vectors[rows]
+
+    vectors = np.random.default_rng(7).normal(size=(16 * vantage.LEAF, 64))
+    ids = np.arange(len(vectors))
+    tree = vantage.Tree(ids, vectors)
+    tree.vectors = reads = Reads(vectors)
+    found, scores = tree.search(ids[::4], vectors[::4], 5)
+    exact = np.einsum("qd,nd->qn", vectors[::4], vectors)
+    exact[ids[::4, None] == ids] = -np.inf
+    best = np.argsort(-exact, axis=1)[:, :5]
+    assert (found == best).all() and (scores == np.take_along_axis(exact, best, 1)).all()
+    # At each of the four levels, the two sides take at most three visits.
+    assert 16 <= reads.n <= 3**4
+
+
 def test_queries_visit_only_regions_that_may_hold_nearer_vectors():
     r = np.random.default_rng(3)
     centres = r.normal(size=(64, 16)) * 3
