op2_nearest_vectors: one scan fewer, and a cheaper test for whole vectors

Symptom: op2_nearest_vectors read its 51,282 vectors eight times over and used 396 seconds of JVM CPU per input GB.
Evidence: Every scan tested each component by lambda functions, which Spark interprets. Counting the queries took a scan of its own. Counting regions sent all vectors back from Python only to drop them.
Fix: array_min and array_max find infinite, NaN and zero vectors. One aggregate counts vectors and queries, and Python returns only the number of vectors in each region.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 229 -> 206 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2334 -> 1674 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.79 GB, longest task 158 -> 117 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 0.6 GB of input CPU 186 -> 197 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -199,6 +199,12 @@ class Layout:
 
         return run
 
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many vectors of each length lie in each region, batch by batch."""
+        for width, _, vectors in self._by_width(batches):
+            region, n = np.unique(self._region(width, vectors, True), return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (np.full(len(region), width), region, n))], ["width", "region", "n"])
+
     def visit(self, relax: float, pairs: int = 1 << 16):
         """Each query once for every open shard but the one it has searched."""
 
@@ -220,9 +226,8 @@ class Layout:
         return run
 
 
-def _layout(rows: DataFrame, shard: int, sample: int) -> Layout:
-    """Regions from the ``sample`` rows with the smallest hashes, and each region's number of shards."""
-    n, square = rows.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
+def _layout(rows: DataFrame, n: int, square: float, shard: int, sample: int) -> Layout:
+    """Regions from the ``sample`` of the ``n`` rows with the smallest hashes, and each region's number of shards."""
     some = rows.orderBy("h", "id").limit(sample).select("v").toArrow()
     sizes = some["v"].combine_chunks().value_lengths().to_numpy() if n else np.zeros(0, np.int64)
     regions = {}
@@ -231,8 +236,7 @@ def _layout(rows: DataFrame, shard: int, sample: int) -> Layout:
         wanted = min(n * chosen.num_rows / some.num_rows / shard, chosen.num_rows / 16)
         if wanted >= 2:
             regions[width] = Regions(_matrix(chosen["v"], chosen.num_rows), square, int(np.log2(wanted)))
-    placed = rows.mapInArrow(Layout(regions, {}).place(True), PLACED)
-    counts = placed.groupBy("width", "region").count().collect()
+    counts = rows.mapInArrow(Layout(regions, {}).count, "width long, region long, n long").groupBy("width", "region").agg(F.sum("n")).collect()
     return Layout(regions, {(w, r): -(-c // shard) for w, r, c in counts})
 
 
@@ -247,12 +251,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, relax: float = 1.
     from ``sample`` vectors, which bounds their number; results at ``relax=1`` don't depend on it.
     """
     v = F.col("v")
-    whole = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v"), is_query.alias("asks")).where(whole & F.col("id").isNotNull())
+    least, most = F.array_min(v), F.array_max(v)  # NaN counts as the largest number
+    whole = F.forall(v, lambda x: x.isNotNull()) & (least > float("-inf")) & (most < float("inf")) & ((least != 0) | (most != 0))
+    rows = vectors.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("v"), is_query.alias("asks"))
     rows = rows.withColumn("h", F.shiftrightunsigned(F.xxhash64("id"), 1))
-    asks, rows = rows.where("asks").drop("asks"), rows.drop("asks")
-    layout = _layout(rows, shard, sample)
-    blocks = -(-asks.count() // block) or 1
+    asks, rows = (x.where(whole & F.col("id").isNotNull()) for x in (rows.where("asks"), rows))
+    n, n_asks, square = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
+    asks, rows = asks.drop("asks"), rows.drop("asks")
+    layout = _layout(rows, n, square, shard, sample)
+    blocks = -(-n_asks // block) or 1
     stored = rows.mapInArrow(layout.place(True), PLACED).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ["width", "region", "shard", "block"]
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,6 +118,26 @@ def test_nearest_vectors(spark):
     assert {x.query_id for x in got} == set(range(0, len(matrix), 20))
 
 
+def test_vectors_with_odd_components_take_no_part(spark):
+    inf, nan = float("inf"), float("nan")
+    odd = [[], [-0.0, 0.0], [1.0, None], [None, 0.0], [1.0, nan], [nan, nan], [-inf, 1.0], [1.0, inf]]
+    rows = [(1, [0.0, -2.0]), (2, [-1.0, -1.0]), (2, [0.0, -1.0]), (None, [1.0, 1.0]), *((10 + i, x) for i, x in enumerate(odd))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(x) for x in vantage.nearest(df, F.when(F.col("vec_id") != 3, True), k=3).collect())
+    assert got == [(1, 1, 2, 2.0), (1, 2, 2, 2.0), (2, 1, 1, 2.0), (2, 2, 1, 2.0)]
+    assert vantage.nearest(df.where("vec_id > 2"), F.lit(True)).count() == 0
+
+
+def test_regions_are_counted_as_vectors_are_placed():
+    vectors = np.random.default_rng(8).normal(size=(500, 4))
+    layout = vantage.Layout({4: vantage.Regions(vectors[:100], float((vectors**2).sum(1).max()), 2)}, {})
+    lists = pa.array([*vectors.tolist(), [1.0], [2.0]], pa.list_(pa.float64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(502)), lists, pa.array(range(502))], ["id", "v", "h"])
+    placed = pa.Table.from_batches(layout.place(True)([batch])).group_by(["width", "region"]).aggregate([("id", "count")])
+    counted = pa.Table.from_batches(layout.count([batch]))
+    assert counted.num_rows == 5 and sorted(zip(*counted.to_pydict().values())) == sorted(zip(*placed.select(["width", "region", "id_count"]).to_pydict().values()))
+
+
 def test_queries_share_their_visits_to_the_leaves_of_a_tree():
     class Reads:
         def __init__(self, vectors):
