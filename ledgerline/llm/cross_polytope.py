op12_near_vector_groups: vectors of small buckets are compared many at a time

Symptom: op12_near_vector_groups used 960 seconds of Python CPU per input GB over 51,282 vectors.
Evidence: The comparison took 17 of the job's task seconds. It called Python once for each of some 15,000 buckets, most of which held two vectors.
Fix: Buckets with few vectors share bins, whose number grows with the vectors. One matrix product compares a bin, and only vectors that meet in a bucket under one label count. Crowded buckets are still split into blocks.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 359 -> 292 s, shuffle 0.20 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1437 -> 645 s, shuffle 3.03 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 239 -> 273 MB; with hot keys, at 0.6 GB of input CPU 368 -> 375 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -5,8 +5,8 @@ it lies nearest to. A few such hashes make a bucket, and several tables of bucke
 each table a vector enters its own bucket and the next likely ones, and meets those whose own bucket
 is among them. All pairs that meet are then compared exactly.
 
-Equal vectors of one label are one entry. A crowded bucket is dealt out in blocks, and each pair of
-blocks is compared in a task of its own. A pair counts in the first bucket where it meets. From a block
+Equal vectors of one label are one entry. Most buckets hold few vectors, so many of them are compared
+in one call. A crowded bucket is dealt out in blocks, and each pair of blocks is compared on its own. A pair counts in the first bucket where it meets. From a block
 leave each vector's number of links and one link to its group, never all pairs.
 
 A vector takes no part if it is null, zero, has a null or non-finite component, or has no label.
@@ -96,18 +96,18 @@ def near_groups(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", ve
                     yield pa.RecordBatch.from_arrays([*(batch[c].take(pa.array(rows)) for c in batch.schema.names), codes], [*batch.schema.names, "codes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        bucket, x, y = (table[c][0].as_py() for c in ("code", "x", "y"))
-        n_tables = bucket // (2 * _padded(len(table["v"][0]))) ** HASHES + 1
-        side, node, copies = (table[c].to_numpy() for c in ("side", "node", "copies"))
+        x, y = (table[c][0].as_py() for c in ("x", "y"))
+        side, node, copies, bucket, first = (table[c].to_numpy() for c in ("side", "node", "copies", "code", "first"))
+        n_tables = bucket.max() // (2 * _padded(len(table["v"][0]))) ** HASHES + 1
         matrix = lambda c: np.array(table[c].combine_chunks().flatten()).reshape(len(node), -1)
         unit, codes = _unit(matrix("v")), matrix("codes").reshape(len(node), tables, -1)
         a, b = np.flatnonzero(side == x), np.flatnonzero(side == y)
-        linked = unit[a] @ unit[b].T >= least
+        linked = (unit[a] @ unit[b].T >= least) & (bucket[a, None] == bucket[b]) & (first[a, None] == first[b])
         if x == y:
             np.fill_diagonal(linked, False)
         if not linked.any():
             return pa.Table.from_arrays([pa.array([], pa.int64())] * 3, ["node", "links", "root"])
-        new = linked & (first_meeting(codes[a], codes[b], n_tables) == bucket)
+        new = linked & (first_meeting(codes[a], codes[b], n_tables) == bucket[a, None])
         links, root = np.zeros(len(node), np.int64), node.copy()
         links[a] = new @ copies[b]
         if x != y:
@@ -132,12 +132,16 @@ def near_groups(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", ve
 
     places = coded.select("node", *kind, F.posexplode("codes").alias("at", "code"))
     own = F.count_if(F.col("at") % (probes + 1) == 0)
-    crowds = places.groupBy(*kind, "code").agg(F.count("*").alias("n"), own.alias("own")).where("n > 1 AND own > 0")
-    parts = crowds.select(*kind, "code", F.ceil(F.col("n") / block).alias("parts"))
+    # Crowds of different labels in one bucket are told apart by their first nodes, as each node has one label.
+    crowds = places.groupBy(*kind, "code").agg(F.count("*").alias("n"), own.alias("own"), F.min("node").alias("first")).where("n > 1 AND own > 0")
+    # Small crowds share bins. A bin holds half a block on average if every place is in a crowd, else less.
+    shared = F.pmod(F.xxhash64("code", "first"), F.lit(coded.count() * tables * (probes + 1) * 2 // block + 1))
+    small = F.col("n") <= block // 32
+    parts = crowds.select(*kind, "code", "first", F.ceil(F.col("n") / block).alias("parts"), F.when(~small, F.col("code")).alias("alone"), F.when(small, shared).otherwise(F.col("first")).alias("bin"))
     side = F.pmod(F.xxhash64("node"), "parts")
-    dealt = places.join(parts, [*kind, "code"]).select(*kind, "code", "node", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = places.join(parts, [*kind, "code"]).select("dims", "code", "first", "alone", "bin", "node", side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     dealt = dealt.withColumns({"x": F.least("side", "other"), "y": F.greatest("side", "other")}).drop("other")
-    found = dealt.join(coded.drop(*kind), "node").groupBy(*kind, "code", "x", "y").applyInArrow(compare, "node long, links long, root long")
+    found = dealt.join(coded.drop(*kind), "node").groupBy("dims", "alone", "bin", "x", "y").applyInArrow(compare, "node long, links long, root long")
     found = checkpointed(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from ledgerline.llm import cross_polytope, filter_audit, prefix_trie, queries
 
@@ -98,6 +99,22 @@ def test_near_vectors_equal_brute_force(spark, block):
     assert cross_polytope.near_groups(df.limit(0)).count() == 0
 
 
+def test_small_crowds_are_compared_together(spark, monkeypatch):
+    groups, apply = [], GroupedData.applyInArrow
+
+    def counted(self, func, schema):
+        groups.append(self.count().count())
+        return apply(self, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    one = np.random.default_rng(9).normal(size=(300, 32))
+    # Each vector has a near copy of its own label, and both have equals under another label.
+    rows = [(1200 * label + 300 * copy + i, (x * (1 + copy) + 0.01 * copy).tolist(), label) for label in (0, 1) for copy in (0, 1) for i, x in enumerate(one)]
+    got = {x.id: (x.n_links, x.component) for x in cross_polytope.near_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {i: (1, i - i % 600 + i % 300) for i, _, _ in rows}
+    assert len(groups) == 1 and groups[0] < 100
+
+
 def test_recall_at_the_limit():
     r = np.random.default_rng(5)
     a, b = r.normal(size=(2, 5000, 64))
