op12_near_vector_groups: rows find their groups by a sort that compares hashes first

Symptom: The last stage of op12_near_vector_groups took 6 task seconds for 51,282 vectors, 5 of them JVM CPU.
Evidence: It joins each row to its vector's group by label and vector. With few labels, the sort for that join had to compare whole vectors component by component.
Fix: A hash of the vector is the first join key, so the sort seldom gets to the vectors. Vectors that differ only in the sign of a zero still count as equal.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 359 -> 292 s, shuffle 0.20 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1437 -> 645 s, shuffle 3.03 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 239 -> 273 MB; with hot keys, at 0.6 GB of input CPU 368 -> 375 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -124,7 +124,7 @@ def near_groups(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", ve
     v, same, kind = F.col(f"`{vector}`"), ["grp", "v"], ["grp", "dims"]
     odd = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) | ~F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(f"`{key}`").alias("id"), F.when(~odd, v).alias("v"), F.col(f"`{label}`").alias("grp"))
-    whole = rows.where("v IS NOT NULL AND grp IS NOT NULL")
+    whole = rows.where("v IS NOT NULL AND grp IS NOT NULL").withColumn("h", F.xxhash64("v"))
     distinct = whole.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     entries = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
     plain = entries.select("v", "copies", "node", "grp", F.size("v").alias("dims"))
@@ -148,9 +148,10 @@ def near_groups(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", ve
     roots = connected(found.select("node", "root")).toDF("node", "root")
     grouped = entries.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    nodes = grouped.join(components, "root").select(*same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
+    nodes = grouped.join(components, "root").select(F.xxhash64("v").alias("h"), *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
     alone = rows.where("v IS NULL OR grp IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    return whole.join(nodes, same).select("id", "n_links", "component").unionByName(alone)
+    # A sort by hashes first seldom has to compare vectors.
+    return whole.join(nodes, ["h", *same]).select("id", "n_links", "component").unionByName(alone)
 
 
 def _padded(n: int) -> int:

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -99,6 +100,16 @@ def test_near_vectors_equal_brute_force(spark, block):
     assert cross_polytope.near_groups(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_that_differ_in_the_sign_of_zero_are_equal(spark, kind, capsys):
+    rows = [(1, [0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (3, [-0.0, 1.0], 1), (2, [0.0, 1.0], 0), (4, [-0.0, -1.0], 0), (5, [0.0, -0.0], 0)]
+    groups = cross_polytope.near_groups(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int"))
+    assert sorted(map(tuple, groups.collect())) == [(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (5, 0, 5)]
+    groups.explain()
+    # Rows find their vectors by a sort that compares short hashes before whole vectors.
+    assert re.search(r"Join \[h#", capsys.readouterr().out)
+
+
 def test_small_crowds_are_compared_together(spark, monkeypatch):
     groups, apply = [], GroupedData.applyInArrow
 
