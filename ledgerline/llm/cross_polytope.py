op12_near_vector_groups: cheaper rotations and no full sorts when vectors are hashed

Symptom: op12_near_vector_groups used 425 seconds of Python CPU per input GB, and hashing 51,282 vectors took 5 task seconds.
Evidence: A profile had most of the hashing in Hadamard steps that added one or two numbers at a time, and in sorts of all axes to find the first four.
Fix: Vectors are turned so that each step adds long rows. The few nearest axes and buckets are picked one by one, with ties to the first as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 359 -> 292 s, shuffle 0.20 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1437 -> 645 s, shuffle 3.03 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 52 -> 11 s, peak JVM execution memory of a task 239 -> 273 MB; with hot keys, at 0.6 GB of input CPU 368 -> 375 s, shuffle 0.31 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -35,14 +35,24 @@ NEXT_AXES = 4
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Rotate the rows of ``x``, whose length is a power of two, by signs and a Hadamard transform in turn."""
     n = x.shape[1]
+    x = np.ascontiguousarray(x.T)  # so that each step adds long stretches of memory
     for s in signs:
-        x, half = x * s, 1
+        x, half = x * s[:, None], 1
         while half < n:
-            pairs = x.reshape(len(x), -1, 2, half)
-            x = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(len(x), n)
+            pairs = x.reshape(-1, 2, half, x.shape[1])
+            x = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], 1).reshape(x.shape)
             half *= 2
         x = x / np.sqrt(n)
-    return x
+    return x.T
+
+
+def _smallest(x: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` smallest values in order, ties to the first."""
+    x, rows, found = np.array(x, order="C"), np.arange(len(x)), []
+    for _ in range(n):
+        found.append(x.argmin(axis=1))
+        x[rows, found[-1]] = np.inf
+    return np.stack(found, 1)
 
 
 def buckets(x: np.ndarray, tables: int, probes: int) -> np.ndarray:
@@ -55,11 +65,11 @@ def buckets(x: np.ndarray, tables: int, probes: int) -> np.ndarray:
         code, cost = np.full((len(x), choices.shape[1]), table), 0.0
         for choice in choices:
             turned = rotate(x, random.choice([-1.0, 1.0], (3, x.shape[1])))
-            axes = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :NEXT_AXES]
+            axes = _smallest(-np.abs(turned), NEXT_AXES)
             along = np.take_along_axis(turned, axes, 1)
             code = code * 2 * x.shape[1] + (2 * axes + (along < 0))[:, choice]
             cost = cost + ((np.abs(along[:, :1]) - np.abs(along)) ** 2)[:, choice]
-        best = np.argsort(cost, axis=1, kind="stable")[:, : probes + 1]
+        best = _smallest(cost, probes + 1)
         found.append(np.take_along_axis(code, best, 1))
     return np.stack(found, 1)
 

@@ -126,6 +126,20 @@ def test_small_crowds_are_compared_together(spark, monkeypatch):
     assert len(groups) == 1 and groups[0] < 100
 
 
+def test_buckets_of_vectors_with_equal_components():
+    r = np.random.default_rng(6)
+    x = np.vstack([np.eye(32), -np.eye(32), np.full((1, 32), 32**-0.5), r.integers(-1, 2, (200, 32)) + np.eye(32)[0] * 3])
+    assert (cross_polytope._smallest(np.abs(x), 5) == np.argsort(np.abs(x), axis=1, kind="stable")[:, :5]).all()
+    hadamard = np.array([[1.0]])
+    while len(hadamard) < 32:
+        hadamard = np.block([[hadamard, hadamard], [hadamard, -hadamard]])
+    signs = r.choice([-1.0, 1.0], (3, 32))
+    want = x
+    for s in signs:
+        want = want * s @ hadamard / np.sqrt(32)
+    assert np.allclose(cross_polytope.rotate(x, signs), want, atol=1e-12)
+
+
 def test_recall_at_the_limit():
     r = np.random.default_rng(5)
     a, b = r.normal(size=(2, 5000, 64))
